@@ -150,3 +150,49 @@ def run_distinct_call_records(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "distinct_call_records", [data_dir])
     distinct_calls(_calls(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.schema(CALL_RECORD).parquet(out)
+
+
+# Reference SQL (DuckDB over call_records) stating what the jobs return.  Time
+# keys use epoch arithmetic so they do not depend on the session time zone.
+HOUR_START_SQL = "to_timestamp(floor(epoch(start_datetime) / 3600) * 3600)"
+DAY_OF_WEEK_SQL = "CAST((floor(epoch(start_datetime) / 86400) + 4) % 7 AS INTEGER)"
+HOUR_SQL = "CAST(floor(epoch(start_datetime) / 3600) % 24 AS INTEGER)"
+CALL_RECORD_TIME_KEYS_SQL = f"""
+SELECT call_id, msisdn, start_datetime, par_day, duration_sec,
+       {HOUR_START_SQL} AS start_date_time, {DAY_OF_WEEK_SQL} AS day_of_week, {HOUR_SQL} AS hour,
+       substr(par_day, 1, 6) AS par_month, lpad(CAST({HOUR_SQL} AS VARCHAR), 2, '0') AS par_hour
+FROM call_records
+"""
+DISTINCT_CALL_RECORDS_SQL = "SELECT DISTINCT call_id, msisdn, start_datetime, par_day, duration_sec FROM call_records"
+CALLS_PER_HOUR_SQL = f"""
+SELECT {HOUR_START_SQL} AS hour_start, count(*) AS n_calls, CAST(sum(duration_sec) AS BIGINT) AS total_duration_sec
+FROM ({DISTINCT_CALL_RECORDS_SQL}) WHERE start_datetime IS NOT NULL GROUP BY 1
+"""
+CALLS_BY_WEEKDAY_HOUR_SQL = f"""
+SELECT {DAY_OF_WEEK_SQL} AS day_of_week, {HOUR_SQL} AS hour, count(*) AS n_calls,
+       avg(duration_sec) AS avg_duration_sec
+FROM ({DISTINCT_CALL_RECORDS_SQL}) WHERE start_datetime IS NOT NULL GROUP BY 1, 2
+"""
+LATE_CALL_RECORDS_SQL = f"""
+WITH c AS (
+  SELECT call_id, CAST(timezone('UTC', start_datetime) AS DATE) AS start_date, par_day,
+         CAST(CASE WHEN regexp_full_match(par_day, '[0-9]{{8}}') THEN try_strptime(par_day, '%Y%m%d') END AS DATE) AS par_date
+  FROM ({DISTINCT_CALL_RECORDS_SQL}))
+SELECT call_id, start_date, par_day, CAST(date_diff('day', start_date, par_date) AS INTEGER) AS days_late
+FROM c WHERE start_date IS NOT NULL AND par_date IS NOT NULL AND start_date <> par_date
+"""
+CALLS_PER_CUSTOMER_SQL = f"""
+SELECT msisdn, count(*) AS n_calls, CAST(sum(duration_sec) AS BIGINT) AS total_duration_sec
+FROM ({DISTINCT_CALL_RECORDS_SQL}) GROUP BY msisdn
+"""
+CALLS_PER_PROVINCE_SQL = f"""
+SELECT m.province, count(*) AS n_calls, CAST(sum(c.duration_sec) AS BIGINT) AS total_duration_sec
+FROM ({DISTINCT_CALL_RECORDS_SQL}) c JOIN (SELECT DISTINCT msisdn, province FROM customer_base) m
+  ON c.msisdn = m.msisdn
+GROUP BY m.province
+"""
+WRITE_CALL_RECORDS_PARTITIONED_SQL = """
+SELECT par_day, count(*) AS n_rows, count(DISTINCT call_id) AS n_calls,
+       count(*) FILTER (WHERE start_datetime IS NULL) AS n_null_start
+FROM call_records GROUP BY par_day
+"""

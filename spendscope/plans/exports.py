@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from spendscope.functions.parsing import read_decimal
 from spendscope.functions.timekeys import utc_date
+from spendscope.plans.spend import CARD_SPEND_TOTALS_SQL
 from spendscope.sources.files import csv_overwrite_sink, job_folder, read_table
 
 PURCHASE_AS_TEXT = "card_id string, product_id string, date string, amount string, received_at string"
@@ -112,3 +113,7 @@ def run_incremental_card_totals(spark: SparkSession, data_dir: str) -> DataFrame
     """Per-card totals maintained by per-day upserts; safe to rerun."""
     store = job_folder(spark, "incremental_card_totals", [data_dir])
     return incremental_card_totals(spark, read_table(spark, data_dir, "purchase_transaction"), store)
+
+
+# Reference SQL (DuckDB): after every batch the stored totals equal the per-card totals.
+INCREMENTAL_CARD_TOTALS_SQL = CARD_SPEND_TOTALS_SQL

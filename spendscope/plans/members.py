@@ -102,3 +102,53 @@ def run_member_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     a = read_landed(spark, table_path(data_dir, "member_feed_a"))
     b = read_landed(spark, table_path(data_dir, "member_feed_b"))
     return member_feed_overlap(a, b)
+
+
+# Reference SQL (DuckDB over the member feeds) stating what the jobs return.
+def _int_value_sql(column: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({column}), '[+-]?[0-9]+') "
+        f"THEN TRY_CAST(trim({column}) AS INTEGER) END"
+    )
+
+
+def _recipe_sql(feed: str) -> str:
+    return (
+        f"SELECT name, age, {_int_value_sql('total')} + 1000 AS total, {_int_value_sql('age')} + 200 AS new "
+        f"FROM {feed} WHERE {_int_value_sql('age')} < 50"
+    )
+
+
+LOAD_MEMBER_FEEDS_SQL = f"{_recipe_sql('member_feed_a')}\nUNION ALL\n{_recipe_sql('member_feed_b')}"
+
+
+def _inferred_type_sql(pos: int, column: str) -> str:
+    v = f"CAST({column} AS VARCHAR)"
+    present = f"{v} IS NOT NULL AND {v} <> ''"
+    return f"""
+SELECT {pos} AS pos, '{column}' AS column_name, CASE
+  WHEN count(*) FILTER (WHERE {present}) = 0 THEN 'string'
+  WHEN bool_and(regexp_full_match({v}, '[+-]?[0-9]+') AND TRY_CAST({v} AS INTEGER) IS NOT NULL) FILTER (WHERE {present}) THEN 'int'
+  WHEN bool_and(regexp_full_match({v}, '[+-]?[0-9]+') AND TRY_CAST({v} AS BIGINT) IS NOT NULL) FILTER (WHERE {present}) THEN 'bigint'
+  WHEN bool_and(regexp_full_match({v}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')) FILTER (WHERE {present}) THEN 'double'
+  WHEN bool_and(lower({v}) IN ('true', 'false')) FILTER (WHERE {present}) THEN 'boolean'
+  ELSE 'string' END AS inferred_type
+FROM member_feed_a"""
+
+
+INFER_MEMBER_FEED_TYPES_SQL = (
+    "SELECT column_name, inferred_type FROM ("
+    + "\nUNION ALL\n".join(_inferred_type_sql(i, c) for i, c in enumerate(["id", "name", "age", "total"]))
+    + ") ORDER BY pos"
+)
+
+MEMBER_FEED_OVERLAP_SQL = """
+WITH a AS (SELECT DISTINCT id FROM member_feed_a), b AS (SELECT DISTINCT id FROM member_feed_b),
+     same AS (SELECT DISTINCT x.id FROM member_feed_a x JOIN member_feed_b y
+              ON x.id IS NOT DISTINCT FROM y.id AND x.name IS NOT DISTINCT FROM y.name
+             AND x.age IS NOT DISTINCT FROM y.age AND x.total IS NOT DISTINCT FROM y.total)
+SELECT (SELECT count(*) FROM a WHERE id NOT IN (SELECT id FROM b)) AS n_a_only,
+       (SELECT count(*) FROM b WHERE id NOT IN (SELECT id FROM a)) AS n_b_only,
+       (SELECT count(*) FROM a WHERE id IN (SELECT id FROM b)) AS n_both,
+       (SELECT count(*) FROM same) AS n_both_same
+"""

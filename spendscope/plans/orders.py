@@ -71,3 +71,23 @@ def spend_by_product(orders: DataFrame) -> DataFrame:
 def run_spend_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total price and number of order lines per product."""
     return spend_by_product(_orders(spark, data_dir))
+
+
+# Reference SQL (DuckDB over customer_orders) stating what the jobs return.
+EXACT_PRICE_SUM_SQL = "sum(CAST(price AS DECIMAL(30,10)))"
+TOTAL_SPENT_BY_CUSTOMER_SQL = f"""
+SELECT customerID, CAST(round({EXACT_PRICE_SUM_SQL}, 2) AS DOUBLE) AS total
+FROM customer_orders GROUP BY customerID
+"""
+TOP_CUSTOMERS_BY_SPEND_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, customerID, CAST(round(s, 2) AS DOUBLE) AS total, n_lines FROM (
+  SELECT customerID, s, n_lines, row_number() OVER (ORDER BY s DESC, customerID) AS rank FROM (
+    SELECT customerID, {EXACT_PRICE_SUM_SQL} AS s, count(*) AS n_lines FROM customer_orders GROUP BY customerID
+  ) WHERE s IS NOT NULL
+) WHERE rank <= 10
+"""
+SPEND_BY_PRODUCT_SQL = f"""
+SELECT productID, CAST(round({EXACT_PRICE_SUM_SQL}, 2) AS DOUBLE) AS total, count(*) AS n_lines,
+       count(DISTINCT customerID) AS n_customers
+FROM customer_orders GROUP BY productID
+"""

@@ -101,3 +101,25 @@ def run_friends_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct people row once; copies are collapsed map-side first."""
     return _people(spark, data_dir).distinct()
+
+
+# Reference SQL (DuckDB over the people table) stating what the jobs return.
+ROUNDED_MEAN_FRIENDS_SQL = (
+    "CASE WHEN count(friends) = 0 THEN NULL ELSE "
+    "(CASE WHEN sum(friends) < 0 THEN -1 ELSE 1 END) "
+    "* floor((200 * abs(sum(friends)) + count(friends)) / (2 * count(friends))) / 100.0 END"
+)
+TEENAGERS_CHECK_SQL = "SELECT id, name, age, friends FROM people WHERE age BETWEEN 13 AND 19"
+FRIENDS_BY_AGE_SQL = f"SELECT age, {ROUNDED_MEAN_FRIENDS_SQL} AS friends_avg FROM people GROUP BY age"
+PEOPLE_COUNT_BY_AGE_SQL = "SELECT age, count(*) AS count FROM people GROUP BY age"
+PEOPLE_COUNT_UNDER_50_SQL = "SELECT age < 50 AS under_50, count(*) AS count FROM people GROUP BY 1"
+YOUNG_PEOPLE_FRIENDS_PLUS_1000_SQL = (
+    "SELECT id, age, friends + 1000 AS friends_plus_1000 FROM people WHERE age < 21"
+)
+PEOPLE_SCHEMA_CHECK_SQL = "SELECT count(*) AS n_rows FROM people"
+FRIENDS_BY_AGE_GROUP_SQL = f"""
+SELECT CAST(CASE WHEN age = 60 THEN 5 ELSE floor(age / 10.0) END AS INTEGER) AS age_group,
+       count(*) AS n_people, {ROUNDED_MEAN_FRIENDS_SQL} AS friends_avg
+FROM people GROUP BY 1
+"""
+DISTINCT_PEOPLE_SQL = "SELECT DISTINCT id, name, age, friends FROM people"

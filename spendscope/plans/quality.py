@@ -134,3 +134,38 @@ def run_quarantine_customer_rows(spark: SparkSession, data_dir: str) -> DataFram
     )
     rejected.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB) stating what the validation jobs return.
+_DECIMAL_TEXT_SQL = "regexp_full_match(trim(amount), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"
+_VALID_DATE_SQL = (
+    "(regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND try_strptime(date, '%d/%m/%Y') IS NOT NULL)"
+)
+PURCHASE_REASON_SQL = f"""CASE
+  WHEN card_id IS NULL OR NOT regexp_full_match(card_id, '[A-Z0-9]{{15}}') THEN 'bad_card'
+  WHEN product_id IS NULL OR product_id NOT BETWEEN 0 AND 998 THEN 'bad_product'
+  WHEN date IS NULL OR NOT coalesce({_VALID_DATE_SQL}, false) THEN 'bad_date'
+  WHEN amount IS NULL OR NOT {_DECIMAL_TEXT_SQL} THEN 'bad_amount'
+END"""
+QUARANTINE_PURCHASE_ROWS_SQL = f"""
+SELECT * FROM (SELECT card_id, product_id, date, amount, received_at, {PURCHASE_REASON_SQL} AS reason
+               FROM purchase_transaction) WHERE reason IS NOT NULL
+"""
+CLEAN_PURCHASE_TRANSACTIONS_SQL = f"""
+SELECT card_id, product_id, CAST(try_strptime(date, '%d/%m/%Y') AS DATE) AS purchase_date,
+       CAST(trim(amount) AS DOUBLE) AS amount, received_at
+FROM (SELECT DISTINCT card_id, product_id, date, amount, received_at FROM purchase_transaction
+      WHERE {PURCHASE_REASON_SQL} IS NULL)
+"""
+QUARANTINE_CUSTOMER_ROWS_SQL = """
+SELECT * FROM (
+  SELECT msisdn, card_id, province, name, birth_day, CASE
+    WHEN msisdn IS NULL OR NOT regexp_full_match(msisdn, '0[a-z]{9}') THEN 'bad_msisdn'
+    WHEN card_id IS NULL OR NOT regexp_full_match(card_id, '[A-Z0-9]{15}') THEN 'bad_card'
+    WHEN birth_day IS NULL OR NOT coalesce(regexp_full_match(birth_day, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+         AND try_strptime(birth_day, '%d-%m-%Y') IS NOT NULL, false) THEN 'bad_birth_day'
+    WHEN province IS NULL OR lower(trim(province)) NOT IN (SELECT lower(trim(province)) FROM province_ref)
+         THEN 'bad_province'
+  END AS reason FROM customer_base
+) WHERE reason IS NOT NULL
+"""

@@ -473,3 +473,140 @@ def spend_segments(pairs: DataFrame, k: int = N_SEGMENTS, seed: int = SEGMENT_SE
 def run_spend_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend segments of customer cards by age and total spend."""
     return spend_segments(_pairs(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their own names)
+# stating what the spend jobs return; the tests compare the jobs with it.
+# --------------------------------------------------------------------------
+
+READABLE_AMOUNT_SQL = (
+    "CASE WHEN regexp_full_match(trim(amount), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+    "THEN CAST(trim(amount) AS DOUBLE) END"
+)
+BIRTH_YEAR_SQL = (
+    "year(CASE WHEN regexp_full_match(birth_day, '[0-9]{2}-[0-9]{2}-[0-9]{4}') "
+    "THEN try_strptime(birth_day, '%d-%m-%Y') END)"
+)
+PURCHASE_DATE_SQL = (
+    "CAST(CASE WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+    "THEN try_strptime(date, '%d/%m/%Y') END AS DATE)"
+)
+AGE_GROUP_LABEL_SQL = (
+    "CAST(age_group * 10 AS VARCHAR) || ' - ' || "
+    "CAST(CASE WHEN age_group = 5 THEN 60 ELSE age_group * 10 + 9 END AS VARCHAR)"
+)
+
+ENRICH_CUSTOMER_BASE_SQL = f"""
+SELECT CASE WHEN strpos(msisdn, '0') > 0
+            THEN substr(msisdn, 1, strpos(msisdn, '0') - 1) || '66' || substr(msisdn, strpos(msisdn, '0') + 1)
+            ELSE msisdn END AS msisdn,
+       card_id, province, name,
+       CAST(birth_year + 543 AS INTEGER) AS bd_year,
+       CAST(2020 - birth_year AS INTEGER) AS age,
+       CAST(CASE WHEN 2020 - birth_year = 60 THEN 5 ELSE floor((2020 - birth_year) / 10.0) END AS INTEGER) AS age_group
+FROM (SELECT *, {BIRTH_YEAR_SQL} AS birth_year FROM customer_base)
+"""
+
+CARD_SPEND_TOTALS_SQL = f"""
+SELECT card_id, sum({READABLE_AMOUNT_SQL}) AS total, count(*) AS n_purchases
+FROM purchase_transaction WHERE card_id IS NOT NULL GROUP BY card_id
+"""
+
+CUSTOMER_CARD_TOTALS_SQL = f"""
+SELECT e.msisdn, e.card_id, e.province, e.name, e.age, e.age_group, t.total
+FROM ({ENRICH_CUSTOMER_BASE_SQL}) e JOIN ({CARD_SPEND_TOTALS_SQL}) t ON e.card_id = t.card_id
+"""
+
+AVG_SPEND_BY_AGE_GROUP_SQL = f"""
+SELECT age_group, {AGE_GROUP_LABEL_SQL} AS age_group_label, avg(total) AS average_total
+FROM ({CUSTOMER_CARD_TOTALS_SQL}) GROUP BY age_group
+"""
+
+AVG_SPEND_BY_PROVINCE_SQL = f"""
+SELECT province, avg(total) AS average_total FROM ({CUSTOMER_CARD_TOTALS_SQL}) GROUP BY province
+"""
+
+AGE_BAND_VIOLATIONS_SQL = f"""
+SELECT * FROM ({ENRICH_CUSTOMER_BASE_SQL}) WHERE age_group < 1 OR age_group > 5
+"""
+
+CUSTOMER_AGE_RANGE_SQL = f"""
+SELECT min(age) AS min_age, max(age) AS max_age,
+       CAST(floor((max(age) - min(age)) / 5) AS INTEGER) AS bucket_width
+FROM ({ENRICH_CUSTOMER_BASE_SQL})
+"""
+
+CUSTOMER_AGE_BUCKETS_SQL = f"""
+WITH a AS (SELECT age FROM ({ENRICH_CUSTOMER_BASE_SQL}) WHERE age IS NOT NULL),
+     s AS (SELECT min(age) AS lo, greatest(CAST(floor((max(age) - min(age)) / 5) AS INTEGER), 1) AS w FROM a),
+     b AS (SELECT CAST(least(floor((age - lo) / w), 4) AS INTEGER) AS bucket, lo, w FROM a, s)
+SELECT bucket, CAST(lo + bucket * w AS INTEGER) AS lo_age, count(*) AS n_rows FROM b GROUP BY bucket, lo, w
+"""
+
+AVG_SPEND_BY_AGE_GROUP_AND_PROVINCE_SQL = f"""
+SELECT age_group, province, avg(total) AS average_total, count(*) AS n_pairs
+FROM ({CUSTOMER_CARD_TOTALS_SQL}) GROUP BY age_group, province
+"""
+
+CUSTOMER_COUNT_BY_AGE_GROUP_SQL = f"""
+SELECT age_group, {AGE_GROUP_LABEL_SQL} AS age_group_label, count(*) AS n_rows, count(DISTINCT card_id) AS n_cards
+FROM ({ENRICH_CUSTOMER_BASE_SQL}) GROUP BY age_group
+"""
+
+TOP_CARDS_BY_SPEND_SQL = f"""
+WITH r AS (SELECT card_id, total, row_number() OVER (ORDER BY total DESC, card_id) AS rank
+           FROM ({CARD_SPEND_TOTALS_SQL}) WHERE total IS NOT NULL)
+SELECT CAST(rank AS INTEGER) AS rank, card_id, total,
+       (SELECT min(c.province) FROM customer_base c WHERE c.card_id = r.card_id) AS province
+FROM r WHERE rank <= 10
+"""
+
+SPEND_MEDIAN_BY_AGE_GROUP_SQL = f"""
+SELECT age_group, median(total) AS median_total, count(*) AS n_pairs
+FROM ({CUSTOMER_CARD_TOTALS_SQL}) GROUP BY age_group
+"""
+
+SPEND_AGE_REGRESSION_SQL = f"""
+SELECT regr_slope(total, age) AS slope, regr_intercept(total, age) AS intercept,
+       regr_r2(total, age) AS r2, count(*) AS n_pairs
+FROM ({CUSTOMER_CARD_TOTALS_SQL}) WHERE age IS NOT NULL AND total IS NOT NULL
+"""
+
+CUSTOMERS_WITHOUT_PURCHASES_SQL = """
+SELECT card_id, count(*) AS n_rows, min(province) AS province FROM customer_base c
+WHERE NOT EXISTS (SELECT 1 FROM purchase_transaction p WHERE p.card_id = c.card_id)
+GROUP BY card_id
+"""
+
+ORPHAN_PURCHASES_SQL = f"""
+SELECT card_id, n_purchases, total FROM ({CARD_SPEND_TOTALS_SQL}) t
+WHERE NOT EXISTS (SELECT 1 FROM customer_base c WHERE c.card_id = t.card_id)
+"""
+
+DAILY_SPEND_BY_PROVINCE_SQL = f"""
+SELECT {PURCHASE_DATE_SQL} AS purchase_date, c.province,
+       sum({READABLE_AMOUNT_SQL}) AS total_amount, count(*) AS n_purchases
+FROM purchase_transaction p JOIN customer_base c ON p.card_id = c.card_id
+GROUP BY ALL
+"""
+
+DUPLICATE_CARD_IDS_SQL = """
+SELECT card_id, count(*) AS n_rows, count(DISTINCT msisdn) AS n_msisdn
+FROM customer_base GROUP BY card_id HAVING count(*) > 1
+"""
+
+PURCHASE_SPEND_BY_PRODUCT_SQL = f"""
+SELECT product_id, count(*) AS n_purchases, sum({READABLE_AMOUNT_SQL}) AS total_amount,
+       count(DISTINCT card_id) AS n_cards
+FROM purchase_transaction GROUP BY product_id
+"""
+
+LATE_PURCHASE_COUNTS_SQL = f"""
+WITH p AS (SELECT {PURCHASE_DATE_SQL} AS purchase_date,
+                  date_diff('day', {PURCHASE_DATE_SQL}, CAST(timezone('UTC', received_at) AS DATE)) AS lag
+           FROM purchase_transaction)
+SELECT purchase_date, count(*) AS n_rows, count(*) FILTER (WHERE lag >= 1) AS n_late,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM p WHERE purchase_date IS NOT NULL GROUP BY purchase_date
+"""

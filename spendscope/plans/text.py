@@ -110,3 +110,34 @@ def approx_top_words(lines: DataFrame, k: int = TOP_K, sample_lines: int = 200_0
 def run_approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate twenty most frequent words."""
     return approx_top_words(_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB over book_lines) stating what the jobs return.
+ASCII_WORDS_SQL = """
+SELECT w AS word FROM (
+  SELECT lower(unnest(regexp_split_to_array(value, '[^A-Za-z0-9_]+'))) AS w FROM book_lines
+) WHERE w <> ''
+"""
+WORD_COUNT_SQL = f"SELECT word, count(*) AS count FROM ({ASCII_WORDS_SQL}) GROUP BY word"
+WORD_COUNT_KEEP_EMPTY_SQL = f"""
+SELECT word, count(*) AS count FROM (
+  {ASCII_WORDS_SQL}
+  UNION ALL
+  SELECT '' AS word FROM book_lines
+  WHERE value = '' OR (regexp_matches(value, '^[^A-Za-z0-9_]') AND regexp_matches(value, '[A-Za-z0-9_]'))
+) GROUP BY word
+"""
+TOP_WORDS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, word, count FROM (
+  SELECT word, count, row_number() OVER (ORDER BY count DESC, word) AS rank FROM ({WORD_COUNT_SQL})
+) WHERE rank <= 20
+"""
+DISTINCT_WORD_COUNT_SQL = f"""
+SELECT CAST(coalesce(sum(count), 0) AS BIGINT) AS n_words, count(*) AS n_distinct FROM ({WORD_COUNT_SQL})
+"""
+WORD_COUNT_UNICODE_SQL = """
+SELECT w AS word, count(*) AS count FROM (
+  SELECT lower(unnest(regexp_split_to_array(value, '[^\\p{L}\\p{M}\\p{Nd}_]+'))) AS w FROM book_lines
+) WHERE w <> '' GROUP BY w
+"""
+LINE_COUNT_SQL = "SELECT count(*) AS n_lines FROM book_lines"

@@ -51,3 +51,21 @@ def run_max_tmax_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
         fahrenheit_from_tenths(F.max("temperature")).alias("maxT"),
         F.count(F.lit(1)).alias("n_readings"),
     )
+
+
+# Reference SQL (DuckDB over station_readings) stating what the jobs return.
+def _fahrenheit_sql(agg: str) -> str:
+    return f"CAST(round(CAST({agg}(temperature) AS DECIMAL(24,6)) * 0.18 + 32, 2) AS DOUBLE)"
+
+
+MIN_TEMPERATURE_BY_STATION_SQL = (
+    f"SELECT stationID, {_fahrenheit_sql('min')} AS minT FROM station_readings GROUP BY stationID"
+)
+MIN_TMIN_BY_STATION_SQL = f"""
+SELECT stationID, {_fahrenheit_sql('min')} AS minT, count(*) AS n_readings
+FROM station_readings WHERE upper(trim(measure_type)) = 'TMIN' GROUP BY stationID
+"""
+MAX_TMAX_BY_STATION_SQL = f"""
+SELECT stationID, {_fahrenheit_sql('max')} AS maxT, count(*) AS n_readings
+FROM station_readings WHERE upper(trim(measure_type)) = 'TMAX' GROUP BY stationID
+"""
