@@ -21,7 +21,16 @@ from spendscope.functions.measures import fahrenheit_from_tenths
 from spendscope.functions.parsing import read_decimal
 from spendscope.functions.text import words
 from spendscope.functions.timekeys import truncate_to_hour
-from spendscope.plans.spend import avg_by_age_group, enrich_customers, spend_cube
+from spendscope.plans.calls import CALLS_PER_HOUR_SQL
+from spendscope.plans.spend import (
+    AVG_SPEND_BY_AGE_GROUP_SQL,
+    CARD_SPEND_TOTALS_SQL,
+    avg_by_age_group,
+    enrich_customers,
+    spend_cube,
+)
+from spendscope.plans.text import WORD_COUNT_SQL
+from spendscope.plans.weather import MIN_TEMPERATURE_BY_STATION_SQL
 from spendscope.sources.files import job_folder, read_landed, table_path
 from spendscope.sources.schemas import CALL_RECORD, LINE, PURCHASE, READING
 from spendscope.streaming.sinks import EpochUpsertSink, latest_by_key
@@ -217,3 +226,15 @@ def run_streaming_min_temperature_by_station(spark: SparkSession, data_dir: str)
     return stream_min_temperature(
         spark, table_path(data_dir, "station_readings"), _work(spark, "stream_min_temperature", data_dir)
     )
+
+
+# Reference SQL (DuckDB): once all input is processed, each stream's table
+# equals the batch job's result over the same rows.
+STREAMING_PURCHASE_INGEST_SQL = (
+    "SELECT card_id, product_id, date, amount, received_at FROM purchase_transaction"
+)
+STREAMING_SPEND_BY_CARD_SQL = CARD_SPEND_TOTALS_SQL
+STREAMING_AVG_SPEND_BY_AGE_GROUP_SQL = AVG_SPEND_BY_AGE_GROUP_SQL
+STREAMING_CALLS_PER_HOUR_SQL = CALLS_PER_HOUR_SQL
+STREAMING_WORD_COUNT_SQL = WORD_COUNT_SQL
+STREAMING_MIN_TEMPERATURE_BY_STATION_SQL = MIN_TEMPERATURE_BY_STATION_SQL

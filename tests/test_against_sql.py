@@ -74,13 +74,14 @@ CASES = [
     ("total_spent_by_customer", orders.run_total_spent_by_customer, orders.TOTAL_SPENT_BY_CUSTOMER_SQL),
     ("top_customers_by_spend", orders.run_top_customers_by_spend, orders.TOP_CUSTOMERS_BY_SPEND_SQL),
     ("spend_by_product", orders.run_spend_by_product, orders.SPEND_BY_PRODUCT_SQL),
-    ("streaming_spend_by_card", streaming.run_streaming_spend_by_card, spend.CARD_SPEND_TOTALS_SQL),
+    ("streaming_purchase_ingest", streaming.run_streaming_purchase_ingest, streaming.STREAMING_PURCHASE_INGEST_SQL),
+    ("streaming_spend_by_card", streaming.run_streaming_spend_by_card, streaming.STREAMING_SPEND_BY_CARD_SQL),
     ("streaming_avg_spend_by_age_group", streaming.run_streaming_avg_spend_by_age_group,
-     spend.AVG_SPEND_BY_AGE_GROUP_SQL),
-    ("streaming_calls_per_hour", streaming.run_streaming_calls_per_hour, calls.CALLS_PER_HOUR_SQL),
-    ("streaming_word_count", streaming.run_streaming_word_count, text.WORD_COUNT_SQL),
+     streaming.STREAMING_AVG_SPEND_BY_AGE_GROUP_SQL),
+    ("streaming_calls_per_hour", streaming.run_streaming_calls_per_hour, streaming.STREAMING_CALLS_PER_HOUR_SQL),
+    ("streaming_word_count", streaming.run_streaming_word_count, streaming.STREAMING_WORD_COUNT_SQL),
     ("streaming_min_temperature_by_station", streaming.run_streaming_min_temperature_by_station,
-     weather.MIN_TEMPERATURE_BY_STATION_SQL),
+     streaming.STREAMING_MIN_TEMPERATURE_BY_STATION_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
