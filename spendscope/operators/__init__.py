@@ -2,13 +2,13 @@
 
 from spendscope.operators.generate import (
     EmptySource,
-    dense_index,
     draw_from,
     random_below,
     random_code,
     random_day,
     random_decimal,
     random_long,
+    value_ranges,
 )
 from spendscope.operators.joins import broadcast_if_small
 from spendscope.operators.quantiles import exact_median
@@ -26,7 +26,6 @@ __all__ = [
     "EmptySource",
     "bottom_k",
     "broadcast_if_small",
-    "dense_index",
     "derive_columns",
     "draw_from",
     "exact_median",
@@ -40,4 +39,5 @@ __all__ = [
     "range_violations",
     "top_k",
     "union_all",
+    "value_ranges",
 ]

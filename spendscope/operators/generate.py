@@ -5,16 +5,13 @@ Every random value is a function of ``(seed, tag, row id)`` through Spark's
 whatever the number of partitions or executors.  ``F.rand(seed)`` does not
 have that property: it depends on how rows are split into partitions.
 
-Drawing values from another table needs a dense row index.  It is built
-without a single-partition sort: rows are spread over hash buckets, each
-bucket is numbered by a window, and bucket offsets (one small row per
-bucket) are added.
+Drawing values from another table lays its rows out as positions grouped
+by value, without a single-partition sort and without gathering the copies
+of a frequent value into one task (see ``value_ranges``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,38 +72,51 @@ def random_decimal(
     return (F.lit(int(round(lo * m))) + k) / F.lit(float(m))
 
 
-def dense_index(
-    spark: SparkSession,
-    df: DataFrame,
-    order: Sequence[str],
-    index_name: str = "_idx",
-    buckets: int = INDEX_BUCKETS,
-) -> tuple[DataFrame, int]:
-    """Number the rows of ``df`` 0 to n-1 in an order fixed by their content.
-
-    Returns the numbered table and n.  Rows are hashed into ``buckets``
-    buckets on ``order``; each bucket is numbered by a window and shifted by
-    the sizes of the buckets before it.  Equal rows may swap numbers, which
-    cannot change a draw.  Raises ``EmptySource`` for an empty table.
+def value_ranges(
+    spark: SparkSession, source: DataFrame, value: str, buckets: int = INDEX_BUCKETS
+) -> tuple[DataFrame, int, int]:
+    """Lay the rows of ``source`` out as positions 0 to n-1, grouped by value.
+
+    Each distinct value covers a half-open range ``[_start, _end)`` as long as
+    its number of rows, so a value listed twice covers two positions.  Rows
+    are counted per value first (copies of a hot value collapse map-side),
+    distinct values are hashed into ``buckets`` buckets, ordered inside each
+    bucket by ``(hash, value)`` with a running sum, and shifted by the sizes
+    of the buckets before them (one small row per bucket).  The layout
+    depends only on the data, never on partitioning.
+
+    Returns the ranges, n and the number of distinct values.  Raises
+    ``EmptySource`` for an empty table.
     """
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
+    counts = source.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = counts.withColumn("_bucket", F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int"))
     sizes = sorted(
-        (r["_bucket"], r["n"]) for r in keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
+        (r["_bucket"], r["n"], r["d"])
+        for r in keyed.groupBy("_bucket").agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("d")).collect()
     )
-    total = sum(n for _, n in sizes)
+    total = sum(n for _, n, _ in sizes)
+    distinct = sum(d for _, _, d in sizes)
     if total == 0:
         raise EmptySource("cannot draw from an empty table")
     offsets, running = [], 0
-    for b, n in sizes:
+    for b, n, _ in sizes:
         offsets.append((b, running))
         running += n
     offsets_df = spark.createDataFrame(offsets, "_bucket int, _offset long")
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = keyed.join(F.broadcast(offsets_df), "_bucket").select(
-        *df.columns,
-        (F.col("_offset") + F.row_number().over(w) - 1).alias(index_name),
+    w = (
+        Window.partitionBy("_bucket")
+        .orderBy(F.xxhash64(value), F.col(value))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    upto = F.col("_offset") + F.sum("_n").over(w)
+    ranges = keyed.join(F.broadcast(offsets_df), "_bucket").select(
+        value, (upto - F.col("_n")).alias("_start"), upto.alias("_end")
     )
-    return numbered, total
+    return ranges, total, distinct
+
+
+# Positions per lookup block of a weighted draw.
+DRAW_BLOCK = 4096
 
 
 def draw_from(
@@ -121,13 +131,29 @@ def draw_from(
 ) -> DataFrame:
     """Add a value drawn uniformly over ``source``'s rows to each row of ``rows``.
 
-    A value listed twice in ``source`` is twice as likely.  The source is
-    broadcast when it has at most ``BROADCAST_ROW_LIMIT`` rows; larger
-    sources are joined by a shuffle on the drawn index.
+    A value listed twice in ``source`` is twice as likely.  Each row draws a
+    position; the value whose range holds it is found by an equi-join on the
+    position's block of ``DRAW_BLOCK`` positions (a range spanning several
+    blocks is listed once per block) followed by a range check, so a value
+    holding a third of the source is spread over many join keys.  The
+    ranges are broadcast only when the source has at most
+    ``BROADCAST_ROW_LIMIT`` distinct values.
     """
-    indexed, n = dense_index(spark, source.select(value), [value], f"_{tag}_idx")
-    picks = rows.withColumn(f"_{tag}_idx", random_below(seed, tag, row_id, n))
-    side = indexed.withColumnRenamed(value, alias or value)
-    if n <= BROADCAST_ROW_LIMIT:
-        side = F.broadcast(side)
-    return picks.join(side, f"_{tag}_idx").drop(f"_{tag}_idx")
+    ranges, n, distinct = value_ranges(spark, source.select(value), value)
+    block = F.lit(DRAW_BLOCK)
+    blocks = ranges.select(
+        F.col(value).alias(alias or value),
+        "_start",
+        "_end",
+        F.explode(
+            F.sequence(F.floor(F.col("_start") / block), F.floor((F.col("_end") - 1) / block))
+        ).alias("_block"),
+    )
+    if distinct + n // DRAW_BLOCK <= BROADCAST_ROW_LIMIT:
+        blocks = F.broadcast(blocks)
+    picks = rows.withColumn("_pos", random_below(seed, tag, row_id, n))
+    picks = picks.withColumn("_block", F.floor(F.col("_pos") / block))
+    found = picks.join(blocks, "_block").where(
+        (F.col("_pos") >= F.col("_start")) & (F.col("_pos") < F.col("_end"))
+    )
+    return found.drop("_block", "_pos", "_start", "_end")

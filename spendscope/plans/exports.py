@@ -49,6 +49,11 @@ def _commits(spark: SparkSession, store_dir: str) -> list[tuple[int, dt.date]]:
     return sorted((r["version"], r["batch"]) for r in rows)
 
 
+def merged_batches(spark: SparkSession, store_dir: str) -> list[dt.date]:
+    """Arrival days already merged into the stored table."""
+    return sorted({b for _, b in _commits(spark, store_dir)})
+
+
 def stored_totals(spark: SparkSession, store_dir: str) -> DataFrame | None:
     """The latest committed totals table, or None before the first merge."""
     commits = _commits(spark, store_dir)
@@ -57,21 +62,36 @@ def stored_totals(spark: SparkSession, store_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{store_dir}/state/v={commits[-1][0]}")
 
 
-def batch_totals(purchases: DataFrame, batch: dt.date) -> DataFrame:
-    """Readable amount sum and row count per card among one day's arrivals."""
-    day = purchases.where((utc_date("received_at") == F.lit(batch)) & F.col("card_id").isNotNull())
-    return day.groupBy("card_id").agg(
-        F.sum(read_decimal("amount")).alias("total"), F.count(F.lit(1)).alias("n_purchases")
+def daily_deltas(purchases: DataFrame) -> DataFrame:
+    """Readable amount sum and row count per arrival day and card, in one pass."""
+    return (
+        purchases.where(F.col("card_id").isNotNull())
+        .groupBy(utc_date("received_at").alias("batch"), "card_id")
+        .agg(F.sum(read_decimal("amount")).alias("total"), F.count(F.lit(1)).alias("n_purchases"))
     )
 
 
-def merge_batch(spark: SparkSession, purchases: DataFrame, batch: dt.date, store_dir: str) -> bool:
-    """Upsert one arrival day into the stored totals; False if already merged."""
+def merge_batches(spark: SparkSession, deltas: DataFrame, batches: list[dt.date], store_dir: str) -> list[dt.date]:
+    """Upsert the given arrival days into the stored totals; returns the days merged.
+
+    Days already in the commit log are skipped, so rerunning a merged day
+    changes nothing.  The pending days' deltas are summed per card and
+    joined once with the current table (full outer join: existing cards add
+    up, new cards are inserted); the result is written as a new version and
+    then the days are committed with it.  A stop before the commit leaves
+    an uncommitted version that the next run overwrites.
+    """
+    done = set(merged_batches(spark, store_dir))
+    pending = sorted({b for b in batches if b not in done})
+    if not pending:
+        return []
     commits = _commits(spark, store_dir)
-    if any(b == batch for _, b in commits):
-        return False
     version = commits[-1][0] + 1 if commits else 1
-    delta = batch_totals(purchases, batch)
+    delta = (
+        deltas.where(F.col("batch").isin(pending))
+        .groupBy("card_id")
+        .agg(F.sum("total").alias("total"), F.sum("n_purchases").alias("n_purchases"))
+    )
     previous = stored_totals(spark, store_dir)
     if previous is None:
         merged = delta
@@ -79,33 +99,39 @@ def merge_batch(spark: SparkSession, purchases: DataFrame, batch: dt.date, store
         p, d = previous.alias("p"), delta.alias("d")
         merged = p.join(d, "card_id", "full_outer").select(
             "card_id",
-            F.when(
-                F.col("p.total").isNull() & F.col("d.total").isNull(), F.lit(None).cast("double")
-            )
+            F.when(F.col("p.total").isNull() & F.col("d.total").isNull(), F.lit(None).cast("double"))
             .otherwise(F.coalesce("p.total", F.lit(0.0)) + F.coalesce("d.total", F.lit(0.0)))
             .alias("total"),
-            (F.coalesce("p.n_purchases", F.lit(0)) + F.coalesce("d.n_purchases", F.lit(0))).alias("n_purchases"),
+            (F.coalesce("p.n_purchases", F.lit(0)) + F.coalesce("d.n_purchases", F.lit(0)))
+            .cast("long")
+            .alias("n_purchases"),
         )
     merged.write.mode("overwrite").parquet(f"{store_dir}/state/v={version}")
-    log = spark.createDataFrame([(version, batch)], "version int, batch date")
+    log = spark.createDataFrame([(version, b) for b in pending], "version int, batch date")
     log.coalesce(1).write.mode("append").parquet(f"{store_dir}/commits")
-    return True
+    return pending
+
+
+def merge_batch(spark: SparkSession, purchases: DataFrame, batch: dt.date, store_dir: str) -> bool:
+    """Upsert one arrival day of ``purchases``; False if it was already merged."""
+    day = purchases.where(utc_date("received_at") == F.lit(batch))
+    return bool(merge_batches(spark, daily_deltas(day), [batch], store_dir))
 
 
 def incremental_card_totals(spark: SparkSession, purchases: DataFrame, store_dir: str) -> DataFrame:
-    """Merge every arrival day not yet merged, in day order; return the stored table.
+    """Merge every arrival day not yet merged and return the stored table.
 
-    The list of arrival days is one small distinct query; the merges run one
-    day at a time, each a Spark job over that day's rows.
+    The purchases are reduced once to per-day, per-card deltas, written to
+    the store (a lineage cut that the merges read back); all pending days
+    are then merged in one upsert.
     """
-    days = sorted(
-        r["d"] for r in purchases.select(utc_date("received_at").alias("d")).distinct().collect()
-    )
-    for day in days:
-        merge_batch(spark, purchases, day, store_dir)
+    daily_deltas(purchases).write.mode("overwrite").partitionBy("batch").parquet(f"{store_dir}/deltas")
+    deltas = spark.read.parquet(f"{store_dir}/deltas")
+    days = sorted(r["batch"] for r in deltas.select("batch").distinct().collect())
+    merge_batches(spark, deltas, days, store_dir)
     stored = stored_totals(spark, store_dir)
     if stored is None:
-        return batch_totals(purchases, dt.date(1970, 1, 1)).limit(0)
+        return spark.createDataFrame([], "card_id string, total double, n_purchases long")
     return stored
 
 

@@ -4,7 +4,8 @@ Rows come from ``spark.range(n)``; every field is a hash of the seed, a
 field tag and the row id, so the same ``n`` and seed give the same rows on
 any cluster.  Provinces, forenames and purchase cards are drawn uniformly
 over the rows of their source tables (a value listed twice is twice as
-likely) through a dense row index joined on the drawn position.
+likely): each row draws a position over the source's rows, laid out by value,
+and the value holding that position is joined in.
 """
 
 from __future__ import annotations
