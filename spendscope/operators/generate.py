@@ -115,8 +115,8 @@ def value_ranges(
     return ranges, total, distinct
 
 
-# Positions per lookup block of a weighted draw.
-DRAW_BLOCK = 4096
+# Blocks expanded per task when a long range is cut into lookup blocks.
+BLOCKS_PER_CHUNK = 1024
 
 
 def draw_from(
@@ -133,23 +133,36 @@ def draw_from(
 
     A value listed twice in ``source`` is twice as likely.  Each row draws a
     position; the value whose range holds it is found by an equi-join on the
-    position's block of ``DRAW_BLOCK`` positions (a range spanning several
-    blocks is listed once per block) followed by a range check, so a value
-    holding a third of the source is spread over many join keys.  The
-    ranges are broadcast only when the source has at most
-    ``BROADCAST_ROW_LIMIT`` distinct values.
+    position's block followed by a range check.  Blocks are as long as the
+    average range, so a block meets about two ranges.  A range spanning many
+    blocks (a value holding a third of the source) is listed once per block;
+    it is first cut into chunks of ``BLOCKS_PER_CHUNK`` blocks that are
+    spread over tasks before being expanded, so no task expands it alone.
+    The blocks are broadcast only when there are at most
+    ``BROADCAST_ROW_LIMIT`` of them.
     """
     ranges, n, distinct = value_ranges(spark, source.select(value), value)
-    block = F.lit(DRAW_BLOCK)
-    blocks = ranges.select(
+    size = max(1, n // distinct)
+    block = F.lit(size)
+    first = F.floor(F.col("_start") / block)
+    last = F.floor((F.col("_end") - 1) / block)
+    chunk = F.lit(BLOCKS_PER_CHUNK)
+    chunks = ranges.select(
         F.col(value).alias(alias or value),
         "_start",
         "_end",
-        F.explode(
-            F.sequence(F.floor(F.col("_start") / block), F.floor((F.col("_end") - 1) / block))
-        ).alias("_block"),
+        first.alias("_first"),
+        last.alias("_last"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((last - first) / chunk))).alias("_chunk"),
     )
-    if distinct + n // DRAW_BLOCK <= BROADCAST_ROW_LIMIT:
+    if distinct > BROADCAST_ROW_LIMIT:
+        chunks = chunks.repartition("_start", "_chunk")
+    from_block = F.col("_first") + F.col("_chunk") * chunk
+    to_block = F.least(F.col("_last"), from_block + chunk - 1)
+    blocks = chunks.select(
+        alias or value, "_start", "_end", F.explode(F.sequence(from_block, to_block)).alias("_block")
+    )
+    if 2 * distinct + n // size <= BROADCAST_ROW_LIMIT:
         blocks = F.broadcast(blocks)
     picks = rows.withColumn("_pos", random_below(seed, tag, row_id, n))
     picks = picks.withColumn("_block", F.floor(F.col("_pos") / block))

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendscope.sources.files import cut_lineage
+
 # Relative rank error of the bracketing sketch.
 SKETCH_ACCURACY = 10_000
 # Half-width of the bracket around the median, as a fraction of the group.
@@ -37,7 +39,8 @@ def exact_median(
     non-null value) and ``count_name``, the number of rows of the group.
     """
     g = list(groups)
-    rows = df.select(*g, F.col(value).alias("_v"))
+    # The input is read by several branches below; materialise it once.
+    rows = cut_lineage(df.select(*g, F.col(value).alias("_v")))
     stats = rows.groupBy(*g).agg(
         F.count(F.lit(1)).alias(count_name),
         F.count("_v").alias("_n"),
@@ -56,6 +59,7 @@ def exact_median(
         F.when(small, F.lit(float("-inf"))).otherwise(F.col("_q")[0]).alias("_lo"),
         F.when(small, F.lit(float("inf"))).otherwise(F.col("_q")[1]).alias("_hi"),
     )
+    stats = cut_lineage(stats)
     values = rows.where(F.col("_v").isNotNull())
     on = [values[c].eqNullSafe(stats[c]) for c in g]
     joined = values.join(stats, on, "inner").select(

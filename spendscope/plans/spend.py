@@ -30,6 +30,7 @@ from spendscope.operators.quantiles import exact_median
 from spendscope.operators.tables import min_max_width, range_violations, top_k
 from spendscope.sources.files import (
     csv_overwrite_sink,
+    cut_lineage,
     job_folder,
     read_landed,
     read_table,
@@ -448,8 +449,10 @@ def spend_segments(pairs: DataFrame, k: int = N_SEGMENTS, seed: int = SEGMENT_SE
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    usable = pairs.where(F.col("age").isNotNull() & F.col("total").isNotNull()).select(
-        "card_id", "province", "age", "total"
+    usable = cut_lineage(
+        pairs.where(F.col("age").isNotNull() & F.col("total").isNotNull()).select(
+            "card_id", "province", "age", "total"
+        )
     )
     pipeline = Pipeline(
         stages=[

@@ -6,6 +6,7 @@ from spendscope.sources.files import (
     csv_inferred_scan,
     csv_overwrite_sink,
     csv_schema_scan,
+    cut_lineage,
     job_folder,
     parquet_overwrite_sink,
     read_landed,
@@ -25,6 +26,7 @@ __all__ = [
     "csv_inferred_scan",
     "csv_overwrite_sink",
     "csv_schema_scan",
+    "cut_lineage",
     "job_folder",
     "parquet_overwrite_sink",
     "read_landed",

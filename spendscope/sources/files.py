@@ -98,6 +98,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and read it from there.
+
+    Later plans that use the result several times read the checkpointed
+    files instead of recomputing the inputs, and a lost executor does not
+    force a recomputation from the sources.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return df.checkpoint(eager=True)
+
+
 def job_folder(spark: SparkSession, job: str, inputs: Iterable[str] = ()) -> str:
     """A stable output folder for ``job`` over ``inputs`` in the shared folder.
 
