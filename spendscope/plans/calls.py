@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscope.functions.customers import age_from_birthday, age_group
 from spendscope.functions.parsing import read_day_key
 from spendscope.functions.timekeys import call_time_keys, day_of_week, hour_of_day, truncate_to_hour, utc_date
 from spendscope.sources.files import job_folder, read_table
@@ -110,6 +111,32 @@ def run_calls_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls_per_province(_calls(spark, data_dir), read_table(spark, data_dir, "customer_base"))
 
 
+def calls_per_age_group(calls: DataFrame, customers: DataFrame, as_of_year: int = 2020) -> DataFrame:
+    """Distinct calls and talk time per customer age band.
+
+    A call belongs to every distinct band among the customer rows with its
+    phone number (a null band when the birthday is unreadable); calls are
+    reduced per number before the join.
+    """
+    phone_bands = customers.select(
+        "msisdn", age_group(age_from_birthday("birth_day", as_of_year)).alias("age_group")
+    ).distinct()
+    return (
+        calls_per_customer(calls)
+        .join(phone_bands, "msisdn")
+        .groupBy("age_group")
+        .agg(
+            F.sum("n_calls").alias("n_calls"),
+            F.sum("total_duration_sec").cast("long").alias("total_duration_sec"),
+        )
+    )
+
+
+def run_calls_per_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct calls and talk time per age band of the calling customer."""
+    return calls_per_age_group(_calls(spark, data_dir), read_table(spark, data_dir, "customer_base"))
+
+
 def write_partitioned_by_day(spark: SparkSession, calls: DataFrame, out_dir: str) -> DataFrame:
     """Write calls with time keys into one sub-folder per ``par_day``.
 
@@ -196,3 +223,15 @@ SELECT par_day, count(*) AS n_rows, count(DISTINCT call_id) AS n_calls,
        count(*) FILTER (WHERE start_datetime IS NULL) AS n_null_start
 FROM call_records GROUP BY par_day
 """
+
+CALLS_PER_AGE_GROUP_SQL = f"""
+SELECT m.age_group, count(*) AS n_calls, CAST(sum(c.duration_sec) AS BIGINT) AS total_duration_sec
+FROM ({DISTINCT_CALL_RECORDS_SQL}) c
+JOIN (SELECT DISTINCT msisdn,
+             CAST(CASE WHEN 2020 - birth_year = 60 THEN 5 ELSE floor((2020 - birth_year) / 10.0) END AS INTEGER) AS age_group
+      FROM (SELECT msisdn, year(CASE WHEN regexp_full_match(birth_day, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+                                     THEN try_strptime(birth_day, '%d-%m-%Y') END) AS birth_year
+            FROM customer_base)) m
+  ON c.msisdn = m.msisdn
+GROUP BY m.age_group
+"""

@@ -26,6 +26,7 @@ from spendscope.functions.customers import (
 )
 from spendscope.functions.parsing import read_decimal, read_purchase_date
 from spendscope.functions.timekeys import utc_date
+from spendscope.operators.joins import broadcast_if_small
 from spendscope.operators.quantiles import exact_median
 from spendscope.operators.tables import min_max_width, range_violations, top_k
 from spendscope.sources.files import (
@@ -433,6 +434,43 @@ def run_sample_purchases(spark: SparkSession, data_dir: str, fraction: float = 0
     return _purchases(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def province_regions(provinces: DataFrame) -> DataFrame:
+    """Province list keyed by its trimmed, lower-cased name."""
+    return provinces.select(
+        F.lower(F.trim("province")).alias("_province_key"), "region"
+    ).dropDuplicates(["_province_key"])
+
+
+def spend_by_region(cube: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Mean card total and pair count per region of the province list.
+
+    Stored provinces are matched to the list trimmed and case-insensitively,
+    so ``' Paqu'`` and ``'PAQU'`` count for Paqu's region; provinces the list
+    lacks (and null) form a null region.  The join runs on the small spend
+    cube, never on the pairs; the province list is broadcast after its size
+    is checked.
+    """
+    keyed = cube.withColumn("_province_key", F.lower(F.trim("province")))
+    joined = keyed.join(broadcast_if_small(province_regions(provinces)), "_province_key", "left")
+    return joined.groupBy("region").agg(
+        F.sum("n_pairs").alias("n_pairs"), _mean().alias("average_total")
+    )
+
+
+def run_spend_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean per-card total per region, dirty province spellings included."""
+    cube = spend_cube(_pairs(spark, data_dir))
+    return spend_by_region(cube, read_table(spark, data_dir, "province_ref"))
+
+
+def run_purchase_arrival_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rows per whole day between purchase date and arrival (UTC)."""
+    p = _purchases(spark, data_dir).select(
+        F.datediff(utc_date("received_at"), read_purchase_date("date")).alias("lag_days")
+    ).where(F.col("lag_days").isNotNull())
+    return p.groupBy("lag_days").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 # Number of spend segments and the seed that makes the clustering repeatable.
 N_SEGMENTS = 4
 SEGMENT_SEED = 7
@@ -613,3 +651,18 @@ SELECT purchase_date, count(*) AS n_rows, count(*) FILTER (WHERE lag >= 1) AS n_
        CAST(max(lag) AS INTEGER) AS max_lag_days
 FROM p WHERE purchase_date IS NOT NULL GROUP BY purchase_date
 """
+
+SPEND_BY_REGION_SQL = f"""
+SELECT r.region, count(*) AS n_pairs, avg(p.total) AS average_total
+FROM ({CUSTOMER_CARD_TOTALS_SQL}) p
+LEFT JOIN (SELECT lower(trim(province)) AS k, min(region) AS region FROM province_ref GROUP BY 1) r
+  ON lower(trim(p.province)) = r.k
+GROUP BY r.region
+"""
+
+PURCHASE_ARRIVAL_LAG_HISTOGRAM_SQL = f"""
+SELECT lag_days, count(*) AS n_rows FROM (
+  SELECT CAST(date_diff('day', {PURCHASE_DATE_SQL}, CAST(timezone('UTC', received_at) AS DATE)) AS INTEGER) AS lag_days
+  FROM purchase_transaction
+) WHERE lag_days IS NOT NULL GROUP BY lag_days
+"""

@@ -37,6 +37,10 @@ CASES = [
     ("duplicate_card_ids", spend.run_duplicate_card_ids, spend.DUPLICATE_CARD_IDS_SQL),
     ("purchase_spend_by_product", spend.run_purchase_spend_by_product, spend.PURCHASE_SPEND_BY_PRODUCT_SQL),
     ("late_purchase_counts", spend.run_late_purchase_counts, spend.LATE_PURCHASE_COUNTS_SQL),
+    ("spend_by_region", spend.run_spend_by_region, spend.SPEND_BY_REGION_SQL),
+    ("purchase_arrival_lag_histogram", spend.run_purchase_arrival_lag_histogram,
+     spend.PURCHASE_ARRIVAL_LAG_HISTOGRAM_SQL),
+    ("calls_per_age_group", calls.run_calls_per_age_group, calls.CALLS_PER_AGE_GROUP_SQL),
     ("quarantine_purchase_rows", quality.run_quarantine_purchase_rows, quality.QUARANTINE_PURCHASE_ROWS_SQL),
     ("clean_purchase_transactions", quality.run_clean_purchase_transactions, quality.CLEAN_PURCHASE_TRANSACTIONS_SQL),
     ("quarantine_customer_rows", quality.run_quarantine_customer_rows, quality.QUARANTINE_CUSTOMER_ROWS_SQL),
