@@ -145,10 +145,12 @@ def write_partitioned_by_day(spark: SparkSession, calls: DataFrame, out_dir: str
     folder.  Returns the folder read back with ``par_day`` kept as text.
     """
     keyed = with_time_keys(calls)
-    # No shuffle by day: a busy day would land in one task.  Each task writes
-    # its own files for the days it holds, after a local sort by day.
+    # Rebalance by day: rows of a day are gathered so each day gets few files,
+    # and adaptive execution splits a busy day into several evenly sized
+    # tasks instead of one (a plain repartition by day would not).
     (
-        keyed.write.mode("overwrite")
+        keyed.hint("rebalance", "par_day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("par_day")
         .parquet(out_dir)

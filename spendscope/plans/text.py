@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.text import unicode_words, words, words_keep_empty
 from spendscope.operators.tables import top_k
-from spendscope.sources.files import read_table
+from spendscope.sources.files import read_table, spread
 
 TOP_K = 20
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "book_lines").select("value")
+    # Tokenising dominates these jobs, so a narrow input is spread first.
+    return spread(read_table(spark, data_dir, "book_lines").select("value"))
 
 
 def explode_words(lines: DataFrame, tokens: Column) -> DataFrame:

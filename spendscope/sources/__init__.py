@@ -12,6 +12,7 @@ from spendscope.sources.files import (
     read_landed,
     read_table,
     shared_folder,
+    spread,
     sql_over_view,
     table_path,
     text_scan,
@@ -32,6 +33,7 @@ __all__ = [
     "read_landed",
     "read_table",
     "shared_folder",
+    "spread",
     "sql_over_view",
     "table_path",
     "text_scan",

@@ -98,6 +98,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster before heavy per-row work.
+
+    A single unsplittable file (one Parquet row group, a compressed text
+    file) is read by one task; when the input has fewer partitions than the
+    cluster's default parallelism it is redistributed round-robin.  Inputs
+    that are already wide are returned unchanged, so large tables pay no
+    extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the shared checkpoint folder and read it from there.
 
