@@ -66,7 +66,7 @@ def run_distinct_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of lines, empty and repeated lines included."""
-    return _lines(spark, data_dir).agg(F.count(F.lit(1)).alias("n_lines"))
+    return read_table(spark, data_dir, "book_lines").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def run_approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
