@@ -23,6 +23,7 @@ from spendscope.functions.parsing import (
     read_int,
     read_purchase_date,
 )
+from spendscope.functions.python import python_column
 from spendscope.functions.text import unicode_words, words, words_keep_empty
 from spendscope.functions.timekeys import (
     call_time_keys,
@@ -50,6 +51,7 @@ __all__ = [
     "money",
     "month_key",
     "phone_country_code",
+    "python_column",
     "read_date",
     "read_day_key",
     "read_day_month_year",

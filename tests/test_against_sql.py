@@ -13,7 +13,7 @@ import pytest
 
 from compare import assert_same_rows, duckdb_rows
 from conftest import data_root
-from spendscope.plans import calls, exports, members, orders, people, quality, spend, text, weather
+from spendscope.plans import calls, exports, members, orders, people, quality, roundtrips, spend, text, weather
 from spendscope.streaming import jobs as streaming
 
 CASES = [
@@ -78,6 +78,10 @@ CASES = [
     ("total_spent_by_customer", orders.run_total_spent_by_customer, orders.TOTAL_SPENT_BY_CUSTOMER_SQL),
     ("top_customers_by_spend", orders.run_top_customers_by_spend, orders.TOP_CUSTOMERS_BY_SPEND_SQL),
     ("spend_by_product", orders.run_spend_by_product, orders.SPEND_BY_PRODUCT_SQL),
+    ("bottom_k", roundtrips.run_bottom_k, roundtrips.BOTTOM_K_SQL),
+    ("csv_inferred_scan", roundtrips.run_csv_inferred_scan, roundtrips.CSV_INFERRED_SCAN_SQL),
+    ("csv_schema_scan", roundtrips.run_csv_schema_scan, roundtrips.CSV_SCHEMA_SCAN_SQL),
+    ("text_scan", roundtrips.run_text_scan, roundtrips.TEXT_SCAN_SQL),
     ("streaming_purchase_ingest", streaming.run_streaming_purchase_ingest, streaming.STREAMING_PURCHASE_INGEST_SQL),
     ("streaming_spend_by_card", streaming.run_streaming_spend_by_card, streaming.STREAMING_SPEND_BY_CARD_SQL),
     ("streaming_avg_spend_by_age_group", streaming.run_streaming_avg_spend_by_age_group,

@@ -139,3 +139,22 @@ def test_draw_from_is_weighted_repeatable_and_skew_safe(spark):
     assert 30 < counts["b"] < 170
     with pytest.raises(EmptySource):
         draw_from(spark, rows, "_row", spark.createDataFrame([], "v string"), "v", 1, "t")
+
+
+def test_caller_function_as_derived_column(spark):
+    from spendscope.functions import python_column, read_int
+
+    feed = spark.createDataFrame([("a", "49", "385"), ("b", "7", None)], "name string, age string, total string")
+
+    def add_thousand(total):
+        return total + 1000
+
+    out = derive_columns(
+        feed,
+        [
+            ("total", python_column(add_thousand, "double", read_int("total"))),
+            ("label", python_column(lambda n, t: n + ":" + t.astype(str), "string", "name", "total")),
+        ],
+    )
+    rows = sorted(tuple(r) for r in out.select("name", "total", "label").collect())
+    assert rows == [("a", 1385.0, "a:1385.0"), ("b", None, "b:nan")]
