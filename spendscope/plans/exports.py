@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from spendscope.functions.parsing import read_decimal
 from spendscope.functions.timekeys import utc_date
 from spendscope.plans.spend import CARD_SPEND_TOTALS_SQL
-from spendscope.sources.files import csv_overwrite_sink, job_folder, read_table
+from spendscope.sources.files import csv_overwrite_sink, job_folder, read_table, spread
 
 PURCHASE_AS_TEXT = "card_id string, product_id string, date string, amount string, received_at string"
 
@@ -33,7 +33,9 @@ def export_csv(spark: SparkSession, df: DataFrame, out_dir: str, schema: str) ->
 def run_export_purchases_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases round-tripped through a CSV folder, every column as text."""
     out = job_folder(spark, "purchases_csv", [data_dir])
-    return export_csv(spark, read_table(spark, data_dir, "purchase_transaction"), out, PURCHASE_AS_TEXT)
+    # Spread a narrow input so the CSV parts are written by several tasks.
+    purchases = spread(read_table(spark, data_dir, "purchase_transaction"))
+    return export_csv(spark, purchases, out, PURCHASE_AS_TEXT)
 
 
 # --------------------------------------------------------------------------

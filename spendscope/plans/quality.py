@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from spendscope.functions.parsing import full_match, is_decimal, read_date, read_decimal
 from spendscope.operators.joins import broadcast_if_small
-from spendscope.sources.files import job_folder, read_table
+from spendscope.sources.files import job_folder, read_table, spread
 from spendscope.sources.schemas import PURCHASE
 
 # Shapes of valid identifiers.
@@ -68,6 +68,8 @@ def validate_purchases(spark: SparkSession, purchases: DataFrame, out_dir: str)
     table is then de-duplicated from the passing partition.  Both outputs
     replace earlier ones, so a rerun gives the same tables.
     """
+    # Every row is checked by several patterns; spread a narrow input first.
+    purchases = spread(purchases)
     tagged = purchases.withColumn("reason", purchase_reason(purchases)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "pass").otherwise("fail")
     )
@@ -91,19 +93,19 @@ def validate_purchases(spark: SparkSession, purchases: DataFrame, out_dir: str)
     return {"quarantine": quarantine, "clean": spark.read.parquet(f"{out_dir}/clean")}
 
 
-def _validated(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    out = job_folder(spark, "purchase_validation", [data_dir])
+def _validated(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
+    out = job_folder(spark, job, [data_dir])
     return validate_purchases(spark, read_table(spark, data_dir, "purchase_transaction"), out)
 
 
 def run_quarantine_purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected purchase rows with their first failing reason."""
-    return _validated(spark, data_dir)["quarantine"]
+    return _validated(spark, data_dir, "purchase_validation")["quarantine"]
 
 
 def run_clean_purchase_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated purchase rows that pass validation."""
-    return _validated(spark, data_dir)["clean"]
+    return _validated(spark, data_dir, "purchase_cleaning")["clean"]
 
 
 def quarantine_customers(spark: SparkSession, customers: DataFrame, provinces: DataFrame) -> DataFrame:

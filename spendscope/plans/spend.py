@@ -177,21 +177,21 @@ def spend_reports(
     }
 
 
-def _spend_reports_for(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _spend_reports_for(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
     customers = table_path(data_dir, "customer_base")
     purchases = table_path(data_dir, "purchase_transaction")
-    out = job_folder(spark, "spend_reports", [customers, purchases, str(AS_OF_YEAR)])
+    out = job_folder(spark, job, [customers, purchases, str(AS_OF_YEAR)])
     return spend_reports(spark, customers, purchases, out)
 
 
 def run_avg_spend_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: mean per-card total by age band, written and read back as CSV."""
-    return _spend_reports_for(spark, data_dir)["avg_per_age_group"]
+    return _spend_reports_for(spark, data_dir, "spend_reports")["avg_per_age_group"]
 
 
 def run_avg_spend_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean per-card total by province, written and read back as CSV."""
-    return _spend_reports_for(spark, data_dir)["avg_per_province"]
+    return _spend_reports_for(spark, data_dir, "spend_reports_by_province")["avg_per_province"]
 
 
 # --------------------------------------------------------------------------
