@@ -26,7 +26,7 @@ def round_half_up(c: Column | str, scale: int = 2) -> Column:
     shortest text is ``1.005``) rounds to ``1.01``.
     """
     c = _col(c)
-    return F.round(c.cast("decimal(38,12)"), scale).cast("double")
+    return F.round(c.try_cast("decimal(38,12)"), scale).cast("double")
 
 
 def exact_mean_rounded(total: Column | str, count: Column | str, scale: int = 2) -> Column:
@@ -49,16 +49,17 @@ def exact_mean_rounded(total: Column | str, count: Column | str, scale: int = 2)
 
 
 def money(c: Column | str) -> Column:
-    """A price or amount as an exact decimal for summing."""
-    return _col(c).cast(MONEY)
+    """A price or amount as an exact decimal for summing (null if it does not fit)."""
+    return _col(c).try_cast(MONEY)
 
 
 def fahrenheit_from_tenths(c: Column | str, scale: int = 2) -> Column:
     """Tenths of a degree Celsius to Fahrenheit, rounded half away from zero.
 
     ``t * 0.1 * 1.8 + 32`` is evaluated in decimal arithmetic: -148 gives
-    5.36 and 50 gives 32.0.
+    5.36, 0 gives 32.0 and 50 gives 41.0.  NaN and values too large for the
+    decimal give null.
     """
-    t = _col(c).cast("decimal(24,6)")
+    t = _col(c).try_cast("decimal(24,6)")
     f = t * F.lit(0.18).cast("decimal(4,2)") + F.lit(32)
     return F.round(f, scale).cast("double")

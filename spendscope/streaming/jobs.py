@@ -11,8 +11,6 @@ another trigger, the same plan keeps the table current.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,12 +62,20 @@ def file_stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if source.rstrip("/").endswith(".parquet") and not os.path.isdir(source):
-        folder, name = os.path.split(source.rstrip("/"))
+    if not _is_directory(spark, source):
+        folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def _run(writer, checkpoint: str, path: str | None = None) -> None:
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = writer.start(path) if path else writer.start()

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 class EpochUpsertSink:
@@ -36,7 +37,7 @@ def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], schema: T
     full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
     try:
         rows = spark.read.schema(full).parquet(path)
-    except Exception:  # no epoch written yet
+    except AnalysisException:  # no epoch written yet
         return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     return (
