@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a reference table may have to be shipped to every executor.
+# Largest row count a lookup table may have to be shipped to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 
 

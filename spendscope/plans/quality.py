@@ -112,7 +112,7 @@ def quarantine_customers(spark: SparkSession, customers: DataFrame, provinces: D
     """Customer rows failing phone, card, birthday or province checks.
 
     Provinces are compared trimmed and case-insensitively with the province
-    list, a reference table broadcast only after its size is checked.
+    list, a lookup table broadcast only after its size is checked.
     """
     known = provinces.select(F.lower(F.trim("province")).alias("_p")).distinct().withColumn("_known", F.lit(True))
     keyed = customers.withColumn("_p", F.lower(F.trim("province")))
