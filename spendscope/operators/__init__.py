@@ -10,6 +10,7 @@ from spendscope.operators.generate import (
     random_long,
     value_ranges,
 )
+from spendscope.operators.heavy_hitters import frequent_values
 from spendscope.operators.joins import broadcast_if_small
 from spendscope.operators.quantiles import exact_median
 from spendscope.operators.tables import (
@@ -29,6 +30,7 @@ __all__ = [
     "derive_columns",
     "draw_from",
     "exact_median",
+    "frequent_values",
     "load_tables",
     "min_max_width",
     "random_below",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.functions.text import unicode_words, words, words_keep_empty
+from spendscope.operators.heavy_hitters import frequent_values
 from spendscope.operators.tables import top_k
 from spendscope.sources.files import read_table, spread
 
@@ -78,31 +79,18 @@ def run_approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_top_words(lines: DataFrame, k: int = TOP_K, sample_lines: int = 200_000) -> DataFrame:
+def approx_top_words(lines: DataFrame, k: int = TOP_K, counters: int = 1000) -> DataFrame:
     """The ``k`` most frequent words with counts of bounded error.
 
-    Candidates come from a line sample sized to hold about ``sample_lines``
-    lines (a heavy word of the whole text is heavy in the sample); the
-    candidate words are then counted exactly in one pass over all lines, so
-    the reported counts carry no sampling error.  The candidate list is
-    bounded by ``4 * k`` words and broadcast.  When the sample would be most
-    of the text, all words are counted directly.
+    Words are counted per partition into Misra-Gries summaries of
+    ``counters`` entries, which are summed across partitions; every
+    reported count is at most ``N / (counters + 1)`` below the true count (N
+    words in all), and every word whose true count exceeds the true k-th
+    count by more than twice that bound is reported.  Only ``counters`` rows
+    per partition are shuffled, whatever the vocabulary size.
     """
-    n_lines = lines.count()
-    if n_lines <= 2 * sample_lines:
-        counts = count_words(lines)
-    else:
-        sample = lines.sample(False, sample_lines / n_lines, seed=17)
-        candidates = (
-            count_words(sample).orderBy(F.col("count").desc(), F.col("word")).limit(4 * k).select("word")
-        )
-        counts = (
-            explode_words(lines, words("value"))
-            .join(F.broadcast(candidates), "word", "left_semi")
-            .groupBy("word")
-            .agg(F.count(F.lit(1)).alias("count"))
-        )
-    ranked = top_k(counts, [F.col("count").desc(), F.col("word").asc()], k)
+    estimates = frequent_values(explode_words(lines, words("value")), "word", counters)
+    ranked = top_k(estimates, [F.col("count").desc(), F.col("word").asc()], k)
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), "word", F.col("count").alias("approx_count")
     )

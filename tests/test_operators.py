@@ -158,3 +158,23 @@ def test_caller_function_as_derived_column(spark):
     )
     rows = sorted(tuple(r) for r in out.select("name", "total", "label").collect())
     assert rows == [("a", 1385.0, "a:1385.0"), ("b", None, "b:nan")]
+
+
+def test_frequent_values_error_bound(spark):
+    from spendscope.operators import frequent_values
+
+    rng = random.Random(3)
+    # a skewed made-up vocabulary: word i has weight 1 / (i + 1)
+    vocab = [f"w{i}" for i in range(3000)]
+    weights = [1 / (i + 1) for i in range(3000)]
+    values = rng.choices(vocab, weights, k=60_000)
+    df = spark.createDataFrame([(v,) for v in values], "word string").repartition(6)
+    counters = 50
+    got = {r["word"]: r["count"] for r in frequent_values(df, "word", counters).collect()}
+    true = Counter(values)
+    bound = len(values) / (counters + 1)
+    for w, c in got.items():
+        assert true[w] - bound <= c <= true[w]
+    for w, c in true.items():
+        if c > 2 * bound:
+            assert w in got
