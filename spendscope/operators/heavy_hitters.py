@@ -15,12 +15,18 @@ Counting inside a partition is vectorised with pandas over Arrow batches.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-partition functions below run in Python workers; ship them by value
+# so workers need only pandas and pyspark, not this package, to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _prune(counts: pd.Series, counters: int) -> pd.Series:
     if len(counts) <= counters:
