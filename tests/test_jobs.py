@@ -240,3 +240,20 @@ def test_generated_purchases_use_existing_cards(spark):
     assert 1800 < stats[5] < 2200
     assert {r["card_id"] for r in p.select("card_id").distinct().collect()} <= {"C1", "C2"}
     assert {r["date"] for r in p.select("date").distinct().collect()} <= {f"0{d}/06/2020" for d in range(1, 5)}
+
+
+def test_registered_generators_draw_from_the_given_tables(spark):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    customers = synth.run_generate_customer_base(spark, d)
+    landed = spark.read.parquet(f"{d}/customer_base.parquet")
+    assert customers.count() == landed.count()
+    provinces = {r[0] for r in spark.read.parquet(f"{d}/province_ref.parquet").collect()}
+    names = {r[0] for r in spark.read.parquet(f"{d}/forename_ref.parquet").collect()}
+    rows = customers.collect()
+    assert {r["province"] for r in rows} <= provinces
+    assert {r["name"] for r in rows} <= names
+    assert all(r["msisdn"] and r["card_id"] and r["birth_day"] for r in rows)
+    purchases = synth.run_generate_purchase_transactions(spark, d)
+    assert purchases.count() == spark.read.parquet(f"{d}/purchase_transaction.parquet").count()
+    cards = {r[0] for r in landed.select("card_id").collect()}
+    assert {r["card_id"] for r in purchases.select("card_id").distinct().collect()} <= cards
