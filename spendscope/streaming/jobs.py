@@ -31,7 +31,7 @@ from spendscope.plans.text import WORD_COUNT_SQL
 from spendscope.plans.weather import MIN_TEMPERATURE_BY_STATION_SQL
 from spendscope.sources.files import job_folder, read_landed, table_path
 from spendscope.sources.schemas import CALL_RECORD, LINE, PURCHASE, READING
-from spendscope.streaming.sinks import EpochUpsertSink, latest_by_key
+from spendscope.streaming.sinks import EpochUpsertSink
 
 CARD_TOTALS = T.StructType(
     [
@@ -101,9 +101,9 @@ def stream_card_totals(spark: SparkSession, source: str, work_dir: str) -> DataF
     totals = purchases.groupBy("card_id").agg(
         F.sum(read_decimal("amount")).alias("total"), F.count(F.lit(1)).alias("n_purchases")
     )
-    sink = EpochUpsertSink(f"{work_dir}/totals")
+    sink = EpochUpsertSink(f"{work_dir}/totals", ["card_id"], CARD_TOTALS)
     _run(totals.writeStream.outputMode("update").foreachBatch(sink), f"{work_dir}/checkpoint")
-    return latest_by_key(spark, f"{work_dir}/totals", ["card_id"], CARD_TOTALS)
+    return sink.read(spark)
 
 
 def stream_avg_spend_by_age_group(
@@ -132,9 +132,9 @@ def stream_calls_per_hour(spark: SparkSession, source: str, work_dir: str) -> Da
         .groupBy(truncate_to_hour("start_datetime").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("n_calls"), F.sum("duration_sec").cast("long").alias("total_duration_sec"))
     )
-    sink = EpochUpsertSink(f"{work_dir}/hourly")
+    sink = EpochUpsertSink(f"{work_dir}/hourly", ["hour_start"], HOURLY_CALLS)
     _run(hourly.writeStream.outputMode("update").foreachBatch(sink), f"{work_dir}/checkpoint")
-    return latest_by_key(spark, f"{work_dir}/hourly", ["hour_start"], HOURLY_CALLS)
+    return sink.read(spark)
 
 
 def stream_calls_per_hour_with_watermark(
@@ -166,18 +166,18 @@ def stream_word_count(spark: SparkSession, source: str, work_dir: str) -> DataFr
     counts = lines.select(F.explode(words("value")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
-    sink = EpochUpsertSink(f"{work_dir}/counts")
+    sink = EpochUpsertSink(f"{work_dir}/counts", ["word"], WORD_COUNTS)
     _run(counts.writeStream.outputMode("update").foreachBatch(sink), f"{work_dir}/checkpoint")
-    return latest_by_key(spark, f"{work_dir}/counts", ["word"], WORD_COUNTS)
+    return sink.read(spark)
 
 
 def stream_min_temperature(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
     """Running lowest reading per station, converted to Fahrenheit on read."""
     readings = file_stream(spark, source, READING)
     lows = readings.groupBy("stationID").agg(F.min("temperature").alias("min_tenths"))
-    sink = EpochUpsertSink(f"{work_dir}/lows")
+    sink = EpochUpsertSink(f"{work_dir}/lows", ["stationID"], STATION_MIN)
     _run(lows.writeStream.outputMode("update").foreachBatch(sink), f"{work_dir}/checkpoint")
-    latest = latest_by_key(spark, f"{work_dir}/lows", ["stationID"], STATION_MIN)
+    latest = sink.read(spark)
     return latest.select("stationID", fahrenheit_from_tenths("min_tenths").alias("minT"))
 
 
@@ -186,8 +186,13 @@ def stream_min_temperature(spark: SparkSession, source: str, work_dir: str) -> D
 # --------------------------------------------------------------------------
 
 
+# Version of the layout of checkpoints and sinks; a new layout gets new folders
+# instead of resuming from state it cannot read.
+STATE_LAYOUT = "2"
+
+
 def _work(spark: SparkSession, job: str, data_dir: str) -> str:
-    return job_folder(spark, job, [data_dir])
+    return job_folder(spark, job, [data_dir, STATE_LAYOUT])
 
 
 def run_streaming_purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

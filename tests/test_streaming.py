@@ -81,3 +81,21 @@ def test_watermark_drops_calls_that_arrive_too_late(spark, scratch):
     counts = {r["hour_start"]: r["n_calls"] for r in got.collect()}
     assert counts.get(dt.datetime(2020, 6, 7, 3, 0)) == 1
     assert counts.get(dt.datetime(2020, 6, 7, 4, 0)) == 1
+
+
+def test_snapshots_bound_what_readers_scan(spark, scratch):
+    from pyspark.sql import types as T
+
+    from spendscope.streaming.sinks import EpochUpsertSink
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    sink = EpochUpsertSink(f"{scratch}/sink", ["k"], schema, snapshot_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)], [(None, 3)]]
+    for epoch, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, schema), epoch)
+    # a replayed batch overwrites its own epoch
+    sink(spark.createDataFrame([("b", 7)], schema), 3)
+    got = {r["k"]: r["v"] for r in sink.read(spark).collect()}
+    assert got == {"a": 2, "b": 7, "c": 5, None: 3}
+    assert os.path.exists(f"{scratch}/sink/snapshots/upto=2/_SUCCESS")
+    assert os.path.exists(f"{scratch}/sink/snapshots/upto=4/_SUCCESS")
