@@ -137,9 +137,14 @@ def incremental_card_totals(spark: SparkSession, purchases: DataFrame, store_dir
     return stored
 
 
+# Version of the store's layout (deltas, versions, commit log); a new layout
+# gets a new folder instead of merging into a store it cannot read.
+STORE_LAYOUT = "2"
+
+
 def run_incremental_card_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-card totals maintained by per-day upserts; safe to rerun."""
-    store = job_folder(spark, "incremental_card_totals", [data_dir])
+    store = job_folder(spark, "incremental_card_totals", [data_dir, STORE_LAYOUT])
     return incremental_card_totals(spark, read_table(spark, data_dir, "purchase_transaction"), store)
 
 
