@@ -37,9 +37,18 @@ def run_call_record_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_time_keys(_calls(spark, data_dir))
 
 
+def _started(calls: DataFrame) -> DataFrame:
+    """Distinct calls with a start time.
+
+    Copies of a call are identical, so the filter can run before the
+    de-duplication, where it reaches the scan and shrinks the shuffle.
+    """
+    return distinct_calls(calls.where(F.col("start_datetime").isNotNull()))
+
+
 def calls_per_hour(calls: DataFrame) -> DataFrame:
     """Distinct calls and their total duration per UTC hour."""
-    started = distinct_calls(calls).where(F.col("start_datetime").isNotNull())
+    started = _started(calls)
     return started.groupBy(truncate_to_hour("start_datetime").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.sum("duration_sec").cast("long").alias("total_duration_sec"),
@@ -53,7 +62,7 @@ def run_calls_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_calls_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct calls and mean duration per weekday and hour of day."""
-    started = distinct_calls(_calls(spark, data_dir)).where(F.col("start_datetime").isNotNull())
+    started = _started(_calls(spark, data_dir))
     return started.groupBy(
         day_of_week("start_datetime").alias("day_of_week"),
         hour_of_day("start_datetime").alias("hour"),
@@ -62,7 +71,7 @@ def run_calls_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_late_call_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls loaded into a day partition other than the day they started."""
-    calls = distinct_calls(_calls(spark, data_dir))
+    calls = _started(_calls(spark, data_dir))
     keyed = calls.select(
         "call_id",
         utc_date("start_datetime").alias("start_date"),

@@ -32,7 +32,7 @@ def run_min_temperature_by_station(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _of_type(readings: DataFrame, measure: str) -> DataFrame:
-    return readings.where(F.upper(F.trim("measure_type")) == measure)
+    return readings.where(F.col("measure_type").isNotNull() & (F.upper(F.trim("measure_type")) == measure))
 
 
 def run_min_tmin_by_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,10 +126,15 @@ def stream_calls_per_hour(spark: SparkSession, source: str, work_dir: str) -> Da
     The de-duplication state keeps every call id seen, with no watermark,
     because a copy may arrive at any later time and no call may be dropped.
     """
-    calls = file_stream(spark, source, CALL_RECORD).dropDuplicates(["call_id"])
+    # Copies of a call are identical, so calls without a start time are
+    # dropped before de-duplication and never enter its state.
+    calls = (
+        file_stream(spark, source, CALL_RECORD)
+        .where(F.col("start_datetime").isNotNull())
+        .dropDuplicates(["call_id"])
+    )
     hourly = (
-        calls.where(F.col("start_datetime").isNotNull())
-        .groupBy(truncate_to_hour("start_datetime").alias("hour_start"))
+        calls.groupBy(truncate_to_hour("start_datetime").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("n_calls"), F.sum("duration_sec").cast("long").alias("total_duration_sec"))
     )
     sink = EpochUpsertSink(f"{work_dir}/hourly", ["hour_start"], HOURLY_CALLS)
