@@ -193,7 +193,7 @@ def stream_min_temperature(spark: SparkSession, source: str, work_dir: str) -> D
 
 # Version of the layout of checkpoints and sinks; a new layout gets new folders
 # instead of resuming from state it cannot read.
-STATE_LAYOUT = "2"
+STATE_LAYOUT = "3"
 
 
 def _work(spark: SparkSession, job: str, data_dir: str) -> str:
