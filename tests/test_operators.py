@@ -178,3 +178,22 @@ def test_frequent_values_error_bound(spark):
     for w, c in true.items():
         if c > 2 * bound:
             assert w in got
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from spendscope.sources import spread
+
+    target = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == target
+    wide = spark.range(100).repartition(target + 3)
+    assert spread(wide) is wide
+
+
+def test_cut_lineage_reads_the_checkpoint(spark):
+    from spendscope.sources import cut_lineage
+
+    df = spark.range(10).withColumn("x", F.col("id") * 2)
+    cut = cut_lineage(df)
+    assert sorted(r["x"] for r in cut.collect()) == [2 * i for i in range(10)]
+    assert "Range" not in cut._jdf.queryExecution().optimizedPlan().toString()
