@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB result as multisets of rows."""
+"""Test helpers: the test-data folder and comparison of Spark results with DuckDB."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ import os
 
 import duckdb
 
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 TABLES = [
     "customer_base", "purchase_transaction", "province_ref", "forename_ref", "people",
     "member_feed_a", "member_feed_b", "station_readings", "customer_orders", "book_lines",

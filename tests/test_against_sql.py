@@ -11,8 +11,7 @@ import os
 
 import pytest
 
-from compare import assert_same_rows, duckdb_rows
-from conftest import data_root
+from compare import assert_same_rows, data_root, duckdb_rows
 from spendscope.plans import calls, exports, members, orders, people, quality, roundtrips, spend, text, weather
 from spendscope.streaming import jobs as streaming
 

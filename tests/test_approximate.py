@@ -8,8 +8,7 @@ from collections import Counter
 
 import pytest
 
-from compare import duckdb_rows
-from conftest import data_root
+from compare import data_root, duckdb_rows
 from spendscope.plans import exports, spend, text
 
 SCALES = ["sf0.001", "odd"]
