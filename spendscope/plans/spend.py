@@ -106,6 +106,23 @@ def spend_cube(pairs: DataFrame) -> DataFrame:
     )
 
 
+def spend_cube_weighted(enriched: DataFrame, totals: DataFrame) -> DataFrame:
+    """The spend cube built without shuffling every customer row to its card.
+
+    Customer rows are first counted per ``(card, band, province)``; map-side
+    partial aggregation collapses the copies of a card, so a card held by a
+    third of all customer rows enters the join as one row per band and
+    province.  Each card total then counts as many times as its rows.
+    """
+    counted = enriched.groupBy("card_id", "age_group", "province").agg(F.count(F.lit(1)).alias("_m"))
+    joined = counted.join(totals.select("card_id", "total"), "card_id")
+    return joined.groupBy("age_group", "province").agg(
+        F.sum(F.col("total") * F.col("_m")).alias("sum_total"),
+        F.sum(F.when(F.col("total").isNotNull(), F.col("_m")).otherwise(F.lit(0))).alias("n_totals"),
+        F.sum("_m").alias("n_pairs"),
+    )
+
+
 def _mean(sum_col: str = "sum_total", n_col: str = "n_totals"):
     return F.try_divide(F.sum(sum_col), F.sum(n_col))
 
@@ -155,9 +172,8 @@ def spend_reports(
     customers = read_landed(spark, customers_path)
     purchases = read_landed(spark, purchases_path)
     enriched = enrich_customers(customers, as_of_year)
-    totals = card_spend_totals(purchases).select("card_id", "total")
-    pairs = enriched.join(totals, "card_id")
-    spend_cube(pairs).write.mode("overwrite").parquet(f"{out_dir}/cube")
+    totals = card_spend_totals(purchases)
+    spend_cube_weighted(enriched, totals).write.mode("overwrite").parquet(f"{out_dir}/cube")
     cube = spark.read.parquet(f"{out_dir}/cube")
 
     by_age = avg_by_age_group(cube).orderBy("age_group").coalesce(1)
@@ -211,6 +227,11 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_card_totals(_customers(spark, data_dir), _purchases(spark, data_dir))
 
 
+def _cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = enrich_customers(_customers(spark, data_dir))
+    return spend_cube_weighted(enriched, card_spend_totals(_purchases(spark, data_dir)))
+
+
 def run_enrich_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched customer rows, one per input row."""
     return enrich_customers(_customers(spark, data_dir))
@@ -270,7 +291,7 @@ def run_customer_age_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_avg_spend_by_age_group_and_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean card total and pair count per age band and province."""
-    return avg_by_age_group_and_province(spend_cube(_pairs(spark, data_dir)))
+    return avg_by_age_group_and_province(_cube(spark, data_dir))
 
 
 def run_customer_count_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,13 +360,16 @@ def run_spend_age_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_without_purchases(customers: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Customer cards with no purchase row, with row counts and a province."""
+    """Customer cards with no purchase row, with row counts and a province.
+
+    Both sides are reduced per card before the anti join, so copies of a
+    card never travel as many rows.
+    """
     bought = purchases.select("card_id").where(F.col("card_id").isNotNull()).distinct()
-    return (
-        customers.join(bought, "card_id", "left_anti")
-        .groupBy("card_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("province").alias("province"))
+    per_card = customers.groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("province").alias("province")
     )
+    return per_card.join(bought, "card_id", "left_anti")
 
 
 def run_customers_without_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,8 +483,7 @@ def spend_by_region(cube: DataFrame, provinces: DataFrame) -> DataFrame:
 
 def run_spend_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean per-card total per region, dirty province spellings included."""
-    cube = spend_cube(_pairs(spark, data_dir))
-    return spend_by_region(cube, read_table(spark, data_dir, "province_ref"))
+    return spend_by_region(_cube(spark, data_dir), read_table(spark, data_dir, "province_ref"))
 
 
 def run_purchase_arrival_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

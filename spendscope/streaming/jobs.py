@@ -25,7 +25,7 @@ from spendscope.plans.spend import (
     CARD_SPEND_TOTALS_SQL,
     avg_by_age_group,
     enrich_customers,
-    spend_cube,
+    spend_cube_weighted,
 )
 from spendscope.plans.text import WORD_COUNT_SQL
 from spendscope.plans.weather import MIN_TEMPERATURE_BY_STATION_SQL
@@ -115,9 +115,8 @@ def stream_avg_spend_by_age_group(
     purchases); the report joins the current totals to the customer rows
     and averages per band whenever it is read.
     """
-    totals = stream_card_totals(spark, source, work_dir).select("card_id", "total")
-    pairs = enrich_customers(customers).join(totals, "card_id")
-    return avg_by_age_group(spend_cube(pairs))
+    totals = stream_card_totals(spark, source, work_dir)
+    return avg_by_age_group(spend_cube_weighted(enrich_customers(customers), totals))
 
 
 def stream_calls_per_hour(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
