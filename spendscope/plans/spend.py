@@ -393,18 +393,24 @@ def run_orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_spend_by_province(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Amount and purchase count per purchase day and customer province.
 
-    Purchases are first reduced per ``(card, day)``, so a hot card enters the
-    join as a handful of rows instead of a tenth of the table.
+    Purchases are first reduced per ``(card, day)`` and customer rows counted
+    per ``(card, province)``, so neither a hot card's purchases nor its
+    copied customer rows travel as many rows; each card-day sum then counts
+    once per customer row of the card.
     """
     per_card_day = (
         purchases.where(F.col("card_id").isNotNull())
         .groupBy("card_id", read_purchase_date("date").alias("purchase_date"))
         .agg(F.sum(read_decimal("amount")).alias("s"), F.count(F.lit(1)).alias("n"))
     )
+    per_card_province = customers.groupBy("card_id", "province").agg(F.count(F.lit(1)).alias("m"))
     return (
-        per_card_day.join(customers.select("card_id", "province"), "card_id")
+        per_card_day.join(per_card_province, "card_id")
         .groupBy("purchase_date", "province")
-        .agg(F.sum("s").alias("total_amount"), F.sum("n").alias("n_purchases"))
+        .agg(
+            F.sum(F.col("s") * F.col("m")).alias("total_amount"),
+            F.sum(F.col("n") * F.col("m")).alias("n_purchases"),
+        )
     )
 
 
