@@ -99,3 +99,31 @@ def test_snapshots_bound_what_readers_scan(spark, scratch):
     assert got == {"a": 2, "b": 7, "c": 5, None: 3}
     assert os.path.exists(f"{scratch}/sink/snapshots/upto=2/_SUCCESS")
     assert os.path.exists(f"{scratch}/sink/snapshots/upto=4/_SUCCESS")
+
+
+def test_age_band_report_grows_by_increments_across_restarts(spark, scratch):
+    from spendscope.plans.spend import avg_by_age_group, customer_card_totals, spend_cube
+
+    # made-up customers: card A on two rows, B with only unreadable amounts, C without a valid birthday
+    customers = spark.createDataFrame(
+        [
+            ("0a", "A", "P", "n", "01-01-1990"),
+            ("0a2", "A", "Q", "n", "01-01-1975"),
+            ("0b", "B", "P", "n", "01-01-1990"),
+            ("0c", "C", "P", "n", "bad"),
+            ("0d", "D", "P", "n", "01-01-1990"),
+        ],
+        "msisdn string, card_id string, province string, name string, birth_day string",
+    )
+    os.makedirs(f"{scratch}/incoming")
+    batches = [
+        [purchase("A", "10"), purchase("B", "n/a"), purchase("C", "5"), purchase("X", "7")],
+        [purchase("A", "2.5", 2), purchase("B", None, 2), purchase("C", "1e1", 2), purchase("D", "4", 2)],
+    ]
+    for i, rows in enumerate(batches):
+        land(spark, rows, PURCHASE, scratch, f"f{i}")
+        got = jobs.stream_avg_spend_by_age_group(spark, f"{scratch}/incoming", customers, f"{scratch}/work")
+    every = spark.createDataFrame([r for b in batches for r in b], PURCHASE)
+    want = {r["age_group"]: r["average_total"] for r in avg_by_age_group(spend_cube(customer_card_totals(customers, every))).collect()}
+    assert {r["age_group"]: r["average_total"] for r in got.collect()} == want
+    assert want == {3: (12.5 + 4.0) / 2, 4: 12.5, None: 15.0}
