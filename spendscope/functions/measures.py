@@ -41,7 +41,7 @@ def exact_mean_rounded(total: Column | str, count: Column | str, scale: int = 2)
     magnitude = (F.lit(2 * m) * F.abs(total) + count).cast("long")
     # The floor of a double quotient can be one off for very large magnitudes;
     # the two integer checks below correct it so the result is exact.
-    q = F.floor(magnitude / (F.lit(2) * count)).cast("long")
+    q = F.floor(F.try_divide(magnitude, F.lit(2) * count)).cast("long")
     q = F.when(q * (F.lit(2) * count) > magnitude, q - 1).otherwise(q)
     q = F.when((q + 1) * (F.lit(2) * count) <= magnitude, q + 1).otherwise(q)
     signed = F.when(total < 0, -q).otherwise(q)
