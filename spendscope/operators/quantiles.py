@@ -1,12 +1,24 @@
 """Exact medians per group without gathering a group into one task.
 
 ``percentile``/``median`` keep every value of a group in one aggregation
-buffer.  Here an approximate quantile sketch first brackets the middle
-positions of each large group; an exact count of values below the bracket
-and a sort of the thin slice inside it then give the exact middle values.
-A group whose bracket misses the middle (which the sketch's error bound
-rules out) falls back to sorting the whole group, so the result is exact in
-every case.
+buffer.  Here rows are first collapsed to distinct ``(group, value)`` pairs
+with summed weights (copies of a value never travel as many rows), and each
+group's middle positions are then pinned down by weighted histograms:
+
+1. every group starts with the range ``[min, max]`` of its values and the
+   weight below it (zero);
+2. one pass counts the weight of the candidates in ``BUCKETS`` equal-width
+   buckets of each unfinished group's range; the buckets holding the two
+   middle positions are found from cumulative weights over those few rows;
+3. a group is finished when both middle positions fall in one bucket whose
+   values are all equal, or in two different buckets (then the middle values
+   are the largest value of the first and the smallest of the second);
+   otherwise its range shrinks to that one bucket and the pass repeats;
+4. groups whose candidates number at most ``SMALL_SLICE`` distinct values
+   are finished by sorting just those candidates.
+
+Each pass is a distributed aggregation over the collapsed rows; only the
+per-group state (a few numbers per group) is consulted between passes.
 """
 
 from __future__ import annotations
@@ -18,12 +30,16 @@ from pyspark.sql import functions as F
 
 from spendscope.sources.files import cut_lineage
 
-# Relative rank error of the bracketing sketch.
-SKETCH_ACCURACY = 10_000
-# Half-width of the bracket around the median, as a fraction of the group.
-BRACKET = 0.0005
-# Groups up to this size are sorted directly.
-SMALL_GROUP = 50_000
+# Buckets per histogram pass.
+BUCKETS = 1024
+# Groups with at most this many distinct candidate values are sorted directly.
+SMALL_SLICE = 250_000
+# Histogram passes before the remaining candidates are sorted whatever their number.
+MAX_PASSES = 12
+
+
+def _null_safe(a: DataFrame, b: DataFrame, groups: list[str]):
+    return [a[c].eqNullSafe(b[c]) for c in groups]
 
 
 def exact_median(
@@ -32,72 +48,120 @@ def exact_median(
     value: str,
     median_name: str = "median",
     count_name: str = "n",
+    weight: str | None = None,
 ) -> DataFrame:
-    """Exact median of ``value`` per group: mean of the two middle values.
+    """Exact median of ``value`` per group: the mean of the two middle values.
 
-    Returns the group columns, ``median_name`` (null when the group has no
-    non-null value) and ``count_name``, the number of rows of the group.
+    With ``weight``, a row stands for that many rows.  Returns the group
+    columns, ``median_name`` (null when the group has no non-null value) and
+    ``count_name``, the number of rows (total weight) of the group.
     """
     g = list(groups)
-    # The input is read by several branches below; materialise it once.
-    rows = cut_lineage(df.select(*g, F.col(value).alias("_v")))
-    stats = rows.groupBy(*g).agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.count("_v").alias("_n"),
-        F.percentile_approx(
-            "_v", [0.5 - BRACKET, 0.5 + BRACKET], SKETCH_ACCURACY
-        ).alias("_q"),
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    rows = df.select(*g, F.col(value).cast("double").alias("_v"), w.alias("_w"))
+    counts = rows.groupBy(*g).agg(F.sum("_w").alias(count_name))
+    # distinct values with their weights: copies collapse map-side
+    values = cut_lineage(
+        rows.where(F.col("_v").isNotNull()).groupBy(*g, "_v").agg(F.sum("_w").alias("_w"))
     )
-    small = F.col("_n") <= SMALL_GROUP
-    stats = stats.select(
+    state = values.groupBy(*g).agg(
+        F.sum("_w").alias("_n"),
+        F.min("_v").alias("_lo"),
+        F.max("_v").alias("_hi"),
+        F.count(F.lit(1)).alias("_d"),
+    ).select(
         *g,
-        count_name,
-        "_n",
         # 1-based positions of the lower and upper middle values
         ((F.col("_n") + 1) / 2).cast("long").alias("_k1"),
         (F.floor(F.col("_n") / 2) + 1).cast("long").alias("_k2"),
-        F.when(small, F.lit(float("-inf"))).otherwise(F.col("_q")[0]).alias("_lo"),
-        F.when(small, F.lit(float("inf"))).otherwise(F.col("_q")[1]).alias("_hi"),
+        "_lo",
+        "_hi",
+        F.lit(0).cast("long").alias("_below"),
+        "_d",
     )
-    stats = cut_lineage(stats)
-    values = rows.where(F.col("_v").isNotNull())
-    on = [values[c].eqNullSafe(stats[c]) for c in g]
-    joined = values.join(stats, on, "inner").select(
-        *[values[c] for c in g], "_v", "_lo", "_hi", "_k1", "_k2"
+    state = cut_lineage(state)
+    finished = []
+    for _ in range(MAX_PASSES):
+        small = state.where(F.col("_d") <= SMALL_SLICE)
+        if small.limit(1).count():
+            finished.append(_sort_slice(values, small, g))
+        state = state.where(F.col("_d") > SMALL_SLICE)
+        if not state.limit(1).count():
+            break
+        done, state = _narrow(values, state, g)
+        finished.append(done)
+    else:
+        if state.limit(1).count():
+            finished.append(_sort_slice(values, state, g))
+    medians = values.select(*g, F.lit(None).cast("double").alias("_median")).limit(0)
+    for part in finished:
+        medians = medians.unionByName(part)
+    out = counts.join(medians, _null_safe(counts, medians, g), "left")
+    return out.select(*[counts[c] for c in g], F.col("_median").alias(median_name), count_name)
+
+
+def _candidates(values: DataFrame, state: DataFrame, g: list[str]) -> DataFrame:
+    joined = values.join(state, _null_safe(values, state, g), "inner")
+    return joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select(
+        *[values[c] for c in g], "_v", "_w", "_k1", "_k2", "_below", "_lo", "_hi"
     )
-    below = joined.groupBy(*g).agg(
-        F.sum(F.when(F.col("_v") < F.col("_lo"), 1).otherwise(0)).alias("_below"),
-        F.sum(F.when(F.col("_v") <= F.col("_hi"), 1).otherwise(0)).alias("_upto"),
+
+
+def _sort_slice(values: DataFrame, state: DataFrame, g: list[str]) -> DataFrame:
+    """Median of groups whose candidates are few: sort them with running weights."""
+    cand = _candidates(values, state, g)
+    order = Window.partitionBy(*g).orderBy("_v")
+    running = F.sum("_w").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    upto = cand.withColumn("_upto", F.col("_below") + running)
+    upto = upto.withColumn("_from", F.col("_upto") - F.col("_w") + 1)
+    hit1 = (F.col("_from") <= F.col("_k1")) & (F.col("_k1") <= F.col("_upto"))
+    hit2 = (F.col("_from") <= F.col("_k2")) & (F.col("_k2") <= F.col("_upto"))
+    return upto.groupBy(*g).agg(
+        ((F.max(F.when(hit1, F.col("_v"))) + F.max(F.when(hit2, F.col("_v")))) / 2).alias("_median")
     )
-    checked = stats.join(below, [stats[c].eqNullSafe(below[c]) for c in g], "left").select(
-        *[stats[c] for c in g],
-        "_k1",
-        "_k2",
-        "_lo",
-        "_hi",
-        F.coalesce("_below", F.lit(0)).alias("_below"),
-        ((F.coalesce("_below", F.lit(0)) < F.col("_k1")) & (F.coalesce("_upto", F.lit(0)) >= F.col("_k2"))).alias("_ok"),
+
+
+def _narrow(values: DataFrame, state: DataFrame, g: list[str]) -> tuple[DataFrame, DataFrame]:
+    """One histogram pass: finish the groups it can and shrink the others' ranges."""
+    cand = _candidates(values, state, g)
+    width = (F.col("_hi") - F.col("_lo")) / BUCKETS
+    bucket = F.least(
+        F.floor(F.when(width > 0, (F.col("_v") - F.col("_lo")) / width).otherwise(F.lit(0))), F.lit(BUCKETS - 1)
+    ).cast("int")
+    hist = cand.groupBy(*g, "_k1", "_k2", "_below", bucket.alias("_b")).agg(
+        F.sum("_w").alias("_bw"),
+        F.min("_v").alias("_bmin"),
+        F.max("_v").alias("_bmax"),
+        F.count(F.lit(1)).alias("_bd"),
     )
-    # Groups whose bracket holds both middle positions: sort only the slice.
-    bracketed = checked.where("_ok")
-    slice_ = joined.join(
-        bracketed.select(*g, "_below"), [joined[c].eqNullSafe(bracketed[c]) for c in g], "inner"
-    ).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    slice_ = slice_.select(*[joined[c] for c in g], "_v", "_k1", "_k2", "_below")
-    # Groups whose bracket missed: sort the whole group (never expected).
-    missed = checked.where(~F.col("_ok")).select(*g)
-    whole = joined.join(missed, [joined[c].eqNullSafe(missed[c]) for c in g], "left_semi").select(
-        *g, "_v", "_k1", "_k2", F.lit(0).cast("long").alias("_below")
+    order = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_upto", F.col("_below") + F.sum("_bw").over(order))
+    hist = hist.withColumn("_from", F.col("_upto") - F.col("_bw") + 1)
+    in1 = (F.col("_from") <= F.col("_k1")) & (F.col("_k1") <= F.col("_upto"))
+    in2 = (F.col("_from") <= F.col("_k2")) & (F.col("_k2") <= F.col("_upto"))
+    picked = hist.groupBy(*g, "_k1", "_k2").agg(
+        F.max(F.when(in1, F.col("_b"))).alias("_b1"),
+        F.max(F.when(in2, F.col("_b"))).alias("_b2"),
+        F.max(F.when(in1, F.col("_bmax"))).alias("_max1"),
+        F.max(F.when(in2, F.col("_bmin"))).alias("_min2"),
+        F.max(F.when(in1, F.col("_bmin"))).alias("_min1"),
+        F.max(F.when(in1, F.col("_bd"))).alias("_d1"),
+        F.max(F.when(in1, F.col("_from") - 1)).alias("_below1"),
     )
-    candidates = slice_.unionByName(whole)
-    w = Window.partitionBy(*g).orderBy("_v")
-    positioned = candidates.withColumn("_pos", F.col("_below") + F.row_number().over(w))
-    middle = (
-        positioned.where((F.col("_pos") == F.col("_k1")) | (F.col("_pos") == F.col("_k2")))
-        .groupBy(*g)
-        .agg(F.avg("_v").alias(median_name))
+    picked = cut_lineage(picked)
+    split = F.col("_b1") != F.col("_b2")
+    single = (F.col("_b1") == F.col("_b2")) & (F.col("_min1") == F.col("_max1"))
+    done = picked.where(split | single).select(
+        *g,
+        F.when(split, (F.col("_max1") + F.col("_min2")) / 2).otherwise(F.col("_min1")).alias("_median"),
     )
-    counts = stats.select(*g, count_name)
-    return counts.join(middle, [counts[c].eqNullSafe(middle[c]) for c in g], "left").select(
-        *[counts[c] for c in g], median_name, count_name
+    narrowed = picked.where(~(split | single)).select(
+        *g,
+        "_k1",
+        "_k2",
+        F.col("_min1").alias("_lo"),
+        F.col("_max1").alias("_hi"),
+        F.col("_below1").alias("_below"),
+        F.col("_d1").alias("_d"),
     )
+    return done, cut_lineage(narrowed)

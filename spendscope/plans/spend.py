@@ -328,9 +328,23 @@ def run_top_cards_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_cards_by_spend(_customers(spark, data_dir), _purchases(spark, data_dir))
 
 
+def spend_median_by_age_group(customers: DataFrame, purchases: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Exact median of the pairs' card totals per age band.
+
+    Customer rows are counted per ``(card, band)`` and each card total is
+    weighted by that count, so the median never needs one row per pair and
+    a card's copies never shuffle as many rows.
+    """
+    counted = enrich_customers(customers, as_of_year).groupBy("card_id", "age_group").agg(
+        F.count(F.lit(1)).alias("m")
+    )
+    weighted = counted.join(card_spend_totals(purchases).select("card_id", "total"), "card_id")
+    return exact_median(weighted, ["age_group"], "total", "median_total", "n_pairs", weight="m")
+
+
 def run_spend_median_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median card total per age band, without gathering a band in one task."""
-    return exact_median(_pairs(spark, data_dir), ["age_group"], "total", "median_total", "n_pairs")
+    return spend_median_by_age_group(_customers(spark, data_dir), _purchases(spark, data_dir))
 
 
 def run_approx_median_card_total_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,10 +99,10 @@ def brute_median(values):
     return statistics.median(vals) if vals else None
 
 
-@pytest.mark.parametrize("small_group", [50_000, 10])
-def test_exact_median_matches_brute_force(spark, monkeypatch, small_group):
-    # small_group=10 forces the sketch-bracketed path for the larger groups
-    monkeypatch.setattr(quantiles, "SMALL_GROUP", small_group)
+@pytest.mark.parametrize("small_slice", [50_000, 3])
+def test_exact_median_matches_brute_force(spark, monkeypatch, small_slice):
+    # small_slice=3 forces histogram passes for every group with more values
+    monkeypatch.setattr(quantiles, "SMALL_SLICE", small_slice)
     rng = random.Random(5)
     rows = []
     for g, size in [(1, 1), (2, 2), (3, 501), (4, 1200), (None, 40), (6, 3)]:
@@ -197,3 +197,34 @@ def test_cut_lineage_reads_the_checkpoint(spark):
     cut = cut_lineage(df)
     assert sorted(r["x"] for r in cut.collect()) == [2 * i for i in range(10)]
     assert "Range" not in cut._jdf.queryExecution().optimizedPlan().toString()
+
+
+
+@pytest.mark.parametrize("buckets", [1024, 2])
+def test_weighted_exact_median_matches_expanded_rows(spark, monkeypatch, buckets):
+    monkeypatch.setattr(quantiles, "SMALL_SLICE", 2)
+    monkeypatch.setattr(quantiles, "BUCKETS", buckets)
+    rng = random.Random(9)
+    rows = []
+    for g in [1, 2, 3, None]:
+        for _ in range(rng.randint(1, 60)):
+            v = rng.choice([None, 5.0, 5.0 + 1e-12, -3.5, round(rng.uniform(-100, 100), 2), 1e6])
+            rows.append((g, v, rng.choice([1, 1, 2, 7, 300])))
+    # one value holding most of a group's weight
+    rows.append((3, 42.0, 10_000))
+    df = spark.createDataFrame(rows, "g int, v double, w long").repartition(4)
+    got = {r["g"]: (r["median"], r["n"]) for r in exact_median(df, ["g"], "v", weight="w").collect()}
+    expanded = {}
+    for g, v, w in rows:
+        expanded.setdefault(g, []).extend([v] * w)
+    assert set(got) == set(expanded)
+    for g, vals in expanded.items():
+        med, n = got[g]
+        assert n == len(vals)
+        want = brute_median(vals)
+        assert (med is None and want is None) or med == pytest.approx(want, rel=1e-12, abs=1e-12)
+
+
+def test_exact_median_of_nothing(spark):
+    empty = spark.createDataFrame([], "g int, v double")
+    assert exact_median(empty, ["g"], "v").collect() == []
