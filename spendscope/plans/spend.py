@@ -362,15 +362,53 @@ def run_approx_distinct_cards_by_province(spark: SparkSession, data_dir: str) ->
     )
 
 
+def weighted_line(rows: DataFrame, x: str, y: str, weight: str) -> DataFrame:
+    """Least-squares line of ``y`` on ``x`` over rows standing for ``weight`` rows each.
+
+    Two passes keep it stable: the weighted means first (one row to the
+    driver), then the centred sums of squares and products.  The slope,
+    intercept and r2 are null when ``x`` does not vary; r2 is 1 when ``y``
+    does not vary.
+    """
+    used = rows.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    w = F.col(weight).cast("double")
+    n, mx, my = used.agg(
+        F.sum(weight), F.sum(w * F.col(x)) / F.sum(w), F.sum(w * F.col(y)) / F.sum(w)
+    ).first()
+    if not n:
+        return used.sparkSession.createDataFrame(
+            [(None, None, None, 0)], "slope double, intercept double, r2 double, n_pairs long"
+        )
+    dx, dy = F.col(x) - F.lit(mx), F.col(y) - F.lit(my)
+    sums = used.agg(
+        F.sum(w * dx * dx).alias("sxx"), F.sum(w * dx * dy).alias("sxy"), F.sum(w * dy * dy).alias("syy")
+    )
+    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
+    r2 = F.when(F.col("sxx") > 0, F.when(F.col("syy") > 0, F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).otherwise(1.0))
+    return sums.select(
+        slope.alias("slope"),
+        (F.lit(my) - slope * F.lit(mx)).alias("intercept"),
+        r2.alias("r2"),
+        F.lit(n).cast("long").alias("n_pairs"),
+    )
+
+
+def spend_age_regression(customers: DataFrame, purchases: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Least-squares line of card total against age over the customer-card pairs.
+
+    Customer rows are counted per ``(card, age)`` and each card total is
+    weighted by that count, so the pairs never need one row each.
+    """
+    counted = enrich_customers(customers, as_of_year).groupBy("card_id", "age").agg(
+        F.count(F.lit(1)).alias("m")
+    )
+    weighted = counted.join(card_spend_totals(purchases).select("card_id", "total"), "card_id")
+    return weighted_line(weighted, "age", "total", "m")
+
+
 def run_spend_age_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of card total against age over the pairs."""
-    pairs = _pairs(spark, data_dir).where(F.col("age").isNotNull() & F.col("total").isNotNull())
-    return pairs.agg(
-        F.regr_slope("total", "age").alias("slope"),
-        F.regr_intercept("total", "age").alias("intercept"),
-        F.regr_r2("total", "age").alias("r2"),
-        F.count(F.lit(1)).alias("n_pairs"),
-    )
+    return spend_age_regression(_customers(spark, data_dir), _purchases(spark, data_dir))
 
 
 def customers_without_purchases(customers: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -228,3 +228,23 @@ def test_weighted_exact_median_matches_expanded_rows(spark, monkeypatch, buckets
 def test_exact_median_of_nothing(spark):
     empty = spark.createDataFrame([], "g int, v double")
     assert exact_median(empty, ["g"], "v").collect() == []
+
+
+def test_weighted_line_matches_expanded_regression(spark):
+    from spendscope.plans.spend import weighted_line
+
+    rows = [(20, 100.0, 1), (30, 250.0, 3), (45, 90.0, 2), (45, None, 5), (None, 10.0, 2), (60, 400.0, 1)]
+    df = spark.createDataFrame(rows, "x int, y double, m long")
+    got = weighted_line(df, "x", "y", "m").collect()[0]
+    expanded = spark.createDataFrame(
+        [(x, y) for x, y, m in rows for _ in range(m) if x is not None and y is not None], "x int, y double"
+    )
+    want = expanded.agg(F.regr_slope("y", "x"), F.regr_intercept("y", "x"), F.regr_r2("y", "x"), F.count("*")).collect()[0]
+    assert got["slope"] == pytest.approx(want[0], rel=1e-9)
+    assert got["intercept"] == pytest.approx(want[1], rel=1e-9)
+    assert got["r2"] == pytest.approx(want[2], rel=1e-9)
+    assert got["n_pairs"] == want[3] == 7
+    flat = weighted_line(spark.createDataFrame([(3, 1.0, 2), (3, 5.0, 1)], "x int, y double, m long"), "x", "y", "m")
+    assert tuple(flat.collect()[0])[:3] == (None, None, None)
+    none = weighted_line(spark.createDataFrame([], "x int, y double, m long"), "x", "y", "m")
+    assert tuple(none.collect()[0]) == (None, None, None, 0)
