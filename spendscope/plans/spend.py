@@ -557,35 +557,43 @@ N_SEGMENTS = 4
 SEGMENT_SEED = 7
 
 
-def spend_segments(pairs: DataFrame, k: int = N_SEGMENTS, seed: int = SEGMENT_SEED) -> DataFrame:
+def spend_segments(
+    customers: DataFrame, purchases: DataFrame, k: int = N_SEGMENTS, seed: int = SEGMENT_SEED,
+    as_of_year: int = AS_OF_YEAR,
+) -> DataFrame:
     """Cluster customer cards into ``k`` spend segments on age and card total.
 
-    Features are standardised so age and money weigh alike; k-means runs on
-    Spark ML, iterating over the distributed pairs (no collection).  Returns
-    each pair with its segment and the segment centre in original units.
+    Customer rows are counted per ``(card, province, age)`` and clustered
+    with that count as the point's weight, so copies of a card are one
+    weighted point.  Features are standardised so age and money weigh alike;
+    k-means runs on Spark ML over the distributed points (no collection).
+    Returns each card, province and age with its total, segment, and the
+    segment's weighted mean age, mean total and size in customer rows.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    usable = cut_lineage(
-        pairs.where(F.col("age").isNotNull() & F.col("total").isNotNull()).select(
-            "card_id", "province", "age", "total"
-        )
+    counted = enrich_customers(customers, as_of_year).groupBy("card_id", "province", "age").agg(
+        F.count(F.lit(1)).cast("double").alias("m")
     )
+    points = counted.join(card_spend_totals(purchases).select("card_id", "total"), "card_id")
+    usable = cut_lineage(points.where(F.col("age").isNotNull() & F.col("total").isNotNull()))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["age", "total"], outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-            KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=30),
+            KMeans(featuresCol="_features", predictionCol="segment", weightCol="m", k=k, seed=seed, maxIter=30),
         ]
     )
     model = pipeline.fit(usable)
-    assigned = model.transform(usable).select("card_id", "province", "age", "total", F.col("segment").cast("int"))
+    assigned = model.transform(usable).select(
+        "card_id", "province", "age", "total", "m", F.col("segment").cast("int")
+    )
     centres = assigned.groupBy("segment").agg(
-        F.avg("age").alias("segment_mean_age"),
-        F.avg("total").alias("segment_mean_total"),
-        F.count(F.lit(1)).alias("segment_size"),
+        (F.sum(F.col("age") * F.col("m")) / F.sum("m")).alias("segment_mean_age"),
+        (F.sum(F.col("total") * F.col("m")) / F.sum("m")).alias("segment_mean_total"),
+        F.sum("m").cast("long").alias("segment_size"),
     )
     return assigned.join(F.broadcast(centres), "segment").select(
         "card_id", "province", "age", "total", "segment", "segment_mean_age", "segment_mean_total", "segment_size"
@@ -594,7 +602,7 @@ def spend_segments(pairs: DataFrame, k: int = N_SEGMENTS, seed: int = SEGMENT_SE
 
 def run_spend_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend segments of customer cards by age and total spend."""
-    return spend_segments(_pairs(spark, data_dir))
+    return spend_segments(_customers(spark, data_dir), _purchases(spark, data_dir))
 
 
 # --------------------------------------------------------------------------

@@ -106,12 +106,11 @@ def test_export_round_trip_keeps_every_row_as_text(spark, scale):
 
 def test_spend_segments_cover_every_usable_pair(spark):
     d = os.path.join(data_root(), "sf0.001")
-    seg = spend.run_spend_segments_kmeans(spark, d)
-    rows = seg.collect()
+    rows = spend.run_spend_segments_kmeans(spark, d).collect()
     _, usable = duckdb_rows(
         d, f"SELECT count(*) FROM ({spend.CUSTOMER_CARD_TOTALS_SQL}) WHERE age IS NOT NULL AND total IS NOT NULL"
     )
-    assert len(rows) == usable[0][0]
-    assert {r["segment"] for r in rows} <= set(range(spend.N_SEGMENTS))
-    sizes = Counter(r["segment"] for r in rows)
-    assert all(r["segment_size"] == sizes[r["segment"]] for r in rows)
+    sizes = {r["segment"]: r["segment_size"] for r in rows}
+    assert sum(sizes.values()) == usable[0][0]
+    assert set(sizes) <= set(range(spend.N_SEGMENTS))
+    assert len({(r["card_id"], r["province"], r["age"]) for r in rows}) == len(rows)
