@@ -12,7 +12,7 @@ from spendscope.operators.generate import (
 )
 from spendscope.operators.heavy_hitters import frequent_values
 from spendscope.operators.joins import broadcast_if_small
-from spendscope.operators.quantiles import exact_median
+from spendscope.operators.quantiles import approx_median, exact_median
 from spendscope.operators.tables import (
     bottom_k,
     derive_columns,
@@ -24,6 +24,7 @@ from spendscope.operators.tables import (
 )
 
 __all__ = [
+    "approx_median",
     "EmptySource",
     "bottom_k",
     "broadcast_if_small",

@@ -165,3 +165,84 @@ def _narrow(values: DataFrame, state: DataFrame, g: list[str]) -> tuple[DataFram
         F.col("_d1").alias("_d"),
     )
     return done, cut_lineage(narrowed)
+
+
+def approx_median(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    median_name: str = "approx_median",
+    count_name: str = "n",
+    weight: str | None = None,
+    rank_error: float = 0.01,
+) -> DataFrame:
+    """A value per group whose position is within ``rank_error * n`` of ``ceil(n / 2)``.
+
+    The weighted histograms of ``exact_median`` are used, but a group stops
+    as soon as the bucket holding its middle position weighs at most
+    ``rank_error * n``: that bucket's smallest value starts at most that far
+    from the middle.  One pass usually suffices.
+    """
+    g = list(groups)
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    rows = df.select(*g, F.col(value).cast("double").alias("_v"), w.alias("_w"))
+    counts = rows.groupBy(*g).agg(F.sum("_w").alias(count_name))
+    values = cut_lineage(
+        rows.where(F.col("_v").isNotNull()).groupBy(*g, "_v").agg(F.sum("_w").alias("_w"))
+    )
+    state = values.groupBy(*g).agg(
+        F.sum("_w").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    ).select(
+        *g,
+        F.ceil(F.col("_n") / 2).cast("long").alias("_k1"),
+        F.ceil(F.col("_n") / 2).cast("long").alias("_k2"),
+        "_lo",
+        "_hi",
+        F.lit(0).cast("long").alias("_below"),
+        F.floor(F.col("_n") * rank_error).cast("long").alias("_tol"),
+    )
+    state = cut_lineage(state)
+    finished = []
+    for _ in range(MAX_PASSES):
+        if not state.limit(1).count():
+            break
+        joined = values.join(state, _null_safe(values, state, g), "inner")
+        cand = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select(
+            *[values[c] for c in g], "_v", "_w", "_k1", "_below", "_lo", "_hi", "_tol"
+        )
+        width = (F.col("_hi") - F.col("_lo")) / BUCKETS
+        bucket = F.least(
+            F.floor(F.when(width > 0, (F.col("_v") - F.col("_lo")) / width).otherwise(F.lit(0))), F.lit(BUCKETS - 1)
+        ).cast("int")
+        hist = cand.groupBy(*g, "_k1", "_below", "_tol", bucket.alias("_b")).agg(
+            F.sum("_w").alias("_bw"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
+        )
+        order = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        hist = hist.withColumn("_upto", F.col("_below") + F.sum("_bw").over(order))
+        hist = hist.withColumn("_from", F.col("_upto") - F.col("_bw") + 1)
+        picked = cut_lineage(
+            hist.where((F.col("_from") <= F.col("_k1")) & (F.col("_k1") <= F.col("_upto"))).select(
+                *g, "_k1", "_tol", "_bw", "_bmin", "_bmax", (F.col("_from") - 1).alias("_below1")
+            )
+        )
+        stop = (F.col("_bw") - 1 <= F.col("_tol")) | (F.col("_bmin") == F.col("_bmax"))
+        finished.append(picked.where(stop).select(*g, F.col("_bmin").alias("_median")))
+        state = cut_lineage(
+            picked.where(~stop).select(
+                *g,
+                "_k1",
+                F.col("_k1").alias("_k2"),
+                F.col("_bmin").alias("_lo"),
+                F.col("_bmax").alias("_hi"),
+                F.col("_below1").alias("_below"),
+                "_tol",
+            )
+        )
+    else:
+        if state.limit(1).count():
+            finished.append(_sort_slice(values, state.drop("_tol"), g))
+    medians = values.select(*g, F.lit(None).cast("double").alias("_median")).limit(0)
+    for part in finished:
+        medians = medians.unionByName(part)
+    out = counts.join(medians, _null_safe(counts, medians, g), "left")
+    return out.select(*[counts[c] for c in g], F.col("_median").alias(median_name), count_name)

@@ -27,7 +27,7 @@ from spendscope.functions.customers import (
 from spendscope.functions.parsing import read_decimal, read_purchase_date
 from spendscope.functions.timekeys import utc_date
 from spendscope.operators.joins import broadcast_if_small
-from spendscope.operators.quantiles import exact_median
+from spendscope.operators.quantiles import approx_median, exact_median
 from spendscope.operators.tables import min_max_width, range_violations, top_k
 from spendscope.sources.files import (
     csv_overwrite_sink,
@@ -348,11 +348,16 @@ def run_spend_median_by_age_group(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_approx_median_card_total_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median card total per age band (rank error at most 1e-4 n)."""
-    return _pairs(spark, data_dir).groupBy("age_group").agg(
-        F.percentile_approx("total", 0.5, 10_000).alias("approx_median"),
-        F.count(F.lit(1)).alias("n_pairs"),
+    """Approximate median card total per age band, within 1% of the band in rank.
+
+    Works on card totals weighted by their customer-row counts per band, so
+    the pairs never need one row each.
+    """
+    counted = enrich_customers(_customers(spark, data_dir)).groupBy("card_id", "age_group").agg(
+        F.count(F.lit(1)).alias("m")
     )
+    weighted = counted.join(card_spend_totals(_purchases(spark, data_dir)).select("card_id", "total"), "card_id")
+    return approx_median(weighted, ["age_group"], "total", "approx_median", "n_pairs", weight="m")
 
 
 def run_approx_distinct_cards_by_province(spark: SparkSession, data_dir: str) -> DataFrame:

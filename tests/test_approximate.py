@@ -35,7 +35,7 @@ def test_approx_distinct_words_within_five_percent(spark, scale):
     assert abs(row["approx_distinct"] - distinct) <= 0.05 * distinct
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", SCALES + ["sf0.01"])
 def test_approx_median_position_is_near_the_middle(spark, scale):
     d = os.path.join(data_root(), scale)
     got = {r["age_group"]: (r["approx_median"], r["n_pairs"]) for r in

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import statistics
 from collections import Counter
@@ -248,3 +249,25 @@ def test_weighted_line_matches_expanded_regression(spark):
     assert tuple(flat.collect()[0])[:3] == (None, None, None)
     none = weighted_line(spark.createDataFrame([], "x int, y double, m long"), "x", "y", "m")
     assert tuple(none.collect()[0]) == (None, None, None, 0)
+
+
+@pytest.mark.parametrize("buckets", [1024, 2])
+def test_approx_median_rank_bound(spark, monkeypatch, buckets):
+    from spendscope.operators import approx_median
+
+    monkeypatch.setattr(quantiles, "BUCKETS", buckets)
+    rng = random.Random(4)
+    rows = [(g, round(rng.gauss(100, 30), 1), rng.choice([1, 2, 5])) for g in range(3) for _ in range(400)]
+    rows += [(3, 7.0, 50), (3, None, 4), (4, None, 1)]
+    df = spark.createDataFrame(rows, "g int, v double, w long").repartition(3)
+    got = {r["g"]: (r["approx_median"], r["n"]) for r in approx_median(df, ["g"], "v", weight="w").collect()}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for gg, v, w in rows if gg == g and v is not None for _ in range(w))
+        med, n = got[g]
+        assert n == sum(w for gg, v, w in rows if gg == g)
+        if not vals:
+            assert med is None
+            continue
+        target = math.ceil(len(vals) / 2)
+        positions = [i + 1 for i, v in enumerate(vals) if v == med]
+        assert any(abs(p - target) <= 0.01 * len(vals) for p in positions), (g, med)
