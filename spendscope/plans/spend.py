@@ -97,6 +97,23 @@ def customer_card_totals(
     )
 
 
+def weighted_card_totals(
+    customers: DataFrame, purchases: DataFrame, keys: list[str], as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """Card totals weighted by the customer rows of each ``(card, *keys)``.
+
+    Customer rows are counted per card and ``keys`` (columns of the enriched
+    customer table) into ``m``; copies of a card collapse map-side, so the
+    join meets one row per card and key instead of one per customer row.
+    A statistic over the pairs equals the same statistic over these rows
+    with weight ``m``.
+    """
+    counted = enrich_customers(customers, as_of_year).groupBy("card_id", *keys).agg(
+        F.count(F.lit(1)).alias("m")
+    )
+    return counted.join(card_spend_totals(purchases).select("card_id", "total"), "card_id")
+
+
 def spend_cube(pairs: DataFrame) -> DataFrame:
     """Pairs reduced to sums and counts per ``(age_group, province)``."""
     return pairs.groupBy("age_group", "province").agg(
@@ -335,10 +352,7 @@ def spend_median_by_age_group(customers: DataFrame, purchases: DataFrame, as_of_
     weighted by that count, so the median never needs one row per pair and
     a card's copies never shuffle as many rows.
     """
-    counted = enrich_customers(customers, as_of_year).groupBy("card_id", "age_group").agg(
-        F.count(F.lit(1)).alias("m")
-    )
-    weighted = counted.join(card_spend_totals(purchases).select("card_id", "total"), "card_id")
+    weighted = weighted_card_totals(customers, purchases, ["age_group"], as_of_year)
     return exact_median(weighted, ["age_group"], "total", "median_total", "n_pairs", weight="m")
 
 
@@ -353,10 +367,7 @@ def run_approx_median_card_total_by_age_group(spark: SparkSession, data_dir: str
     Works on card totals weighted by their customer-row counts per band, so
     the pairs never need one row each.
     """
-    counted = enrich_customers(_customers(spark, data_dir)).groupBy("card_id", "age_group").agg(
-        F.count(F.lit(1)).alias("m")
-    )
-    weighted = counted.join(card_spend_totals(_purchases(spark, data_dir)).select("card_id", "total"), "card_id")
+    weighted = weighted_card_totals(_customers(spark, data_dir), _purchases(spark, data_dir), ["age_group"])
     return approx_median(weighted, ["age_group"], "total", "approx_median", "n_pairs", weight="m")
 
 
@@ -404,11 +415,7 @@ def spend_age_regression(customers: DataFrame, purchases: DataFrame, as_of_year:
     Customer rows are counted per ``(card, age)`` and each card total is
     weighted by that count, so the pairs never need one row each.
     """
-    counted = enrich_customers(customers, as_of_year).groupBy("card_id", "age").agg(
-        F.count(F.lit(1)).alias("m")
-    )
-    weighted = counted.join(card_spend_totals(purchases).select("card_id", "total"), "card_id")
-    return weighted_line(weighted, "age", "total", "m")
+    return weighted_line(weighted_card_totals(customers, purchases, ["age"], as_of_year), "age", "total", "m")
 
 
 def run_spend_age_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -579,11 +586,10 @@ def spend_segments(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    counted = enrich_customers(customers, as_of_year).groupBy("card_id", "province", "age").agg(
-        F.count(F.lit(1)).cast("double").alias("m")
+    points = weighted_card_totals(customers, purchases, ["province", "age"], as_of_year)
+    usable = cut_lineage(
+        points.where(F.col("age").isNotNull() & F.col("total").isNotNull()).withColumn("m", F.col("m").cast("double"))
     )
-    points = counted.join(card_spend_totals(purchases).select("card_id", "total"), "card_id")
-    usable = cut_lineage(points.where(F.col("age").isNotNull() & F.col("total").isNotNull()))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["age", "total"], outputCol="_raw"),
