@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.customers import age_from_birthday, age_group
 from spendscope.functions.parsing import read_day_key
+from spendscope.operators.joins import broadcast_if_small
 from spendscope.functions.timekeys import call_time_keys, day_of_week, hour_of_day, truncate_to_hour, utc_date
 from spendscope.sources.files import job_folder, read_table
 from spendscope.sources.schemas import CALL_RECORD
@@ -146,6 +147,42 @@ def run_calls_per_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls_per_age_group(_calls(spark, data_dir), read_table(spark, data_dir, "customer_base"))
 
 
+def calls_per_region(calls: DataFrame, customers: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Distinct calls and talk time per region of the calling customers' provinces.
+
+    Provinces are matched to the province list trimmed and case-insensitively
+    (unknown or null provinces form a null region); a call belongs to every
+    distinct region among the customer rows with its number.  Calls are
+    reduced per number first; the province list is broadcast after its size
+    is checked.
+    """
+    regions = provinces.select(F.lower(F.trim("province")).alias("_key"), "region").dropDuplicates(["_key"])
+    phone_regions = (
+        customers.select("msisdn", F.lower(F.trim("province")).alias("_key"))
+        .join(broadcast_if_small(regions), "_key", "left")
+        .select("msisdn", "region")
+        .distinct()
+    )
+    return (
+        calls_per_customer(calls)
+        .join(phone_regions, "msisdn")
+        .groupBy("region")
+        .agg(
+            F.sum("n_calls").alias("n_calls"),
+            F.sum("total_duration_sec").cast("long").alias("total_duration_sec"),
+        )
+    )
+
+
+def run_calls_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct calls and talk time per customer region."""
+    return calls_per_region(
+        _calls(spark, data_dir),
+        read_table(spark, data_dir, "customer_base"),
+        read_table(spark, data_dir, "province_ref"),
+    )
+
+
 def write_partitioned_by_day(spark: SparkSession, calls: DataFrame, out_dir: str) -> DataFrame:
     """Write calls with time keys into one sub-folder per ``par_day``.
 
@@ -246,3 +283,13 @@ JOIN (SELECT DISTINCT msisdn,
   ON c.msisdn = m.msisdn
 GROUP BY m.age_group
 """
+
+CALLS_PER_REGION_SQL = f"""
+SELECT m.region, count(*) AS n_calls, CAST(sum(c.duration_sec) AS BIGINT) AS total_duration_sec
+FROM ({DISTINCT_CALL_RECORDS_SQL}) c
+JOIN (SELECT DISTINCT b.msisdn, r.region FROM customer_base b
+      LEFT JOIN (SELECT lower(trim(province)) AS k, min(region) AS region FROM province_ref GROUP BY 1) r
+        ON lower(trim(b.province)) = r.k) m
+  ON c.msisdn = m.msisdn
+GROUP BY m.region
+"""

@@ -108,6 +108,18 @@ def run_clean_purchase_transactions(spark: SparkSession, data_dir: str) -> DataF
     return _validated(spark, data_dir, "purchase_cleaning")["clean"]
 
 
+def rejections_by_reason(purchases: DataFrame) -> DataFrame:
+    """Rejected purchase rows and distinct cards per first failing reason."""
+    tagged = purchases.withColumn("reason", purchase_reason(purchases)).where(F.col("reason").isNotNull())
+    per_card = tagged.groupBy("reason", "card_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_card.groupBy("reason").agg(F.sum("n").alias("n_rows"), F.count("card_id").alias("n_cards"))
+
+
+def run_purchase_rejections_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many purchase rows each validation check rejects, with their distinct cards."""
+    return rejections_by_reason(read_table(spark, data_dir, "purchase_transaction"))
+
+
 def quarantine_customers(spark: SparkSession, customers: DataFrame, provinces: DataFrame) -> DataFrame:
     """Customer rows failing phone, card, birthday or province checks.
 
@@ -171,3 +183,9 @@ SELECT * FROM (
   END AS reason FROM customer_base
 ) WHERE reason IS NOT NULL
 """
+
+PURCHASE_REJECTIONS_BY_REASON_SQL = f"""
+SELECT reason, count(*) AS n_rows, count(DISTINCT card_id) AS n_cards
+FROM (SELECT card_id, {PURCHASE_REASON_SQL} AS reason FROM purchase_transaction)
+WHERE reason IS NOT NULL GROUP BY reason
+"""

@@ -40,6 +40,9 @@ CASES = [
     ("purchase_arrival_lag_histogram", spend.run_purchase_arrival_lag_histogram,
      spend.PURCHASE_ARRIVAL_LAG_HISTOGRAM_SQL),
     ("calls_per_age_group", calls.run_calls_per_age_group, calls.CALLS_PER_AGE_GROUP_SQL),
+    ("purchase_rejections_by_reason", quality.run_purchase_rejections_by_reason,
+     quality.PURCHASE_REJECTIONS_BY_REASON_SQL),
+    ("calls_per_region", calls.run_calls_per_region, calls.CALLS_PER_REGION_SQL),
     ("quarantine_purchase_rows", quality.run_quarantine_purchase_rows, quality.QUARANTINE_PURCHASE_ROWS_SQL),
     ("clean_purchase_transactions", quality.run_clean_purchase_transactions, quality.CLEAN_PURCHASE_TRANSACTIONS_SQL),
     ("quarantine_customer_rows", quality.run_quarantine_customer_rows, quality.QUARANTINE_CUSTOMER_ROWS_SQL),
