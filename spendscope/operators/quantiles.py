@@ -42,6 +42,34 @@ def _null_safe(a: DataFrame, b: DataFrame, groups: list[str]):
     return [a[c].eqNullSafe(b[c]) for c in groups]
 
 
+def _weighted_values(
+    df: DataFrame, g: list[str], value: str, weight: str | None, count_name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Rows per group (total weight) and distinct non-null values with summed weights.
+
+    Copies of a value collapse map-side; the values are checkpointed because
+    every pass reads them.
+    """
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    rows = df.select(*g, F.col(value).cast("double").alias("_v"), w.alias("_w"))
+    counts = rows.groupBy(*g).agg(F.sum("_w").alias(count_name))
+    values = cut_lineage(
+        rows.where(F.col("_v").isNotNull()).groupBy(*g, "_v").agg(F.sum("_w").alias("_w"))
+    )
+    return counts, values
+
+
+def _with_medians(
+    counts: DataFrame, values: DataFrame, finished: list[DataFrame], g: list[str], median_name: str, count_name: str
+) -> DataFrame:
+    """Every group's row count with its median (null when it has no value)."""
+    medians = values.select(*g, F.lit(None).cast("double").alias("_median")).limit(0)
+    for part in finished:
+        medians = medians.unionByName(part)
+    out = counts.join(medians, _null_safe(counts, medians, g), "left")
+    return out.select(*[counts[c] for c in g], F.col("_median").alias(median_name), count_name)
+
+
 def exact_median(
     df: DataFrame,
     groups: Sequence[str],
@@ -57,13 +85,7 @@ def exact_median(
     ``count_name``, the number of rows (total weight) of the group.
     """
     g = list(groups)
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    rows = df.select(*g, F.col(value).cast("double").alias("_v"), w.alias("_w"))
-    counts = rows.groupBy(*g).agg(F.sum("_w").alias(count_name))
-    # distinct values with their weights: copies collapse map-side
-    values = cut_lineage(
-        rows.where(F.col("_v").isNotNull()).groupBy(*g, "_v").agg(F.sum("_w").alias("_w"))
-    )
+    counts, values = _weighted_values(df, g, value, weight, count_name)
     state = values.groupBy(*g).agg(
         F.sum("_w").alias("_n"),
         F.min("_v").alias("_lo"),
@@ -93,11 +115,7 @@ def exact_median(
     else:
         if state.limit(1).count():
             finished.append(_sort_slice(values, state, g))
-    medians = values.select(*g, F.lit(None).cast("double").alias("_median")).limit(0)
-    for part in finished:
-        medians = medians.unionByName(part)
-    out = counts.join(medians, _null_safe(counts, medians, g), "left")
-    return out.select(*[counts[c] for c in g], F.col("_median").alias(median_name), count_name)
+    return _with_medians(counts, values, finished, g, median_name, count_name)
 
 
 def _candidates(values: DataFrame, state: DataFrame, g: list[str]) -> DataFrame:
@@ -184,12 +202,7 @@ def approx_median(
     from the middle.  One pass usually suffices.
     """
     g = list(groups)
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    rows = df.select(*g, F.col(value).cast("double").alias("_v"), w.alias("_w"))
-    counts = rows.groupBy(*g).agg(F.sum("_w").alias(count_name))
-    values = cut_lineage(
-        rows.where(F.col("_v").isNotNull()).groupBy(*g, "_v").agg(F.sum("_w").alias("_w"))
-    )
+    counts, values = _weighted_values(df, g, value, weight, count_name)
     state = values.groupBy(*g).agg(
         F.sum("_w").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     ).select(
@@ -241,8 +254,4 @@ def approx_median(
     else:
         if state.limit(1).count():
             finished.append(_sort_slice(values, state.drop("_tol"), g))
-    medians = values.select(*g, F.lit(None).cast("double").alias("_median")).limit(0)
-    for part in finished:
-        medians = medians.unionByName(part)
-    out = counts.join(medians, _null_safe(counts, medians, g), "left")
-    return out.select(*[counts[c] for c in g], F.col("_median").alias(median_name), count_name)
+    return _with_medians(counts, values, finished, g, median_name, count_name)
