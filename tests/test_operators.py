@@ -271,3 +271,15 @@ def test_approx_median_rank_bound(spark, monkeypatch, buckets):
         target = math.ceil(len(vals) / 2)
         positions = [i + 1 for i, v in enumerate(vals) if v == med]
         assert any(abs(p - target) <= 0.01 * len(vals) for p in positions), (g, med)
+
+
+def test_exact_median_after_the_pass_limit_sorts_the_rest(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SMALL_SLICE", 1)
+    monkeypatch.setattr(quantiles, "BUCKETS", 2)
+    monkeypatch.setattr(quantiles, "MAX_PASSES", 1)
+    rows = [(1, float(v), 1) for v in [1, 2, 2, 3, 8, 9, 10, 10, 11]] + [(2, 1e-9 * i, i) for i in range(1, 9)]
+    df = spark.createDataFrame(rows, "g int, v double, w long")
+    got = {r["g"]: r["median"] for r in exact_median(df, ["g"], "v", weight="w").collect()}
+    expanded_2 = sorted(v for g, v, w in rows if g == 2 for _ in range(w))
+    assert got[1] == 8.0
+    assert got[2] == pytest.approx(statistics.median(expanded_2), rel=1e-12)
