@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope.llm.textbatch import mix
 from spendscope.sources.files import cut_lineage, read_table, spread
@@ -165,24 +166,25 @@ def repeated_lines(hashes: DataFrame, shard_keys: int = SHARD_KEYS, group_probes
 def drop_repeated_lines(docs: DataFrame, *, min_chars: int = MIN_CHARS) -> DataFrame:
     """Each document's text without the lines that an earlier document holds.
 
-    ``docs`` has an integer ``doc_id`` and ``text``; further columns are
-    ignored.  Lines end at a line feed and are compared without outer white
+    ``docs`` has an integer ``doc_id`` and ``text``.  Lines end at a line feed and are compared without outer white
     space and ASCII case.  A line of at least ``min_chars`` characters that
     several documents hold stays only in the one with the smallest id, there
-    as often as it stood.  Returns ``doc_id``, ``text``, ``n_lines`` (before)
-    and ``n_dropped``, one row per input row.
+    as often as it stood.  Returns every row with all its columns, the new
+    ``text``, and ``n_lines`` (before) and ``n_dropped``; columns that already
+    have these two names are replaced.
 
     A null or empty text is one empty line, and stays.  Rows that share an id
     are one document.  Rows without an id keep all their lines.
     """
-    docs = spread(docs.select("doc_id", "text"))
+    docs = spread(docs.drop("n_lines", "n_dropped"))
     hashes = cut_lineage(line_hashes(docs, min_chars))
-    drops = repeated_lines(hashes).groupBy("doc_id").agg(F.collect_set("print").alias("drops"))
+    drops = repeated_lines(hashes).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("print").alias("_drops"))
+    at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, before, dropped = [], [], []
-            for text, drops in zip(batch.column("text").cast(pa.binary()), batch.column("drops"), strict=True):
+            for text, drops in zip(batch.column("text").cast(pa.binary()), batch.column("_drops"), strict=True):
                 lines = (text.as_py() or b"").split(b"\n")
                 kept = lines
                 if drops.is_valid:
@@ -191,14 +193,14 @@ def drop_repeated_lines(docs: DataFrame, *, min_chars: int = MIN_CHARS) -> DataF
                 texts.append(b"\n".join(kept))
                 before.append(len(lines))
                 dropped.append(len(lines) - len(kept))
+            columns = batch.columns[:-1]
+            columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(before), pa.array(dropped)],
-                names=["doc_id", "text", "n_lines", "n_dropped"],
+                [*columns, pa.array(before), pa.array(dropped)], names=[*batch.schema.names[:-1], "n_lines", "n_dropped"]
             )
 
-    return docs.join(drops, "doc_id", "left").mapInArrow(
-        keep, "doc_id bigint, text string, n_lines bigint, n_dropped bigint"
-    )
+    schema = T.StructType([*docs.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+    return docs.join(drops, docs.doc_id == drops._id, "left").drop("_id").mapInArrow(keep, schema)
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
