@@ -152,7 +152,7 @@ def neighbour_graph(
     """``id``, ``other`` and ``score`` of the nearest neighbours that NN-descent finds for every vector."""
     schema = "id bigint, other bigint, score float"
     if halves.count() <= cell:
-        all_pairs = halves.groupBy(F.lit(0)).applyInArrow(lambda table: _links_within(table, links), schema)
+        all_pairs = halves.withColumn("cell", F.lit(0)).groupBy("cell").applyInArrow(lambda table: _links_within(table, links), schema)
         return cut_lineage(_best(all_pairs, links))
     cells = _cells(halves, partitions, cell, seed).groupBy("cell", "part")
     graph = cut_lineage(_best(cells.applyInArrow(lambda table: _links_within(table, links // 2), schema), links))
