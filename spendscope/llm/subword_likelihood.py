@@ -36,7 +36,7 @@ from spendscope.sources.files import cut_lineage, read_table, spread
 
 WORD_START = "▁"
 END = "</s>"
-PASSES = 2
+PASSES = 1
 # Weight of the vocabulary's own scores against the counts, in pieces.
 PRIOR = 100
 FREQUENT_WORDS = 300_000
@@ -68,50 +68,58 @@ def normalised(counts: dict[str, float]) -> dict[str, float]:
     return {piece: math.log(n / total[piece.startswith(WORD_START)]) for piece, n in counts.items()}
 
 
-def _edges(word: str, weights: dict[str, float], longest: int) -> Iterator[tuple[int, int, str, float]]:
-    """Pieces that fit into the word: start, end, piece, weight; a character without a piece is its bytes."""
+def _arrivals(word: str, weights: dict[str, float], longest: int) -> list[list[tuple[int, str, float]]]:
+    """For every place in the word, the pieces that end there: start, piece, weight.
+
+    A character that is no piece is spelled by its bytes.
+    """
     get = weights.get
-    n = len(word)
-    for i in range(n):
-        if get(word[i]) is None:
-            names = [f"<0x{b:02X}>" for b in word[i].encode("utf-8", "replace")]
-            yield i, i + 1, " ".join(names), sum(weights[name] for name in names)
-        for j in range(i + 1, min(n, i + longest) + 1):
+    ends: list[list[tuple[int, str, float]]] = [[] for _ in range(len(word) + 1)]
+    for j in range(1, len(word) + 1):
+        at = ends[j]
+        for i in range(j - longest if j > longest else 0, j):
             piece = word[i:j]
-            if (weight := get(piece)) is not None:
-                yield i, j, piece, weight
+            weight = get(piece)
+            if weight is not None:
+                at.append((i, piece, weight))
+        if get(word[j - 1]) is None:
+            names = [f"<0x{b:02X}>" for b in word[j - 1].encode("utf-8", "replace")]
+            at.append((j - 1, " ".join(names), sum(weights[name] for name in names)))
+    return ends
+
+
+def log_sum(logs: list[float]) -> float:
+    """The log of a sum of numbers given by their logs."""
+    most = max(logs)
+    return most if len(logs) == 1 or most == _NEVER else most + math.log(sum([math.exp(x - most) for x in logs]))
 
 
-def _add(a: float, b: float) -> float:
-    """The log of the sum of two numbers given by their logs."""
-    if a < b:
-        a, b = b, a
-    return a if b == _NEVER else a + math.log1p(math.exp(b - a))
+def _forward(ends: list[list[tuple[int, str, float]]]) -> list[float]:
+    """The log probability of reaching each place, over all ways to cut what lies before it."""
+    reach = [0.0]
+    for at in ends[1:]:
+        reach.append(log_sum([reach[i] + weight for i, _, weight in at]))
+    return reach
 
 
 def log_probability(word: str, weights: dict[str, float], longest: int) -> float:
     """The log of the summed probability of all ways to cut the word into pieces."""
-    word = WORD_START + word
-    reach = [0.0] + [_NEVER] * len(word)
-    for i, j, _, weight in _edges(word, weights, longest):
-        reach[j] = _add(reach[j], reach[i] + weight)
-    return reach[-1] + weights[END]
+    return _forward(_arrivals(WORD_START + word, weights, longest))[-1] + weights[END]
 
 
 def expected_pieces(word: str, weights: dict[str, float], longest: int, into: dict[str, float]) -> None:
     """Add how often each piece is expected in the word."""
-    word = WORD_START + word
-    edges = list(_edges(word, weights, longest))
-    reach = [0.0] + [_NEVER] * len(word)
-    for i, j, _, weight in edges:
-        reach[j] = _add(reach[j], reach[i] + weight)
-    rest = [_NEVER] * len(word) + [0.0]
-    for i, j, _, weight in reversed(edges):
-        rest[i] = _add(rest[i], rest[j] + weight)
-    for i, j, piece, weight in edges:
-        share = reach[i] + weight + rest[j] - reach[-1]
-        if share > -30:
-            into[piece] += math.exp(share)
+    ends = _arrivals(WORD_START + word, weights, longest)
+    reach = _forward(ends)
+    # The share of all ways that pass through each place, from the word's end to its start.
+    share = [0.0] * len(reach)
+    share[-1] = 1.0
+    for j in range(len(ends) - 1, 0, -1):
+        if share[j]:
+            for i, piece, weight in ends[j]:
+                part = share[j] * math.exp(reach[i] + weight - reach[j])
+                share[i] += part
+                into[piece] += part
     into[END] += 1
 
 
@@ -201,7 +209,7 @@ def subword_likelihood(docs: DataFrame, training: Column, weights: dict[str, flo
 
     def word_score(word: str, count: int, weights: dict[str, float], longest: int) -> float:
         pieces = math.log(new) + log_probability(word, weights, longest)
-        return _add(pieces, math.log((count - discount) / n) if count else _NEVER) / math.log(10)
+        return log_sum([pieces, math.log((count - discount) / n) if count else _NEVER]) / math.log(10)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = known.value
