@@ -170,8 +170,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity
     )
 
 
-def similar_pairs(shingle: np.ndarray, owner: np.ndarray, weight: np.ndarray, n: int, similarity: float) -> np.ndarray:
-    """Pairs (i, j), i < j, of ``n`` multisets whose weighted Jaccard similarity is high enough.
+def similarity_classes(shingle: np.ndarray, owner: np.ndarray, weight: np.ndarray, n: int, similarity: float) -> np.ndarray:
+    """For each of ``n`` multisets, the first one that it is linked to, also over others.
+
+    Two are linked when their weighted Jaccard similarity is high enough.
 
     A shingle of weight w counts as w separate units, so that the number of
     shared units is the sum of the smaller weights, and the shared units of
@@ -195,11 +197,18 @@ def similar_pairs(shingle: np.ndarray, owner: np.ndarray, weight: np.ndarray, n:
         block[owner[a:b], column[a:b] - begin] = 1
         shared += block @ block.T
     union = total[:, None] + total[None, :] - shared
-    return np.argwhere(np.triu(shared >= similarity * union - 1e-3, 1) & (shared / np.maximum(union, 1) >= similarity - 1e-9))
+    linked = shared / np.maximum(union, 1) >= similarity - 1e-9
+    np.fill_diagonal(linked, True)
+    first = np.arange(n)
+    while True:
+        nearer = np.where(linked, first, n).min(axis=1)
+        if (nearer == first).all():
+            return first
+        first = nearer
 
 
 def _links_within_buckets(buckets: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """All similar pairs of the nodes that share a ``bucket``.
+    """Links that join all similar nodes of each ``bucket``, at most one per node and block.
 
     A bucket is cut into blocks, and every pair of blocks is compared in one
     task; small buckets share a group.
@@ -220,14 +229,14 @@ def _links_within_buckets(buckets: DataFrame, texts: DataFrame, shingle_words: i
         cuts = np.flatnonzero(np.diff(part[order])) + 1
         found = []
         for rows in np.split(order, cuts):
-            text = table.column("text").take(pa.array(rows)).combine_chunks()
-            text = text.combine_chunks() if isinstance(text, pa.ChunkedArray) else text
+            text = pa.concat_arrays(table.column("text").take(pa.array(rows)).chunks)
             hashes, bounds = shingle_hashes(Words(text, LETTERS_AND_DIGITS), shingle_words)
             units = weighted_units(hashes, np.repeat(np.arange(len(rows)), np.diff(bounds)))
-            pairs = similar_pairs(*units, len(rows), similarity)
-            found.append(node[rows][pairs])
-        found = np.concatenate(found)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+            first = similarity_classes(*units, len(rows), similarity)
+            joined = np.flatnonzero(first < np.arange(len(rows)))
+            found.append(np.stack((node[rows[first[joined]]], node[rows[joined]])))
+        first, other = np.concatenate(found, axis=1)
+        return pa.table({"a": first, "b": other})
 
     return (
         paired.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
