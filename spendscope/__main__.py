@@ -41,6 +41,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", nargs="?", help="folder holding one Parquet table per name")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
+    parser.add_argument("--n", type=int, help="rows to generate, for the generators")
+    parser.add_argument("--seed", type=int, help="seed of the generated rows")
+    parser.add_argument("--year", type=int, dest="as_of_year", help="year that ages are taken in, for the spend reports")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -50,8 +53,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data folder; see --list")
+    options = {name: getattr(args, name) for name in ("n", "seed", "as_of_year") if getattr(args, name) is not None}
+    if unknown := options.keys() - inspect.signature(available[args.job]).parameters.keys():
+        parser.error(f"{args.job} has no {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"spendscope {args.job}").getOrCreate()
-    result = available[args.job](spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -26,7 +26,8 @@ def round_half_up(c: Column | str, scale: int = 2) -> Column:
     shortest text is ``1.005``) rounds to ``1.01``.
     """
     c = _col(c)
-    return F.round(c.try_cast("decimal(38,12)"), scale).cast("double")
+    # Numbers too large for the decimal have no places to round.
+    return F.coalesce(F.round(c.try_cast("decimal(38,12)"), scale).cast("double"), c.cast("double"))
 
 
 def exact_mean_rounded(total: Column | str, count: Column | str, scale: int = 2) -> Column:
@@ -49,17 +50,32 @@ def exact_mean_rounded(total: Column | str, count: Column | str, scale: int = 2)
 
 
 def money(c: Column | str) -> Column:
-    """A price or amount as an exact decimal for summing (null if it does not fit)."""
-    return _col(c).try_cast(MONEY)
+    """A price or amount as an exact decimal (null if it does not fit without loss)."""
+    c = _col(c)
+    exact = c.try_cast(MONEY)
+    return F.when(exact.cast("double") == c.cast("double"), exact)
+
+
+def exact_sum(c: Column | str) -> Column:
+    """The sum of prices or amounts as a double, in whatever order they are added.
+
+    Values that fit a decimal are summed exactly; the others, too large or
+    with too many places, are added as doubles.  Null without any value.
+    """
+    c = _col(c)
+    exact, rest = F.sum(money(c)), F.sum(F.when(money(c).isNull(), c.cast("double")))
+    return F.when(rest.isNull(), exact.cast("double")).otherwise(rest + F.coalesce(exact.cast("double"), F.lit(0.0)))
 
 
 def fahrenheit_from_tenths(c: Column | str, scale: int = 2) -> Column:
     """Tenths of a degree Celsius to Fahrenheit, rounded half away from zero.
 
     ``t * 0.1 * 1.8 + 32`` is evaluated in decimal arithmetic: -148 gives
-    5.36, 0 gives 32.0 and 50 gives 41.0.  NaN and values too large for the
-    decimal give null.
+    5.36, 0 gives 32.0 and 50 gives 41.0.  Values too large for the decimal are
+    converted as doubles; NaN gives null.
     """
-    t = _col(c).try_cast("decimal(24,6)")
+    c = _col(c)
+    t = c.try_cast("decimal(24,6)")
     f = t * F.lit(0.18).cast("decimal(4,2)") + F.lit(32)
-    return F.round(f, scale).cast("double")
+    large = F.when(~F.isnan(c.cast("double")), c.cast("double") * 0.18 + 32)
+    return F.coalesce(F.round(f, scale).cast("double"), large)

@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def full_match(c: Column | str, pattern: str) -> Column:
     """True when the whole text matches ``pattern`` (null stays null)."""
-    return _col(c).rlike(f"^(?:{pattern})$")
+    return _col(c).rlike(rf"\A(?:{pattern})\z")
 
 
 def read_decimal(c: Column | str) -> Column:
@@ -61,7 +61,10 @@ def read_date(c: Column | str, pattern: str) -> Column:
         .replace("yyyy", "[0-9]{4}")
     )
     c = _col(c)
-    return F.when(full_match(c, shape), F.try_to_date(c, pattern))
+    # A cast of the ISO form checks the calendar and is much cheaper than parsing by a pattern.
+    part = lambda letters: F.substring(c, pattern.index(letters) + 1, len(letters))
+    iso = F.concat_ws("-", part("yyyy"), part("MM"), part("dd"))
+    return F.when(full_match(c, shape), iso.try_cast("date"))
 
 
 def read_day_month_year(c: Column | str) -> Column:

@@ -15,6 +15,7 @@ from spendscope.functions.customers import age_from_birthday, age_group
 from spendscope.functions.parsing import read_day_key
 from spendscope.operators.joins import broadcast_if_small
 from spendscope.functions.timekeys import call_time_keys, day_of_week, hour_of_day, truncate_to_hour, utc_date
+from spendscope.plans.spend import card_spend_totals
 from spendscope.sources.files import job_folder, read_table
 from spendscope.sources.schemas import CALL_RECORD
 
@@ -97,6 +98,23 @@ def run_calls_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls_per_customer(_calls(spark, data_dir))
 
 
+def customer_activity(customers: DataFrame, purchases: DataFrame, calls: DataFrame) -> DataFrame:
+    """Purchases by card and calls by phone number of each distinct customer, inactive ones included."""
+    return (
+        customers.select("msisdn", "card_id").distinct()
+        .join(card_spend_totals(purchases), "card_id", "left")
+        .join(calls_per_customer(calls), "msisdn", "left")
+        .select("msisdn", "card_id", F.coalesce("n_purchases", F.lit(0)).alias("n_purchases"), "total",
+                F.coalesce("n_calls", F.lit(0)).alias("n_calls"), "total_duration_sec")
+    )
+
+
+def run_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer does across purchases and calls."""
+    customers, purchases = (read_table(spark, data_dir, name) for name in ("customer_base", "purchase_transaction"))
+    return customer_activity(customers, purchases, _calls(spark, data_dir))
+
+
 def calls_per_province(calls: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct calls and talk time per customer province.
 
@@ -293,3 +311,16 @@ JOIN (SELECT DISTINCT b.msisdn, r.region FROM customer_base b
   ON c.msisdn = m.msisdn
 GROUP BY m.region
 """
+CUSTOMER_ACTIVITY_SQL = """
+SELECT c.msisdn, c.card_id, coalesce(p.n, 0) AS n_purchases, p.total, coalesce(k.n, 0) AS n_calls, k.seconds AS total_duration_sec
+FROM (SELECT DISTINCT msisdn, card_id FROM customer_base) c
+LEFT JOIN (
+  SELECT card_id, count(*) AS n, sum(CASE WHEN regexp_full_match(trim(amount), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+    THEN TRY_CAST(trim(amount) AS DOUBLE) END) AS total FROM purchase_transaction GROUP BY card_id
+) p ON p.card_id = c.card_id
+LEFT JOIN (
+  SELECT msisdn, count(*) AS n, CAST(sum(duration_sec) AS BIGINT) AS seconds
+  FROM (SELECT call_id, any_value(msisdn) AS msisdn, any_value(duration_sec) AS duration_sec FROM call_records GROUP BY call_id)
+  GROUP BY msisdn
+) k ON k.msisdn = c.msisdn
+"""

@@ -16,18 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from spendscope.functions.measures import exact_sum
 from spendscope.functions.parsing import read_decimal
 from spendscope.functions.timekeys import utc_date
 from spendscope.plans.spend import CARD_SPEND_TOTALS_SQL
-from spendscope.sources.files import csv_overwrite_sink, job_folder, read_table, spread
+from spendscope.sources.files import csv_header_scan, csv_overwrite_sink, job_folder, read_table, spread
 
-PURCHASE_AS_TEXT = "card_id string, product_id string, date string, amount string, received_at string"
+PURCHASE_COLUMNS = ["card_id", "product_id", "date", "amount", "received_at"]
 
 
-def export_csv(spark: SparkSession, df: DataFrame, out_dir: str, schema: str) -> DataFrame:
+def export_csv(spark: SparkSession, df: DataFrame, out_dir: str, columns: list[str]) -> DataFrame:
     """Write ``df`` as CSV parts with a header (replacing the folder) and read it back as text."""
-    csv_overwrite_sink(df, out_dir)
-    return spark.read.schema(schema).csv(out_dir, header=True)
+    # Values may hold line breaks.  Files with such values cannot be split, so their size is bounded.
+    csv_overwrite_sink(df, out_dir, maxRecordsPerFile="1000000")
+    return csv_header_scan(spark, out_dir, multiLine="true").select(columns)
 
 
 def run_export_purchases_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def run_export_purchases_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "purchases_csv", [data_dir])
     # Spread a narrow input so the CSV parts are written by several tasks.
     purchases = spread(read_table(spark, data_dir, "purchase_transaction"))
-    return export_csv(spark, purchases, out, PURCHASE_AS_TEXT)
+    return export_csv(spark, purchases, out, PURCHASE_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -69,7 +71,7 @@ def daily_deltas(purchases: DataFrame) -> DataFrame:
     return (
         purchases.where(F.col("card_id").isNotNull())
         .groupBy(utc_date("received_at").alias("batch"), "card_id")
-        .agg(F.sum(read_decimal("amount")).alias("total"), F.count(F.lit(1)).alias("n_purchases"))
+        .agg(exact_sum(read_decimal("amount")).alias("total"), F.count(F.lit(1)).alias("n_purchases"))
     )
 
 
@@ -115,31 +117,33 @@ def merge_batches(spark: SparkSession, deltas: DataFrame, batches: list[dt.date]
 
 
 def merge_batch(spark: SparkSession, purchases: DataFrame, batch: dt.date, store_dir: str) -> bool:
-    """Upsert one arrival day of ``purchases``; False if it was already merged."""
-    day = purchases.where(utc_date("received_at") == F.lit(batch))
+    """Upsert one arrival day of ``purchases``, reading only that day; False if it was already merged."""
+    start = dt.datetime.combine(batch, dt.time(), dt.timezone.utc)
+    day = purchases.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + dt.timedelta(days=1))))
     return bool(merge_batches(spark, daily_deltas(day), [batch], store_dir))
 
 
 def incremental_card_totals(spark: SparkSession, purchases: DataFrame, store_dir: str) -> DataFrame:
-    """Merge every arrival day not yet merged and return the stored table.
-
-    The purchases are reduced once to per-day, per-card deltas, written to
-    the store (a lineage cut that the merges read back); all pending days
-    are then merged in one upsert.
-    """
-    daily_deltas(purchases).write.mode("overwrite").partitionBy("batch").parquet(f"{store_dir}/deltas")
-    deltas = spark.read.parquet(f"{store_dir}/deltas")
-    days = sorted(r["batch"] for r in deltas.select("batch").distinct().collect())
-    merge_batches(spark, deltas, days, store_dir)
+    """Merge every arrival day not yet merged, one after the other, and return the stored table."""
+    days = purchases.select(utc_date("received_at").alias("day")).where("day is not null").distinct().collect()
+    done = set(merged_batches(spark, store_dir))
+    for day in sorted({r["day"] for r in days} - done):
+        merge_batch(spark, purchases, day, store_dir)
     stored = stored_totals(spark, store_dir)
     if stored is None:
         return spark.createDataFrame([], "card_id string, total double, n_purchases long")
     return stored
 
 
+def run_card_spend_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable amount and purchase rows per card and arrival day, what one day adds to the stored totals."""
+    deltas = daily_deltas(read_table(spark, data_dir, "purchase_transaction"))
+    return deltas.select("card_id", F.col("batch").alias("arrival_date"), "total", "n_purchases")
+
+
 # Version of the store's layout (deltas, versions, commit log); a new layout
 # gets a new folder instead of merging into a store it cannot read.
-STORE_LAYOUT = "2"
+STORE_LAYOUT = "3"
 
 
 def run_incremental_card_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +154,9 @@ def run_incremental_card_totals(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Reference SQL (DuckDB): after every batch the stored totals equal the per-card totals.
 INCREMENTAL_CARD_TOTALS_SQL = CARD_SPEND_TOTALS_SQL
+CARD_SPEND_BY_ARRIVAL_DAY_SQL = """
+SELECT card_id, CAST(received_at AS DATE) AS arrival_date,
+       sum(CASE WHEN regexp_full_match(trim(amount), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(amount) AS DOUBLE) END) AS total,
+       count(*) AS n_purchases
+FROM purchase_transaction WHERE card_id IS NOT NULL GROUP BY 1, 2
+"""

@@ -29,7 +29,8 @@ def load_member_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
         read_int("age") < AGE_LIMIT,
         ["name", "age", "total"],
         [
-            ("total", read_int("total") + TOTAL_OFFSET),
+            # A total too near the integer limit has no shifted value.
+            ("total", F.try_add(read_int("total"), F.lit(TOTAL_OFFSET))),
             ("new", read_int("age") + AGE_OFFSET),
         ],
     )

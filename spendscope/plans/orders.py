@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.functions.measures import money
+from spendscope.functions.measures import exact_sum, round_half_up
 from spendscope.operators.tables import top_k
 from spendscope.sources.files import read_table
 from spendscope.sources.schemas import ORDER_LINE, bind_schema
@@ -21,13 +21,9 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return bind_schema(read_table(spark, data_dir, "customer_orders"), ORDER_LINE)
 
 
-def _rounded(c):
-    return F.round(c, 2).cast("double")
-
-
 def total_spent_by_customer(orders: DataFrame) -> DataFrame:
     """Sum of prices per customer, rounded to two places."""
-    return orders.groupBy("customerID").agg(_rounded(F.sum(money("price"))).alias("total"))
+    return orders.groupBy("customerID").agg(round_half_up(exact_sum("price")).alias("total"))
 
 
 def run_total_spent_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +35,14 @@ def top_customers_by_spend(orders: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` customers with the largest exact totals."""
     totals = (
         orders.groupBy("customerID")
-        .agg(F.sum(money("price")).alias("exact_total"), F.count(F.lit(1)).alias("n_lines"))
+        .agg(exact_sum("price").alias("exact_total"), F.count(F.lit(1)).alias("n_lines"))
         .where(F.col("exact_total").isNotNull())
     )
     ranked = top_k(totals, [F.col("exact_total").desc(), F.col("customerID").asc()], k)
     return ranked.select(
         F.col("rank").cast("int").alias("rank"),
         "customerID",
-        _rounded(F.col("exact_total")).alias("total"),
+        round_half_up("exact_total").alias("total"),
         "n_lines",
     )
 
@@ -59,10 +55,10 @@ def run_top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_by_product(orders: DataFrame) -> DataFrame:
     """Total price, lines and distinct customers per product (two-level count)."""
     per_customer = orders.groupBy("productID", "customerID").agg(
-        F.sum(money("price")).alias("s"), F.count(F.lit(1)).alias("n")
+        exact_sum("price").alias("s"), F.count(F.lit(1)).alias("n")
     )
     return per_customer.groupBy("productID").agg(
-        _rounded(F.sum("s")).alias("total"),
+        round_half_up(exact_sum("s")).alias("total"),
         F.sum("n").alias("n_lines"),
         F.count("customerID").alias("n_customers"),
     )

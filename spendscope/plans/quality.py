@@ -8,11 +8,17 @@ table and the input of the clean table, so the landed file is scanned once.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendscope.functions.parsing import full_match, is_decimal, read_date, read_decimal
+from spendscope.functions.python import python_column
 from spendscope.operators.joins import broadcast_if_small
 from spendscope.sources.files import job_folder, read_table, spread
 from spendscope.sources.schemas import PURCHASE
@@ -150,6 +156,52 @@ def run_quarantine_customer_rows(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(out)
 
 
+def matching_name(names: pd.Series) -> pd.Series:
+    """Names without accents, case and surplus spaces, for matching across sources."""
+
+    def plain(name: str) -> str:
+        letters = unicodedata.normalize("NFD", name)
+        letters = "".join(c for c in letters if unicodedata.category(c) != "Mn").lower()
+        return re.sub(" +", " ", letters.strip(" "))
+
+    return names.map(plain, na_action="ignore")
+
+
+def clean_customers(
+    customers: DataFrame, provinces: DataFrame, name_key: Callable[[pd.Series], pd.Series] = matching_name
+) -> DataFrame:
+    """Valid customer rows, typed and once each, with the listed province and its region.
+
+    ``name_key`` makes the key under which other sources know a name.  Of
+    several listed provinces that a spelling matches, the one spelled the
+    same wins, then the first.
+    """
+    listed = provinces.groupBy(F.lower(F.trim("province")).alias("_p")).agg(
+        F.array_sort(F.collect_set(F.struct("province", "region"))).alias("_listed")
+    )
+    valid = customers.where(
+        full_match("msisdn", MSISDN) & full_match("card_id", CARD_ID) & read_date("birth_day", "dd-MM-yyyy").isNotNull()
+    ).withColumn("_p", F.lower(F.trim("province")))
+    same = F.expr("filter(_listed, x -> x.province = trim(customer_province))")
+    place = F.coalesce(F.get(same, F.lit(0)), F.get("_listed", F.lit(0)))
+    return (
+        valid.withColumnRenamed("province", "customer_province")
+        .join(broadcast_if_small(listed), "_p")
+        .select("msisdn", "card_id", place.alias("_place"), "name", read_date("birth_day", "dd-MM-yyyy").alias("birth_date"))
+        .select("msisdn", "card_id", "_place.province", "_place.region", "name", "birth_date")
+        .distinct()
+        .withColumn("name_key", python_column(name_key, "string", "name"))
+    )
+
+
+def run_clean_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean customer table, written and read back."""
+    out = job_folder(spark, "clean_customers", [data_dir])
+    clean = clean_customers(read_table(spark, data_dir, "customer_base"), read_table(spark, data_dir, "province_ref"))
+    clean.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 # Reference SQL (DuckDB) stating what the validation jobs return.
 _DECIMAL_TEXT_SQL = "regexp_full_match(trim(amount), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"
 _VALID_DATE_SQL = (

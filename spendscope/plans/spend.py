@@ -24,6 +24,7 @@ from spendscope.functions.customers import (
     buddhist_year,
     phone_country_code,
 )
+from spendscope.functions.measures import exact_sum
 from spendscope.functions.parsing import read_decimal, read_purchase_date
 from spendscope.functions.timekeys import utc_date
 from spendscope.operators.joins import broadcast_if_small
@@ -47,7 +48,6 @@ N_BUCKETS = 5
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 AGE_GROUP_REPORT = "age_group int, age_group_label string, average_total double"
-PROVINCE_REPORT = "province string, average_total double"
 ENRICHED = (
     "msisdn string, card_id string, province string, name string, "
     "bd_year int, age int, age_group int"
@@ -80,7 +80,7 @@ def card_spend_totals(purchases: DataFrame) -> DataFrame:
         purchases.where(F.col("card_id").isNotNull())
         .groupBy("card_id")
         .agg(
-            F.sum(read_decimal("amount")).alias("total"),
+            exact_sum(read_decimal("amount")).alias("total"),
             F.count(F.lit(1)).alias("n_purchases"),
         )
     )
@@ -91,7 +91,8 @@ def customer_card_totals(
 ) -> DataFrame:
     """Each enriched customer row paired with its card's purchase total."""
     enriched = enrich_customers(customers, as_of_year)
-    totals = card_spend_totals(purchases).select("card_id", "total")
+    # With the totals materialised, Spark can split the customer rows of a card that many share.
+    totals = cut_lineage(card_spend_totals(purchases).select("card_id", "total"))
     return enriched.join(totals, "card_id").select(
         "msisdn", "card_id", "province", "name", "age", "age_group", "total"
     )
@@ -204,27 +205,28 @@ def spend_reports(
 
     return {
         "avg_per_age_group": back("avg_per_age_group", AGE_GROUP_REPORT),
-        "avg_per_province": back("avg_per_province", PROVINCE_REPORT),
+        # From the cube: a CSV cannot tell an empty province from a missing one.
+        "avg_per_province": avg_by_province(cube),
         "age_band_violations": back("age_band_violations", ENRICHED),
         "cube": cube,
     }
 
 
-def _spend_reports_for(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
+def _spend_reports_for(spark: SparkSession, data_dir: str, job: str, as_of_year: int) -> dict[str, DataFrame]:
     customers = table_path(data_dir, "customer_base")
     purchases = table_path(data_dir, "purchase_transaction")
-    out = job_folder(spark, job, [customers, purchases, str(AS_OF_YEAR)])
-    return spend_reports(spark, customers, purchases, out)
+    out = job_folder(spark, job, [customers, purchases, str(as_of_year)])
+    return spend_reports(spark, customers, purchases, out, as_of_year)
 
 
-def run_avg_spend_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_avg_spend_by_age_group(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Flagship: mean per-card total by age band, written and read back as CSV."""
-    return _spend_reports_for(spark, data_dir, "spend_reports")["avg_per_age_group"]
+    return _spend_reports_for(spark, data_dir, "spend_reports", as_of_year)["avg_per_age_group"]
 
 
-def run_avg_spend_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean per-card total by province, written and read back as CSV."""
-    return _spend_reports_for(spark, data_dir, "spend_reports_by_province")["avg_per_province"]
+def run_avg_spend_by_province(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Mean per-card total by province; also written as CSV."""
+    return _spend_reports_for(spark, data_dir, "spend_reports_by_province", as_of_year)["avg_per_province"]
 
 
 # --------------------------------------------------------------------------

@@ -22,6 +22,7 @@ from spendscope.operators.generate import (
     random_decimal,
     random_below,
 )
+from spendscope.plans.spend import KEEP_SPACES
 from spendscope.sources.files import csv_overwrite_sink, job_folder, read_landed, read_table, table_path
 
 DEFAULT_CUSTOMERS = 1_000_000
@@ -74,8 +75,8 @@ def write_generated_customers(
     spark: SparkSession, n: int, provinces: DataFrame, forenames: DataFrame, out_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Generate customers, write them as CSV with a header and read them back."""
-    csv_overwrite_sink(generate_customers(spark, n, provinces, forenames, seed), out_dir)
-    return spark.read.schema(GENERATED_CUSTOMER).csv(out_dir, header=True)
+    csv_overwrite_sink(generate_customers(spark, n, provinces, forenames, seed), out_dir, **KEEP_SPACES)
+    return spark.read.options(**KEEP_SPACES).schema(GENERATED_CUSTOMER).csv(out_dir, header=True)
 
 
 def write_generated_purchases(
@@ -83,25 +84,28 @@ def write_generated_purchases(
 ) -> DataFrame:
     """Generate purchases for the customer table at ``customers_path`` (read as text)."""
     customers = read_landed(spark, customers_path)
-    csv_overwrite_sink(generate_purchases(spark, n, customers, seed), out_dir)
-    return spark.read.schema(GENERATED_PURCHASE).csv(out_dir, header=True)
+    csv_overwrite_sink(generate_purchases(spark, n, customers, seed), out_dir, **KEEP_SPACES)
+    return spark.read.options(**KEEP_SPACES).schema(GENERATED_PURCHASE).csv(out_dir, header=True)
 
 
-def run_generate_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A synthetic customer table as large as the landed one."""
-    n = read_table(spark, data_dir, "customer_base").count()
-    out = job_folder(spark, "generated_customers", [data_dir, str(n), str(DEFAULT_SEED)])
+def run_generate_customer_base(
+    spark: SparkSession, data_dir: str, n: int = DEFAULT_CUSTOMERS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A synthetic customer table of ``n`` rows."""
+    out = job_folder(spark, "generated_customers", [data_dir, str(n), str(seed)])
     return write_generated_customers(
         spark,
         n,
         read_table(spark, data_dir, "province_ref"),
         read_table(spark, data_dir, "forename_ref"),
         out,
+        seed,
     )
 
 
-def run_generate_purchase_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic purchases, as many as landed, for the landed customer cards."""
-    n = read_table(spark, data_dir, "purchase_transaction").count()
-    out = job_folder(spark, "generated_purchases", [data_dir, str(n), str(DEFAULT_SEED)])
-    return write_generated_purchases(spark, n, table_path(data_dir, "customer_base"), out)
+def run_generate_purchase_transactions(
+    spark: SparkSession, data_dir: str, n: int = DEFAULT_PURCHASES, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``n`` synthetic purchases for the landed customer cards."""
+    out = job_folder(spark, "generated_purchases", [data_dir, str(n), str(seed)])
+    return write_generated_purchases(spark, n, table_path(data_dir, "customer_base"), out, seed)

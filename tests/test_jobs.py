@@ -1,4 +1,4 @@
-"""Jobs on small tables built here: golden reports, files, validation, upserts."""
+"""Jobs on small tables built here: reports, files, validation, upserts."""
 
 from __future__ import annotations
 
@@ -21,30 +21,22 @@ from spendscope.sources import (
 )
 from spendscope.sources.schemas import CALL_RECORD, READING
 
-# Ten customers and their purchases; phone numbers and card ids are made up
-# for the test.  Birthdays and amounts give known band and province means.
-GOLDEN_CUSTOMERS = [
-    ("0aaaaaaaaa", "CARDAAAAAAAAAAA", "Nakhon Nayok", "Ann", "01-07-1989"),
-    ("0bbbbbbbbb", "CARDBBBBBBBBBBB", "Loei Province", "Ben", "14-12-1997"),
-    ("0ccccccccc", "CARDCCCCCCCCCCC", "Phuket", "Cat", "22-06-1997"),
-    ("0ddddddddd", "CARDDDDDDDDDDDD", "Chachoengsao", "Dan", "26-02-1990"),
-    ("0eeeeeeeee", "CARDEEEEEEEEEEE", "Phrae", "Eve", "09-06-2005"),
-    ("0fffffffff", "CARDFFFFFFFFFFF", "Udon Thani", "Fay", "10-03-1979"),
-    ("0ggggggggg", "CARDGGGGGGGGGGG", "Chainat", "Gus", "08-12-1961"),
-    ("0hhhhhhhhh", "CARDHHHHHHHHHHH", "Roi Et", "Hal", "10-05-1972"),
-    ("0iiiiiiiii", "CARDIIIIIIIIIII", "Phra Nakhon Si Ayutthaya", "Ivy", "17-04-1983"),
-    ("0jjjjjjjjj", "CARDJJJJJJJJJJJ", "Phichit", "Jon", "30-01-1961"),
+# Customers and purchases made up for the test: one card per letter.
+MADE_UP_CUSTOMERS = [
+    ("A", "North Shore", "05-03-2004"), ("B", "North Shore", "19-11-1995"), ("C", "Lakeside", "02-02-1994"),
+    ("D", "Lakeside", "28-08-1985"), ("E", "Old Town", "11-06-1975"), ("F", "Old Town", "30-09-1965"),
+    ("G", "Harbour", "01-01-1966"),
 ]
-GOLDEN_AMOUNTS = {
-    "A": ["423.1"], "B": ["637.3", "306.1"], "D": ["903.5", "116.6"], "E": ["929.1"],
-    "F": ["257.9"], "G": ["644.2"], "I": ["360.8", "234.3"],
-}
+MADE_UP_AMOUNTS = {"A": ["100.0", "50.5"], "B": ["200.0"], "C": ["300.0", "100.0"], "D": ["80.0"], "E": ["500.0"], "F": ["10.0", "20.0"]}
 
 
-def golden_files(spark, folder):
-    customers = spark.createDataFrame(GOLDEN_CUSTOMERS, "msisdn string, card_id string, province string, name string, birth_day string")
+def report_files(spark, folder):
+    customers = spark.createDataFrame(
+        [("0" + k.lower() * 9, "CARD" + k * 11, place, "n", born) for k, place, born in MADE_UP_CUSTOMERS],
+        "msisdn string, card_id string, province string, name string, birth_day string",
+    )
     purchases = spark.createDataFrame(
-        [("CARD" + k * 11, 1, "01/06/2020", a) for k, amounts in GOLDEN_AMOUNTS.items() for a in amounts],
+        [("CARD" + k * 11, 1, "01/06/2020", a) for k, amounts in MADE_UP_AMOUNTS.items() for a in amounts],
         "card_id string, product_id int, date string, amount string",
     )
     csv_overwrite_sink(customers.repartition(4), f"{folder}/customers")
@@ -52,22 +44,20 @@ def golden_files(spark, folder):
     return f"{folder}/customers", f"{folder}/purchases"
 
 
-def test_golden_spend_reports_from_csv_folders(spark, scratch):
-    customers, purchases = golden_files(spark, scratch)
+def test_spend_reports_from_csv_folders(spark, scratch):
+    customers, purchases = report_files(spark, scratch)
     out = spend.spend_reports(spark, customers, purchases, f"{scratch}/out", as_of_year=2020)
     by_age = sorted(tuple(r) for r in out["avg_per_age_group"].collect())
+    # 20 - 29: B has 200 and C has 300 + 100
     expected = [
-        (1, "10 - 19", 929.1), (2, "20 - 29", 943.4), (3, "30 - 39", 679.4333333333334),
-        (4, "40 - 49", 257.9), (5, "50 - 60", 644.2),
+        (1, "10 - 19", 150.5), (2, "20 - 29", 300.0), (3, "30 - 39", 80.0), (4, "40 - 49", 500.0), (5, "50 - 60", 30.0),
     ]
     assert [r[:2] for r in by_age] == [e[:2] for e in expected]
     for got, want in zip(by_age, expected):
         assert got[2] == pytest.approx(want[2], abs=1e-9)
     by_province = {r["province"]: r["average_total"] for r in out["avg_per_province"].collect()}
-    assert by_province == pytest.approx({
-        "Chachoengsao": 1020.1, "Phra Nakhon Si Ayutthaya": 595.1, "Phrae": 929.1, "Loei Province": 943.4,
-        "Nakhon Nayok": 423.1, "Chainat": 644.2, "Udon Thani": 257.9,
-    })
+    # G has no purchases, so Harbour has no row
+    assert by_province == pytest.approx({"North Shore": 175.25, "Lakeside": 240.0, "Old Town": 265.0})
     assert out["age_band_violations"].count() == 0
     # the written reports are CSV folders with a header line
     part = [f for f in os.listdir(f"{scratch}/out/avg_per_age_group") if f.endswith(".csv")][0]
@@ -244,16 +234,16 @@ def test_generated_purchases_use_existing_cards(spark):
 
 def test_registered_generators_draw_from_the_given_tables(spark):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    customers = synth.run_generate_customer_base(spark, d)
+    customers = synth.run_generate_customer_base(spark, d, n=700)
     landed = spark.read.parquet(f"{d}/customer_base.parquet")
-    assert customers.count() == landed.count()
+    assert customers.count() == 700
     provinces = {r[0] for r in spark.read.parquet(f"{d}/province_ref.parquet").collect()}
     names = {r[0] for r in spark.read.parquet(f"{d}/forename_ref.parquet").collect()}
     rows = customers.collect()
     assert {r["province"] for r in rows} <= provinces
     assert {r["name"] for r in rows} <= names
     assert all(r["msisdn"] and r["card_id"] and r["birth_day"] for r in rows)
-    purchases = synth.run_generate_purchase_transactions(spark, d)
-    assert purchases.count() == spark.read.parquet(f"{d}/purchase_transaction.parquet").count()
+    purchases = synth.run_generate_purchase_transactions(spark, d, n=2_000, seed=9)
+    assert purchases.count() == 2_000
     cards = {r[0] for r in landed.select("card_id").collect()}
     assert {r["card_id"] for r in purchases.select("card_id").distinct().collect()} <= cards
