@@ -220,7 +220,7 @@ def benchmark_overlap(
     ends = "filter(words, w -> not array_contains(words, w + 1))"
     return hit.select(
         "doc_id", "n_words",
-        F.expr(f"transform(arrays_zip({begins} as a, {ends} as b), s -> named_struct('start', s.a, 'end', s.b + 1))").alias("spans"),
+        F.expr(f"zip_with({begins}, {ends}, (a, b) -> named_struct('start', a, 'end', b + 1))").alias("spans"),
         "items",
     )
 
