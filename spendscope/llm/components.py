@@ -31,7 +31,7 @@ def connected_classes(links: DataFrame) -> DataFrame:
     itself, has no row.  Returns ``node`` and ``class``.
     """
     a, b = (F.col(c) for c in links.columns)
-    edges = links.filter(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    edges = cut_lineage(links.filter(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
     before = None
     while True:
         edges = cut_lineage(_small_star(_large_star(edges)))

@@ -290,7 +290,8 @@ def near_duplicate_classes(
         .filter("low < high and n > 2")
         .groupBy("nodes", "n").agg(F.min("bucket").alias("bucket"))
     )
-    more = _links_within_buckets(members.join(mixed, "bucket", "left_semi").select("bucket", "node"), texts, shingle_words, similarity)
+    mixed_members = members.join(mixed, "bucket", "left_semi").select("bucket", "node")
+    more = cut_lineage(_links_within_buckets(mixed_members, texts, shingle_words, similarity))
     classes = connected_classes(links.union(more))
 
     by_node = nodes.join(classes, "node", "left").select("high", "low", F.coalesce("class", "node").alias("class_id"))
