@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendscope.operators.joins import broadcast_if_small
 from spendscope.sources.files import cut_lineage
 
 # Buckets per histogram pass.
@@ -119,6 +120,8 @@ def exact_median(
 
 
 def _candidates(values: DataFrame, state: DataFrame, g: list[str]) -> DataFrame:
+    """The values inside their group's range; a state of few groups goes to the values, not they to it."""
+    state = broadcast_if_small(state)
     joined = values.join(state, _null_safe(values, state, g), "inner")
     return joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select(
         *[values[c] for c in g], "_v", "_w", "_k1", "_k2", "_below", "_lo", "_hi"
@@ -219,7 +222,8 @@ def approx_median(
     for _ in range(MAX_PASSES):
         if not state.limit(1).count():
             break
-        joined = values.join(state, _null_safe(values, state, g), "inner")
+        few = broadcast_if_small(state)
+        joined = values.join(few, _null_safe(values, few, g), "inner")
         cand = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select(
             *[values[c] for c in g], "_v", "_w", "_k1", "_below", "_lo", "_hi", "_tol"
         )

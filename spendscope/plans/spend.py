@@ -415,9 +415,11 @@ def spend_age_regression(customers: DataFrame, purchases: DataFrame, as_of_year:
     """Least-squares line of card total against age over the customer-card pairs.
 
     Customer rows are counted per ``(card, age)`` and each card total is
-    weighted by that count, so the pairs never need one row each.
+    weighted by that count, so the pairs never need one row each.  Both
+    passes over them read the joined rows from the checkpoint folder.
     """
-    return weighted_line(weighted_card_totals(customers, purchases, ["age"], as_of_year), "age", "total", "m")
+    weighted = cut_lineage(weighted_card_totals(customers, purchases, ["age"], as_of_year))
+    return weighted_line(weighted, "age", "total", "m")
 
 
 def run_spend_age_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from spendscope.functions.measures import fahrenheit_from_tenths
+from spendscope.functions.measures import exact_sum, fahrenheit_from_tenths
 from spendscope.functions.parsing import read_decimal
 from spendscope.functions.text import words
 from spendscope.functions.timekeys import truncate_to_hour
 from spendscope.plans.calls import CALLS_PER_HOUR_SQL
-from spendscope.functions.customers import age_group_label
-from spendscope.plans.spend import AVG_SPEND_BY_AGE_GROUP_SQL, CARD_SPEND_TOTALS_SQL, enrich_customers
+from spendscope.plans.spend import (
+    AVG_SPEND_BY_AGE_GROUP_SQL,
+    CARD_SPEND_TOTALS_SQL,
+    avg_by_age_group,
+    enrich_customers,
+    spend_cube_weighted,
+)
 from spendscope.plans.text import WORD_COUNT_SQL
 from spendscope.plans.weather import MIN_TEMPERATURE_BY_STATION_SQL
 from spendscope.sources.files import job_folder, read_landed, table_path
@@ -95,102 +99,25 @@ def stream_card_totals(spark: SparkSession, source: str, work_dir: str) -> DataF
     """Running total and row count per card, upserted per micro-batch."""
     purchases = file_stream(spark, source, PURCHASE).where(F.col("card_id").isNotNull())
     totals = purchases.groupBy("card_id").agg(
-        F.sum(read_decimal("amount")).alias("total"), F.count(F.lit(1)).alias("n_purchases")
+        exact_sum(read_decimal("amount")).alias("total"), F.count(F.lit(1)).alias("n_purchases")
     )
     sink = EpochUpsertSink(f"{work_dir}/totals", ["card_id"], CARD_TOTALS)
     _run(totals.writeStream.outputMode("update").foreachBatch(sink), f"{work_dir}/checkpoint")
     return sink.read(spark)
 
 
-class BandDeltaSink:
-    """``foreachBatch`` writer of one micro-batch's per-band contribution.
-
-    The batch (card ids with an optional weight column) is joined with the
-    customer rows counted per ``(card, band)`` and summed per band into
-    ``<path>/epoch=<id>``, replacing that folder, so a replayed batch never
-    counts twice.
-    """
-
-    def __init__(self, path: str, bands: DataFrame, measure: str, weight: str | None = None):
-        self.path = path.rstrip("/")
-        self.bands = bands
-        self.measure = measure
-        self.weight = weight
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        joined = batch.join(self.bands, "card_id")
-        value = F.col("m") * F.col(self.weight) if self.weight else F.col("m")
-        delta = joined.groupBy("age_group").agg(F.sum(value).alias(self.measure))
-        delta.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
-
-
-def _band_totals(spark: SparkSession, path: str, measure: str, kind: T.DataType) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("age_group", T.IntegerType()),
-            T.StructField(measure, kind),
-            T.StructField("epoch", T.LongType()),
-        ]
-    )
-    try:
-        rows = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        rows = spark.createDataFrame([], schema)
-    return rows.groupBy("age_group").agg(F.sum(measure).alias(measure))
-
-
 def stream_avg_spend_by_age_group(
     spark: SparkSession, source: str, customers: DataFrame, work_dir: str
 ) -> DataFrame:
     """The age-band spend report kept current over streamed purchases.
 
-    A band's mean is (sum over its pairs of card totals) / (pairs whose card
-    has a readable amount).  Both parts grow by per-band increments that
-    each micro-batch yields on its own: the batch's readable amounts, each
-    weighted by the number of customer rows of its card in the band; and
-    the cards seen for the first time (with a readable amount, and at all),
-    found by streaming de-duplication on the card id.  Customer rows are
-    counted per ``(card, band)`` once, hash-partitioned by card and kept in
-    memory, so a micro-batch joins only its own rows.  Each stream writes
-    per-epoch band increments of a few rows; the report sums them.
+    One stream keeps each card's running total, so all figures of the report
+    come from the same purchases, whatever arrives while it runs.  Only those
+    totals, one row per card, meet the customers, which are counted per card
+    and band.
     """
-    bands = (
-        enrich_customers(customers)
-        .groupBy("card_id", "age_group")
-        .agg(F.count(F.lit(1)).alias("m"))
-        .repartition("card_id")
-        .persist()
-    )
-    purchases = file_stream(spark, source, PURCHASE).where(F.col("card_id").isNotNull())
-    readable = purchases.select("card_id", read_decimal("amount").alias("amount"))
-    streams = [
-        ("amounts", readable.where(F.col("amount").isNotNull()), "sum_total", "amount"),
-        (
-            "readable_cards",
-            readable.where(F.col("amount").isNotNull()).select("card_id").dropDuplicates(["card_id"]),
-            "n_totals",
-            None,
-        ),
-        ("cards", purchases.select("card_id").dropDuplicates(["card_id"]), "n_pairs", None),
-    ]
-    try:
-        for name, stream, measure, weight in streams:
-            sink = BandDeltaSink(f"{work_dir}/{name}", bands, measure, weight)
-            _run(stream.writeStream.outputMode("append").foreachBatch(sink), f"{work_dir}/checkpoint_{name}")
-    finally:
-        bands.unpersist()
-    sums = _band_totals(spark, f"{work_dir}/amounts", "sum_total", T.DoubleType())
-    with_total = _band_totals(spark, f"{work_dir}/readable_cards", "n_totals", T.LongType())
-    pairs = _band_totals(spark, f"{work_dir}/cards", "n_pairs", T.LongType())
-    # the null band is a band of its own, so the band tables join null-safely
-    report = pairs.join(sums, pairs["age_group"].eqNullSafe(sums["age_group"]), "left").join(
-        with_total, pairs["age_group"].eqNullSafe(with_total["age_group"]), "left"
-    )
-    return report.select(
-        pairs["age_group"],
-        age_group_label(pairs["age_group"]).alias("age_group_label"),
-        F.try_divide("sum_total", "n_totals").alias("average_total"),
-    )
+    totals = stream_card_totals(spark, source, work_dir)
+    return avg_by_age_group(spend_cube_weighted(enrich_customers(customers), totals))
 
 
 def stream_calls_per_hour(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
@@ -266,7 +193,7 @@ def stream_min_temperature(spark: SparkSession, source: str, work_dir: str) -> D
 
 # Version of the layout of checkpoints and sinks; a new layout gets new folders
 # instead of resuming from state it cannot read.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 
 
 def _work(spark: SparkSession, job: str, data_dir: str) -> str:

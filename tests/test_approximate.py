@@ -114,3 +114,17 @@ def test_spend_segments_cover_every_usable_pair(spark):
     assert sum(sizes.values()) == usable[0][0]
     assert set(sizes) <= set(range(spend.N_SEGMENTS))
     assert len({(r["card_id"], r["province"], r["age"]) for r in rows}) == len(rows)
+
+
+def test_spend_segments_tell_clear_groups_apart(spark):
+    # made-up customers: the young spend about 10, the old about 900
+    people = [(f"Y{i}", "01-01-2000", 10.0 + i % 3) for i in range(20)] + [(f"O{i}", "01-01-1960", 900.0 + i % 3) for i in range(20)]
+    customers = spark.createDataFrame(
+        [("0", card, "P", "n", born) for card, born, _ in people],
+        "msisdn string, card_id string, province string, name string, birth_day string",
+    )
+    purchases = spark.createDataFrame([(card, str(amount)) for card, _, amount in people], "card_id string, amount string")
+    rows = spend.spend_segments(customers, purchases, k=2).collect()
+    segments = {kind: {r["segment"] for r in rows if r["card_id"].startswith(kind)} for kind in "YO"}
+    assert len(segments["Y"]) == len(segments["O"]) == 1 and segments["Y"] != segments["O"]
+    assert {(r["segment_mean_age"], r["segment_size"]) for r in rows} == {(20.0, 20), (60.0, 20)}

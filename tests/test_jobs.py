@@ -247,3 +247,29 @@ def test_registered_generators_draw_from_the_given_tables(spark):
     assert purchases.count() == 2_000
     cards = {r[0] for r in landed.select("card_id").collect()}
     assert {r["card_id"] for r in purchases.select("card_id").distinct().collect()} <= cards
+
+
+def test_customer_rows_of_a_common_card_are_joined_by_several_tasks(spark):
+    # a third of the made-up customers share one card
+    customers = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "concat('0', id) AS msisdn", "if(id % 3 = 0, 'HOT', concat('C', id)) AS card_id",
+        "'P' AS province", "'n' AS name", "'01-01-1990' AS birth_day",
+    )
+    purchases = spark.range(30_000).selectExpr("if(id % 3 = 0, 'HOT', concat('C', id)) AS card_id", "'1.0' AS amount")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        pairs = spend.customer_card_totals(customers, purchases)
+        assert len(pairs.collect()) == 30_000
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert "skew=true" in plan

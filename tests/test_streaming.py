@@ -101,7 +101,7 @@ def test_snapshots_bound_what_readers_scan(spark, scratch):
     assert os.path.exists(f"{scratch}/sink/snapshots/upto=4/_SUCCESS")
 
 
-def test_age_band_report_grows_by_increments_across_restarts(spark, scratch):
+def test_age_band_report_stays_right_across_restarts(spark, scratch):
     from spendscope.plans.spend import avg_by_age_group, customer_card_totals, spend_cube
 
     # made-up customers: card A on two rows, B with only unreadable amounts, C without a valid birthday
@@ -127,3 +127,27 @@ def test_age_band_report_grows_by_increments_across_restarts(spark, scratch):
     want = {r["age_group"]: r["average_total"] for r in avg_by_age_group(spend_cube(customer_card_totals(customers, every))).collect()}
     assert {r["age_group"]: r["average_total"] for r in got.collect()} == want
     assert want == {3: (12.5 + 4.0) / 2, 4: 12.5, None: 15.0}
+
+
+def test_age_band_report_ignores_a_file_that_arrives_during_the_run(spark, scratch, monkeypatch):
+    # a made-up customer and purchases
+    customers = spark.createDataFrame(
+        [("0a", "A", "P", "n", "01-01-1990")],
+        "msisdn string, card_id string, province string, name string, birth_day string",
+    )
+    os.makedirs(f"{scratch}/incoming")
+    land(spark, [purchase("A", "100")], PURCHASE, scratch, "f1")
+
+    class LandsAnother(jobs.EpochUpsertSink):
+        def __call__(self, batch, epoch_id):
+            if epoch_id == 0:
+                land(spark, [purchase("A", "50", 2)], PURCHASE, scratch, "f2")
+            super().__call__(batch, epoch_id)
+
+    def report():
+        rows = jobs.stream_avg_spend_by_age_group(spark, f"{scratch}/incoming", customers, f"{scratch}/work").collect()
+        return [(r["age_group"], r["average_total"]) for r in rows]
+
+    monkeypatch.setattr(jobs, "EpochUpsertSink", LandsAnother)
+    assert report() == [(3, 100.0)]
+    assert report() == [(3, 150.0)]
