@@ -28,7 +28,7 @@ PARTITIONS = 6
 CELL_VECTORS = 6_000
 ROUNDS = 2
 AROUND = 48
-HOPS, FRONTIER = 2, 32
+HOPS, FRONTIER = 3, 48
 # Vectors that the projections' medians are taken from.
 SAMPLE = 5_000
 
