@@ -8,8 +8,9 @@ vector, in both directions, are likely neighbours of one another, so they are
 compared among themselves and the better links kept.  Queries walk the graph
 greedily: from the best vectors found so far to the neighbours of those.
 
-Graph and search work on half-precision copies.  What a search returns is
-scored again on the original vectors in double precision.
+Graph and search work on half-precision copies, each scaled by its own largest
+component, so that one large vector takes no precision from the others.  What a
+search returns is scored again on the original vectors in double precision.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ AROUND = 48
 HOPS, FRONTIER = 3, 48
 # Vectors that the projections' medians are taken from.
 SAMPLE = 5_000
+# Sizes against the table's usual one are held in these bounds, where inner products fit single precision.
+LEAST_SIZE, MOST_SIZE = 1e-15, 1e15
 
 
 def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -41,20 +44,31 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> Data
 
 
 def _halves(vectors: DataFrame) -> DataFrame:
-    """``id`` and ``half``, the vector's half-precision bytes, scaled so that no component overflows."""
-    most = vectors.agg(F.max(F.expr("array_max(transform(vector, x -> abs(x)))"))).first()[0] or 1.0
+    """``id`` and ``half``: the vector's size as a float, then its half-precision bytes at size 1.
+
+    The size is the largest component, against the median of all vectors' sizes.
+    """
+    largest = F.expr("array_max(transform(vector, x -> abs(x)))")
+    usual = vectors.agg(F.percentile_approx(largest, 0.5)).first()[0] or 1.0
+
+    def packed(vector: np.ndarray) -> bytes:
+        most = np.abs(vector).max()
+        size = np.float32(min(max(most / usual, LEAST_SIZE), MOST_SIZE))
+        return size.tobytes() + (vector / most).astype(np.float16).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            halves = [(np.asarray(v.values) / most).astype(np.float16).tobytes() for v in batch.column("vector")]
+            halves = [packed(np.asarray(v.values)) for v in batch.column("vector")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(halves, pa.binary())], names=["id", "half"])
 
     return cut_lineage(vectors.mapInArrow(run, "id bigint, half binary"))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors in single precision, at their sizes."""
     parts = column.to_pylist()
-    return np.frombuffer(b"".join(parts), dtype=np.float16).reshape(len(parts), -1).astype(np.float32)
+    both = np.frombuffer(b"".join(parts), dtype=np.float16).reshape(len(parts), -1)
+    return both[:, 2:].astype(np.float32) * both[:, :2].copy().view(np.float32)
 
 
 def _best(links: DataFrame, n: int) -> DataFrame:

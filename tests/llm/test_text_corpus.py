@@ -273,6 +273,19 @@ def test_neighbour_search_finds_most_of_the_nearest(spark):
         assert len(found) == 45 and hits >= least * 20 * 45
 
 
+def test_one_large_vector_leaves_the_others_their_neighbours(spark):
+    vectors = np.random.default_rng(8).standard_normal((400, 16))
+    vectors[7, 3] = 1e8
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    found = defaultdict(set)
+    for r in neighbours.search(table, F.col("id") % 20 == 0).collect():
+        found[r.id].add(r.other)
+    for i, others in found.items():
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        assert others == set(np.argsort(-scores)[:20].tolist())
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     weights = subword_likelihood.vocabulary_scores(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
