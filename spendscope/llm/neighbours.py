@@ -6,7 +6,10 @@ vectors into cells, and within a cell of bounded size everything is compared.
 NN-descent then improves it in rounds of Spark joins: the neighbours of a
 vector, in both directions, are likely neighbours of one another, so they are
 compared among themselves and the better links kept.  Queries walk the graph
-greedily: from the best vectors found so far to the neighbours of those.
+greedily: from the best vectors found so far to the neighbours of those.  They
+start from their links and from the best of larger cells, in more partitions the
+more cells there are, so that a large table hides no more neighbours than a
+small one.
 
 Graph and search work on half-precision copies, each scaled by its own largest
 component, so that one large vector takes no precision from the others.  What a
@@ -30,6 +33,11 @@ CELL_VECTORS = 6_000
 ROUNDS = 2
 AROUND = 48
 HOPS, FRONTIER = 3, 48
+# Cells that queries start from, and the share of near vectors to be met in one of them.
+START_VECTORS, MET = 50_000, 0.93
+# How often a plane leaves a near vector on the same side: at a cosine of 0.43, as between
+# random vectors of 64 dimensions, which are harder to find than real ones.
+SAME_SIDE = 0.64
 # Vectors that the projections' medians are taken from.
 SAMPLE = 5_000
 # Sizes against the table's usual one are held in these bounds, where inner products fit single precision.
@@ -78,10 +86,17 @@ def _best(links: DataFrame, n: int) -> DataFrame:
     return single.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= n).drop("place")
 
 
+def _bits(total: int, size: int) -> int:
+    """How many planes cut ``total`` vectors into cells of at most ``size``."""
+    return max(0, int(np.ceil(np.log2(max(total, 1) / size))))
+
+
 def _cells(halves: DataFrame, partitions: int, size: int, seed: int) -> DataFrame:
-    """Each vector once per partition, with the ``cell`` that it shares with at most about ``size`` others."""
-    total = halves.count()
-    bits = max(0, int(np.ceil(np.log2(max(total, 1) / size))))
+    """Each vector once per partition, with the ``cell`` that it shares with at most about ``size`` others.
+
+    A cell with many more is cut into ``parts``, of which the vector is in ``part``.
+    """
+    bits = _bits(halves.count(), size)
     sample = _matrix(halves.orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow().column("half"))
     planes = np.random.default_rng(seed).standard_normal((partitions, sample.shape[1], bits)).astype(np.float32)
     middle = np.median(sample @ planes, axis=1) if bits else np.zeros((partitions, 0))
@@ -97,7 +112,7 @@ def _cells(halves: DataFrame, partitions: int, size: int, seed: int) -> DataFram
     dealt = halves.mapInArrow(run, "cell bigint, id bigint, half binary")
     # Many equal vectors fall into one cell: it is cut into parts of bounded size.
     parts = dealt.groupBy("cell").agg(F.ceil(F.count("*") / (2 * size)).alias("parts"))
-    return dealt.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts")
+    return dealt.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
 
 
 def _links_within(table: pa.Table, n: int) -> pa.Table:
@@ -168,7 +183,7 @@ def neighbour_graph(
     if halves.count() <= cell:
         all_pairs = halves.withColumn("cell", F.lit(0)).groupBy("cell").applyInArrow(lambda table: _links_within(table, links), schema)
         return cut_lineage(_best(all_pairs, links))
-    cells = _cells(halves, partitions, cell, seed).groupBy("cell", "part")
+    cells = _cells(halves, partitions, cell, seed).drop("parts").groupBy("cell", "part")
     graph = cut_lineage(_best(cells.applyInArrow(lambda table: _links_within(table, links // 2), schema), links))
     for _ in range(rounds):
         around = _best(graph.union(graph.select("other", "id", "score")), AROUND).select("id", "other")
@@ -182,6 +197,33 @@ def neighbour_graph(
     return graph
 
 
+def _starts(halves: DataFrame, queries: Column, n: int, size: int, seed: int = 11) -> DataFrame:
+    """The ``n`` best vectors for each query in every cell that it falls into."""
+    apart = 1 - SAME_SIDE ** _bits(halves.count(), size)
+    partitions = int(np.ceil(np.log(1 - MET) / np.log(apart))) if apart else 1
+    cells = _cells(halves, partitions, size, seed)
+    # A query looks into all parts of its cell.
+    asked = cells.filter(queries).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+
+    def best(table: pa.Table) -> pa.Table:
+        asks = table.column("asks").to_numpy()
+        ids, vectors = table.column("id").to_numpy(), _matrix(table.column("half"))
+        own, others = ids[asks], ids[~asks]
+        wanted, among = vectors[asks], vectors[~asks].T
+        most, found = min(n, len(others)), []
+        for begin in range(0, len(own) if most else 0, 128):
+            scores = wanted[begin : begin + 128] @ among
+            near = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+            found.append((np.repeat(own[begin : begin + 128], most), others[near.ravel()], np.take_along_axis(scores, near, 1).ravel()))
+        columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0)] * 3
+        return pa.table(dict(zip(("id", "other", "score"), map(pa.array, columns), strict=True))).cast(
+            pa.schema([("id", pa.int64()), ("other", pa.int64()), ("score", pa.float32())])
+        )
+
+    both = cells.withColumn("asks", F.lit(False)).unionByName(asked.withColumn("asks", F.lit(True))).drop("parts")
+    return both.groupBy("cell", "part").applyInArrow(best, "id bigint, other bigint, score float")
+
+
 def _scored(pairs: DataFrame, halves: DataFrame) -> DataFrame:
     """The inner products of pairs ``id``, ``other``."""
 
@@ -198,7 +240,10 @@ def _scored(pairs: DataFrame, halves: DataFrame) -> DataFrame:
     )
 
 
-def search(vectors: DataFrame, queries: Column, *, n: int = 20, hops: int = HOPS, frontier: int = FRONTIER, **graph_options) -> DataFrame:
+def search(
+    vectors: DataFrame, queries: Column, *, n: int = 20, hops: int = HOPS, frontier: int = FRONTIER,
+    start_cell: int = START_VECTORS, **graph_options,
+) -> DataFrame:
     """The ``n`` nearest other vectors of the vectors for which ``queries`` (over ``id``) holds.
 
     ``vectors`` has ``id`` and ``vector``, as ``usable_vectors`` gives them,
@@ -212,7 +257,7 @@ def search(vectors: DataFrame, queries: Column, *, n: int = 20, hops: int = HOPS
         return vectors.sparkSession.createDataFrame([], schema)
     halves = _halves(vectors)
     graph = neighbour_graph(halves, **graph_options)
-    found = graph.filter(queries)
+    found = cut_lineage(_best(graph.filter(queries).union(_starts(halves, queries, 2 * n + 1, start_cell)), 4 * n))
     gone = None
     for _ in range(hops):
         open_ = found if gone is None else found.join(gone, ["id", "other"], "left_anti")

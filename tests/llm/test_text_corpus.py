@@ -273,6 +273,16 @@ def test_neighbour_search_finds_most_of_the_nearest(spark):
         assert len(found) == 45 and hits >= least * 20 * 45
 
 
+def test_queries_meet_their_nearest_however_many_cells_there_are(spark):
+    vectors = np.random.default_rng(9).standard_normal((3_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    hits = 0
+    for r in neighbours.search(table, F.col("id") % 20 == 0, hops=0, rounds=0, cell=200, start_cell=200).collect():
+        hits += (vectors @ vectors[r.id] > r.score + 1e-9).sum() <= 20
+    assert hits >= 0.9 * 20 * 150
+
+
 def test_one_large_vector_leaves_the_others_their_neighbours(spark):
     vectors = np.random.default_rng(8).standard_normal((400, 16))
     vectors[7, 3] = 1e8
