@@ -43,8 +43,13 @@ def merge_ranks(definition: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
 
 
+def special_ids(definition: str) -> dict[str, int]:
+    """The ids of the tokens that stand for themselves wherever a text holds their name."""
+    return {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
+
+
 class TokenIds:
-    """Encodes texts as little-endian unsigned 32-bit ids; names of special tokens are ordinary text.
+    """Encodes texts as little-endian unsigned 32-bit ids; the name of a special token gives its id.
 
     Byte-level BPE never merges over the space in front of a word, so a
     text's ids are those of its space-led words in a row.  The first words met
@@ -53,20 +58,21 @@ class TokenIds:
 
     def __init__(self, definition: str):
         ranks = merge_ranks(definition)
-        self.encoding = tiktoken.Encoding("corpus", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("corpus", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special_ids(definition))
+        self.special = re.compile("|".join(map(re.escape, self.encoding.special_tokens_set)) or r"(?!)")
         self.tab = ranks[b"\t"]
         self.known: dict[str, bytes] = {}
 
     def encode_whole(self, text: str) -> bytes:
         """The ids of one text, without the kept words."""
-        ids = array("I", self.encoding.encode_ordinary(text))
+        ids = array("I", self.encoding.encode(text, allowed_special="all"))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        whole = ["\0" in text or _SPACE_RUN.search(text) for text in texts]
+        whole = ["\0" in text or _SPACE_RUN.search(text) or self.special.search(text) for text in texts]
         words = [[] if w else text.replace(" ", "\0 ").split("\0") for text, w in zip(texts, whole, strict=True)]
         new = self._encode_words(set(chain.from_iterable(words)).difference(self.known))
         if len(self.known) < _CACHE_WORDS:

@@ -134,7 +134,6 @@ def test_connected_classes_follow_long_chains(spark):
 def test_packing_places_every_token_once(docs, texts):
     definition = tokenizer_file("byte_bpe_50k.json")
     plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
     ids = [plain.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
     pieces = packing.pieces_of(docs, definition, capacity=64)
     rows = packing.pack(pieces, capacity=64).collect()
@@ -158,6 +157,15 @@ def test_kept_words_give_the_ids_of_the_whole_text(texts):
     assert encode(every) == [encode.encode_whole(t) for t in every]
 
 
+def test_names_of_special_tokens_give_their_ids():
+    definition = tokenizer_file("byte_bpe_50k.json")
+    plain = Tokenizer.from_str(definition)
+    odd = ["one<|endoftext|>two", "a  <|endoftext|> b", "<|endoftext|><|endoftext|>", "<|endoftext|", "x\n<|endoftext|>\n"]
+    want = [plain.encode(t, add_special_tokens=False).ids for t in odd]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in TokenIds(definition)(odd)] == want
+    assert want[0].count(50256) == 1
+
+
 def test_plain_personal_data_matches_the_patterns():
     # Invented addresses and numbers.
     pieces = ["ab.c@x-y.example", "@", "a@b", "a@b.c.d@e.f", "1.2.3.4", "300.1.1.1", "1.2.3.4.5.6.7.8", "4111 1111 1111 1111",
