@@ -40,11 +40,12 @@ _SPELLED = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
 }
 _DIGIT_WORD = "|".join(_SPELLED)
-_DIGIT_WORDS = re.compile(rf"\b(?:{_DIGIT_WORD})\b(?:[ -]+(?:{_DIGIT_WORD})\b){{3,}}", re.IGNORECASE)
+# Not up to an "@": a name in front of it ends at its own word.
+_DIGIT_WORDS = re.compile(rf"\b(?:{_DIGIT_WORD})\b(?:[ -]+(?:{_DIGIT_WORD})\b(?!@))*", re.IGNORECASE)
 _AT = re.compile(r"\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+(?=[A-Za-z0-9-]+(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+)[A-Za-z0-9])", re.IGNORECASE)
 _DOT = re.compile(r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.IGNORECASE)
 # Accented Latin letters and common punctuation disguise nothing.
-_DISGUISE = re.compile(rf"[^\x00-\x7F\u00A1-\u00A9\u00AB\u00AC\u00AE-\u00B1\u00B4-\u00B8\u00BB\u00BF-\u024F\u2010-\u2027]|[\[({{<]\s*(?:at|dot|\.)\s*[\])}}>]|\sdot\s|\b(?:{_DIGIT_WORD})[ -]+(?:{_DIGIT_WORD})\b", re.IGNORECASE)
+_DISGUISE = re.compile(rf"[^\x00-\x7F\u00A1-\u00A9\u00AB\u00AC\u00AE-\u00B1\u00B4-\u00B8\u00BB\u00BF-\u024F\u2010-\u2027]|[\[({{<]\s*(?:at|dot|\.)\s*[\])}}>]|\sdot\s|\b(?:{_DIGIT_WORD})(?:[ -]+(?:{_DIGIT_WORD})\b|[ -]*[0-9.+()\[\]])|[0-9.+()\[\]][ -]*(?:{_DIGIT_WORD})\b", re.IGNORECASE)
 
 Span = tuple[int, int, int]
 

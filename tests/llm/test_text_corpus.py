@@ -191,6 +191,12 @@ def test_plain_personal_data_matches_the_patterns():
         ("write to jo [at] mail [dot] example now", "jo [at] mail [dot] example"),
         ("é write jo at mail dot example", "jo at mail dot example"),
         ("ask ｊｏ@mail.example", "ｊｏ@mail.example"),
+        ("host one nine two dot one six eight dot one dot one is down", "one nine two dot one six eight dot one dot one"),
+        ("host 192.168.one.one is down", "192.168.one.one"),
+        ("call +1 (two zero two) 555-0100 now", "+1 (two zero two) 555-0100"),
+        ("call +one 202 555 0100 now", "+one 202 555 0100"),
+        ("card 4111 1111 1111 111 one, thanks", "4111 1111 1111 111 one"),
+        ("room two one [at] mail [dot] example", "one [at] mail [dot] example"),
         ("call +1 two zero two five five five zero one zero zero", "+1 two zero two five five five zero one zero zero"),
     ],
 )
