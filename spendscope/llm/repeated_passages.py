@@ -3,9 +3,13 @@
 The units are sentences: what stands between line feeds and marks that end a
 sentence.  Each unit is normalised and hashed, the digests are grouped over
 all documents, and the occurrence with the smallest document id and offset
-ranks first.  Later occurrences that follow one another form a passage; a
-passage of enough words is reported with its place in the original text and
-the place of the occurrence that stays.
+ranks first.  Later occurrences that follow one another form a passage.
+
+Passages also begin and end within sentences.  So all runs of as many words as
+a passage needs are hashed and grouped too, and those that stood before are
+joined with the sentences that they meet.  A passage of enough words is
+reported with its place in the original text and the place of the occurrence
+that stays.
 """
 
 from __future__ import annotations
@@ -16,15 +20,20 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendscope.llm.textbatch import BETWEEN_SPACES, Words, shingle_hashes, slices
 from spendscope.sources.files import cut_lineage, read_table, spread
 
 MIN_UNIT_WORDS = 4
 MIN_PASSAGE_WORDS = 25
+# Characters of text whose runs are compared in one bucket.
+BUCKET_CHARS = 8_000_000
 
 _UNIT = re.compile(r"[^\n.!?。！？]+[.!?。！？]*")
+_WORD = re.compile(r"[^ \t-\r]+")
 
 
 def units_of(text: str, min_words: int) -> Iterator[tuple[bytes, int, int, int]]:
@@ -60,18 +69,81 @@ def text_units(docs: DataFrame, min_words: int) -> DataFrame:
     return spread(docs.filter("doc_id is not null").select("doc_id", "text")).mapInArrow(run, schema)
 
 
+def repeated_runs(docs: DataFrame, size: int) -> DataFrame:
+    """Where ``size`` words begin that stood before, in any text: ``doc_id``, ``start`` and the ``first`` place.
+
+    The hashes of all runs are dealt into buckets as packed arrays, so that no row is made per word.
+    """
+    docs = docs.filter("doc_id is not null").select("doc_id", "text")
+    buckets = int((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_CHARS) + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                # Lower-casing goes by code point, so places stay the same.
+                words = Words(pc.utf8_lower(part.column("text")), BETWEEN_SPACES)
+                hashes, bounds = shingle_hashes(words, size)
+                text = np.repeat(np.arange(len(part)), np.diff(bounds))
+                word = np.arange(len(hashes)) - bounds[text] + words.bounds[text]
+                points = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
+                start = (points[words.starts[word]] - points[words.offsets[text]]).astype(np.int32)
+                whole = np.flatnonzero(np.diff(words.bounds)[text] >= size)
+                bucket = (hashes[whole] % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                whole, bucket = whole[order], bucket[order]
+                doc = part.column("doc_id").to_numpy().astype(np.int64)[text]
+                groups = np.split(whole, np.flatnonzero(np.diff(bucket)) + 1) if len(whole) else []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.unique(bucket)), *(pa.array([x[g].tobytes() for g in groups], pa.binary()) for x in (hashes, doc, start))],
+                    names=["bucket", "hashes", "docs", "starts"],
+                )
+
+    def later(table: pa.Table) -> pa.Table:
+        kinds = {"hashes": np.uint64, "docs": np.int64, "starts": np.int32}
+        run, doc, start = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in kinds.items())
+        order = np.lexsort((start, doc, run))
+        run, doc, start = run[order], doc[order], start[order]
+        new = np.concatenate(([True], run[1:] != run[:-1]))
+        first = np.maximum.accumulate(np.where(new, np.arange(len(run)), 0))
+        return pa.table({"doc_id": doc[~new], "start": start[~new], "first_doc": doc[first[~new]], "first_start": start[first[~new]]})
+
+    dealt = spread(docs).mapInArrow(deal, "bucket bigint, hashes binary, docs binary, starts binary")
+    found = dealt.groupBy("bucket").applyInArrow(later, "doc_id bigint, start int, first_doc bigint, first_start int")
+    return found.select("doc_id", "start", F.struct(F.col("first_doc").alias("doc_id"), F.col("first_start").alias("start")).alias("first"))
+
+
+def _joined(text: str, spans: list[tuple], size: int) -> Iterator[tuple]:
+    """Start, end, words and first place of the passages that the spans of one text make up; the end of a run is 0."""
+    places = [m.span() for m in _WORD.finditer(text)]
+    number = {start: i for i, (start, _) in enumerate(places)}
+    passage = None
+    for start, end, words, *first in sorted(spans):
+        if not end:
+            end, words = places[number[start] + size - 1][1], size
+        if passage and (start <= passage[1] or not text[passage[1] : start].strip()):
+            if end > passage[1]:
+                passage[1:3] = end, None
+        else:
+            if passage:
+                yield tuple(passage)
+            passage = [start, end, words, *first]
+    if passage:
+        yield tuple(passage)
+
+
 def repeated_passages(
     docs: DataFrame, *, min_unit_words: int = MIN_UNIT_WORDS, min_words: int = MIN_PASSAGE_WORDS
 ) -> DataFrame:
-    """Passages of ``docs`` (an integer ``doc_id``, ``text``) that occurred before.
+    """Passages of ``docs`` (a unique integer ``doc_id``, ``text``) that occurred before.
 
     Returns ``doc_id``, ``start`` and ``end`` (code points, end exclusive),
     ``n_words``, and where the passage begins in the text that keeps it:
-    ``kept_doc_id`` and ``kept_start``.  Sentences are compared without case
-    and by single spaces.  Those of fewer than ``min_unit_words`` are neither
+    ``kept_doc_id`` and ``kept_start``.  Every run of ``min_words`` words that
+    stood before belongs to a passage, wherever its sentences begin and end,
+    and so do repeated sentences in a row.  Both are compared without case and
+    by single spaces.  Sentences of fewer than ``min_unit_words`` are neither
     compared nor a gap in a passage.  A passage may repeat within one
-    document.  Texts without sentences, null ones and rows without an id have
-    no passages; rows that share an id are one document.
+    document.  Null texts and rows without an id have no passages.
     """
     units = text_units(docs, min_unit_words)
     firsts = cut_lineage(
@@ -82,14 +154,37 @@ def repeated_passages(
     later = units.join(firsts, ["high", "low"]).filter("struct(doc_id, start) <> first")
     # Neighbouring units have neighbouring numbers, so their number less their rank is the same.
     rank = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("number"))
-    return (
+    sentences = (
         later.withColumn("run", F.col("number") - rank)
         .groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").cast("int").alias("n_words"),
              F.min_by("first", "start").alias("first"))
-        .filter(F.col("n_words") >= min_words)
-        .select("doc_id", "start", "end", "n_words", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.start").alias("kept_start"))
+        .drop("run")
     )
+    runs = repeated_runs(docs, min_words).withColumn("end", F.lit(0)).withColumn("n_words", F.lit(0))
+    span = F.struct("start", "end", "n_words", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.start").alias("kept_start"))
+    spans = sentences.unionByName(runs).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("spans")
+            bounds, fields = lists.offsets.to_numpy(), [field.to_numpy() for field in lists.values.flatten()]
+            for i in range(len(batch)):
+                doc, text = batch.column("doc_id")[i].as_py(), batch.column("text")[i].as_py()
+                own = list(zip(*(field[bounds[i] : bounds[i + 1]].tolist() for field in fields), strict=True))
+                rows = []
+                for start, end, words, *first in _joined(text, own, min_words):
+                    words = len(text[start:end].split()) if words is None else words
+                    if words >= min_words:
+                        rows.append((doc, start, end, words, *first))
+                if rows:
+                    columns = zip(*rows, strict=True)
+                    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32())
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+    names = ["doc_id", "start", "end", "n_words", "kept_doc_id", "kept_start"]
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(spans, "doc_id")
+    return texts.mapInArrow(join, "doc_id bigint, start int, end int, n_words bigint, kept_doc_id bigint, kept_start int")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -232,11 +232,20 @@ def test_passages_are_cut_where_they_repeat(spark):
     found = repeated_passages.repeated_passages(docs, min_words=15)
     row, = found.collect()
     assert (row.doc_id, row.kept_doc_id) == (2, 1)
-    assert rows[1][1][row.start : row.end].split() == passage.split(". ", 1)[1].split()
+    assert rows[1][1][row.start : row.end].split() == passage.split()
     left = {r.doc_id: r.text for r in repeated_passages.without_passages(docs, found).collect()}
     assert left[2] == rows[1][1][: row.start] + rows[1][1][row.end :] and left[1] == rows[0][1] and left[4] is None
 
 
+def test_passages_within_sentences_are_found_to_their_edges(spark):
+    # Invented words.
+    words = [f"Wé{i}" for i in range(90)]
+    rows = [(1, "é " + " ".join(words)), (2, "other start, " + " ".join(words[20:60]).upper() + " other end"), (3, " ".join(words[:24]) + " x")]
+    row, = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert rows[1][1][row.start : row.end] == " ".join(words[20:60]).upper()
+    assert (row.doc_id, row.n_words, row.kept_doc_id, row.kept_start) == (2, 40, 1, rows[0][1].index("Wé20"))
+
+
 def test_base_scores_follow_the_word_counts_and_all_cuts_add_up(docs, texts):
     weights = subword_likelihood.vocabulary_scores(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     training = [i % 3 != 0 for i in range(len(texts))]
