@@ -9,9 +9,13 @@ from spendscope.sources.files import cut_lineage
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the smallest node around it."""
+    """Link each node's larger neighbours to the smallest node around it.
+
+    The smallest nodes are written first: a join splits a node with very many
+    neighbours over several tasks only if neither side was aggregated for it.
+    """
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    least = cut_lineage(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
     return both.filter("b > a").join(least, "a").select(F.col("least").alias("a"), "b").distinct()
 
 

@@ -38,6 +38,8 @@ MOST_SMALL, COMPARISON = 24, 50
 COUNTERS = 1 << 16
 # Shingles of documents whose keys a task looks through at once for those that several post.
 TASK_SHINGLES = 1 << 22
+# The least share of links among the pairs of a turn for which another one is worth while.
+JOINING = 0.1
 # Members of a list that are compared with each other in one group.
 BLOCK = 1_000
 
@@ -207,7 +209,7 @@ def _keys(docs: DataFrame, hits: np.ndarray, boundary: int, shingle_words: int,
     return spread(docs).mapInArrow(run, "key bigint, doc_id bigint, n bigint, at bigint, shared boolean, apart bigint")
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _alike(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts' sets are alike."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,6 +225,8 @@ def _alike(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int)
                 alike = pa.array(100 * both >= percent * (n_one + n_other - both))
                 yield pa.RecordBatch.from_arrays([part.column(c).filter(alike) for c in ("a", "b")], names=["a", "b"])
 
+    wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = docs.join(wanted, "doc_id", "left_semi")
     return (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -239,54 +243,55 @@ def _may_link(a: str, b: str, boundary: int, percent: int) -> str:
 
 
 def _pairs_with_one(lists: DataFrame, turn: int, boundary: int, percent: int) -> DataFrame:
-    """Each member of a list with one of them, another one each turn."""
+    """Each node with one other: every list names one of its members, and the most frequent is taken.
+
+    Each turn the lists name other members.
+    """
     member = F.struct("node", "class", "n")
     ones = cut_lineage(lists.groupBy("key").agg(F.min_by(member, F.xxhash64("node", F.lit(turn))).alias("one")))
-    pairs = lists.alias("m").join(ones, "key").filter(_may_link("one", "m", boundary, percent))
-    return pairs.select(F.col("one.node").alias("a"), F.col("m.node").alias("b")).distinct()
+    met = lists.alias("m").join(ones, "key").filter(_may_link("one", "m", boundary, percent))
+    times = met.groupBy(F.col("one.node").alias("a"), F.col("m.node").alias("b")).agg(F.count("*").alias("times"))
+    return times.groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a")).select("a", "b")
 
 
 def _pairs_across(lists: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """All members of a list that are in different classes and can still be alike.
+    """All nodes in different classes that meet in enough lists to be alike.
 
-    A long list is cut into blocks, and two blocks meet in one group.  Where
-    two sets meet first in their orders, what follows bounds how much they
-    share.
+    A long list is cut into blocks, and two blocks meet in one group.  What two
+    sets share is in the lists of both or, in one of them, behind what it
+    posted, which bounds how much it can be.
     """
     blocks = lists.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     cut = cut_lineage(lists.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))))
-    member = F.struct("node", "class", "n", "at", "own")
+    member = F.struct("node", "class", "n", "own")
     left = cut.select("key", F.col("own").alias("i"), F.explode(F.expr("sequence(own, blocks - 1)")).alias("j"), member.alias("x"))
     right = cut.select("key", F.explode(F.expr("sequence(0L, own)")).alias("i"), F.col("own").alias("j"), member.alias("y"))
-    enough = f"{100 + percent} * least(x.n - x.at, y.n - y.at) >= {percent} * (x.n + y.n)"
+    met = left.join(right, ["key", "i", "j"]).filter("x.own < y.own or x.node < y.node").filter(_may_link("x", "y", boundary, percent))
+    larger = F.expr("greatest(x.n, y.n)")
     return (
-        left.join(right, ["key", "i", "j"])
-        .filter("x.own < y.own or x.node < y.node").filter(_may_link("x", "y", boundary, percent)).filter(enough)
-        .select(F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b"))
-        .distinct()
+        met.groupBy(F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b"))
+        .agg(F.count("*").alias("met"), F.first(larger).alias("larger"), F.first(F.expr("x.n + y.n")).alias("total"))
+        .filter(f"{100 + percent} * (met + ceil({percent} * larger / 100) - 1) >= {percent} * total")
+        .select("a", "b")
     )
 
 
-def _links_in_lists(lists: DataFrame, links: DataFrame, texts: DataFrame, boundary: int, shingle_words: int, percent: int) -> DataFrame:
+def _links_in_lists(lists: DataFrame, links: DataFrame, docs: DataFrame, boundary: int, shingle_words: int, percent: int) -> DataFrame:
     """``links`` and those between alike members of the lists, as far as they join classes."""
-    before, turn = float("inf"), 0
+    turn, last = 0, False
     while True:
         classes = connected_classes(links)
         named = lists.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
         several = named.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-        mixed = cut_lineage(named.join(several.select("key"), "key", "left_semi"))
-        # Members in different classes, counted without forming the pairs.
-        sizes = mixed.groupBy("key", "class").agg(F.count("*").cast("double").alias("n"))
-        left = sizes.groupBy("key").agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"))
-        left = left.agg(F.sum("pairs")).first()[0] or 0.0
-        if not left:
-            return links
-        last = left > before / 2
+        mixed = cut_lineage(named.join(cut_lineage(several.select("key")), "key", "left_semi"))
         pairs = _pairs_across(mixed, boundary, percent) if last else _pairs_with_one(mixed, turn, boundary, percent)
-        links = cut_lineage(links.union(_alike(cut_lineage(pairs), texts, shingle_words, percent)))
+        pairs = cut_lineage(pairs)
+        found = cut_lineage(_alike(pairs, docs, shingle_words, percent))
+        links = links.union(found)
         if last:
             return links
-        before, turn = left, turn + 1
+        # Turns with one other go on as long as they join classes.
+        turn, last = turn + 1, found.count() <= JOINING * pairs.count()
 
 
 def shingle_components(
@@ -328,10 +333,8 @@ def shingle_components(
     firsts = cut_lineage(firsts.filter("at = -1 or low < high").select("key", "a"))
     links = cut_lineage(subsets.join(firsts, "key").filter("a <> node").select("a", F.col("node").alias("b")).distinct())
 
-    lists = lists.filter("at >= 0")
-    wanted = broadcast_if_small(lists.select(F.col("node").alias("doc_id")).distinct())
-    texts = cut_lineage(docs.join(wanted, "doc_id", "left_semi"))
-    classes = connected_classes(_links_in_lists(lists, links, texts, boundary, shingle_words, percent))
+    lists = lists.filter("at >= 0").drop("at")
+    classes = connected_classes(_links_in_lists(lists, links, docs, boundary, shingle_words, percent))
 
     found = members.join(classes, "node", "left").select("doc_id", F.coalesce("class", "node").alias("component_id"))
     return sets.join(found, "doc_id", "left").select(
