@@ -8,7 +8,7 @@ copies of one call never travel as many rows), and then grouped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.customers import age_from_birthday, age_group
@@ -16,9 +16,13 @@ from spendscope.functions.parsing import read_day_key
 from spendscope.operators.joins import broadcast_if_small
 from spendscope.functions.timekeys import call_time_keys, day_of_week, hour_of_day, truncate_to_hour, utc_date
 from spendscope.plans.spend import card_spend_totals
-from spendscope.sources.files import job_folder, read_table
+from spendscope.sources.files import cut_lineage, job_folder, read_table
 from spendscope.sources.schemas import CALL_RECORD
 
+DAY_MICROS = 86_400_000_000
+# Starts and ends of calls are added up in order within slices of ten minutes; a day has a whole number of them.
+SLICE_MICROS = 600_000_000
+
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "call_records")
@@ -102,8 +106,9 @@ def customer_activity(customers: DataFrame, purchases: DataFrame, calls: DataFra
     """Purchases by card and calls by phone number of each distinct customer, inactive ones included."""
     return (
         customers.select("msisdn", "card_id").distinct()
-        .join(card_spend_totals(purchases), "card_id", "left")
-        .join(calls_per_customer(calls), "msisdn", "left")
+        # With the totals materialised, Spark can split the customers of a card or number that many share.
+        .join(cut_lineage(card_spend_totals(purchases)), "card_id", "left")
+        .join(cut_lineage(calls_per_customer(calls)), "msisdn", "left")
         .select("msisdn", "card_id", F.coalesce("n_purchases", F.lit(0)).alias("n_purchases"), "total",
                 F.coalesce("n_calls", F.lit(0)).alias("n_calls"), "total_duration_sec")
     )
@@ -245,6 +250,42 @@ def run_distinct_call_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CALL_RECORD).parquet(out)
 
 
+def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
+    """For each UTC date, the most calls in progress at once and the first moment with that many.
+
+    A call adds one at its start and takes one away at its end; each midnight
+    that it runs over is a moment to look at, too.  The changes are added up per
+    moment, then in order within time slices, each of which begins with what the
+    slices before it leave in progress.  Only the slices' sums are ever in one
+    task, at most 52,560 a year.
+    """
+    lasting = _started(calls.where("duration_sec > 0"))
+    start = F.unix_micros("start_datetime")
+    span = lasting.select(start.alias("start"), (start + F.col("duration_sec").cast("long") * 1_000_000).alias("end"))
+    midnight = F.col("start") - F.pmod("start", F.lit(DAY_MICROS)) + DAY_MICROS
+    midnights = F.when(midnight < F.col("end"), F.sequence(midnight, F.col("end") - 1, F.lit(DAY_MICROS))).otherwise(F.array())
+    change = lambda at, n: F.struct(at.alias("at"), F.lit(n).cast("long").alias("n"))
+    changes = F.concat(F.array(change(F.col("start"), 1), change(F.col("end"), -1)), F.transform(midnights, lambda at: change(at, 0)))
+    moments = span.select(F.explode(changes).alias("c")).groupBy("c.at").agg(F.sum("c.n").alias("n"))
+    moments = cut_lineage(moments.withColumn("slice", F.col("at") - F.pmod("at", F.lit(SLICE_MICROS))))
+
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = moments.groupBy("slice").agg(F.sum("n").alias("n"))
+    carried = slices.select("slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("carried"))
+    so_far = Window.partitionBy("slice").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = moments.join(broadcast_if_small(cut_lineage(carried)), "slice").withColumn("calls", F.col("carried") + F.sum("n").over(so_far))
+    day = F.date_from_unix_date(F.expr(f"int((at - pmod(at, {DAY_MICROS})) div {DAY_MICROS})"))
+    peaks = running.groupBy(day.alias("call_date")).agg(F.max(F.struct("calls", (-F.col("at")).alias("before"))).alias("peak"))
+    return peaks.where("peak.calls > 0").select(
+        "call_date", F.col("peak.calls").alias("peak_calls"), F.timestamp_micros(-F.col("peak.before")).alias("peak_at")
+    )
+
+
+def run_peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest moment of each day: most calls in progress at once, and when first."""
+    return peak_concurrent_calls(_calls(spark, data_dir))
+
+
 # Reference SQL (DuckDB over call_records) stating what the jobs return.  Time
 # keys use epoch arithmetic so they do not depend on the session time zone.
 HOUR_START_SQL = "to_timestamp(floor(epoch(start_datetime) / 3600) * 3600)"
@@ -324,3 +365,13 @@ LEFT JOIN (
   GROUP BY msisdn
 ) k ON k.msisdn = c.msisdn
 """
+PEAK_CONCURRENT_CALLS_SQL = f"""
+WITH c AS (SELECT DISTINCT call_id, epoch_us(start_datetime) AS s, epoch_us(start_datetime) + duration_sec::BIGINT * 1000000 AS e
+           FROM call_records WHERE start_datetime IS NOT NULL AND duration_sec > 0),
+     e AS (SELECT s AS moment, 1 AS n FROM c UNION ALL SELECT e, -1 FROM c
+           UNION ALL SELECT unnest(generate_series((s // {DAY_MICROS} + 1) * {DAY_MICROS}, e - 1, {DAY_MICROS})), 0 FROM c),
+     m AS (SELECT moment, sum(sum(n)) OVER (ORDER BY moment) AS calls FROM e GROUP BY moment),
+     r AS (SELECT *, row_number() OVER (PARTITION BY moment // {DAY_MICROS} ORDER BY calls DESC, moment) AS place FROM m)
+SELECT CAST(make_timestamp(moment) AS DATE) AS call_date, CAST(calls AS BIGINT) AS peak_calls, make_timestamp(moment) AS peak_at
+FROM r WHERE place = 1 AND calls > 0
+"""

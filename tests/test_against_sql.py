@@ -80,6 +80,8 @@ CASES = [
     ("total_spent_by_customer", orders.run_total_spent_by_customer, orders.TOTAL_SPENT_BY_CUSTOMER_SQL),
     ("top_customers_by_spend", orders.run_top_customers_by_spend, orders.TOP_CUSTOMERS_BY_SPEND_SQL),
     ("spend_by_product", orders.run_spend_by_product, orders.SPEND_BY_PRODUCT_SQL),
+    ("products_bought_together", orders.run_products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("peak_concurrent_calls", calls.run_peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL),
     ("bottom_k", roundtrips.run_bottom_k, roundtrips.BOTTOM_K_SQL),
     ("csv_inferred_scan", roundtrips.run_csv_inferred_scan, roundtrips.CSV_INFERRED_SCAN_SQL),
     ("csv_schema_scan", roundtrips.run_csv_schema_scan, roundtrips.CSV_SCHEMA_SCAN_SQL),
