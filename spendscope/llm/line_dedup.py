@@ -178,18 +178,21 @@ def drop_repeated_lines(docs: DataFrame, *, min_chars: int = MIN_CHARS) -> DataF
     """
     docs = spread(docs.drop("n_lines", "n_dropped"))
     hashes = cut_lineage(line_hashes(docs, min_chars))
-    drops = repeated_lines(hashes).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("print").alias("_drops"))
+    # Longer than any column of the documents, so that no name clashes.
+    margin = "_" * (1 + max(map(len, docs.columns)))
+    doc, gone = f"{margin}doc", f"{margin}gone"
+    drops = repeated_lines(hashes).groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("print").alias(gone))
     at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, before, dropped = [], [], []
-            for text, drops in zip(batch.column("text").cast(pa.binary()), batch.column("_drops"), strict=True):
+            for text, drops in zip(batch.column("text").cast(pa.binary()), batch.column(gone), strict=True):
                 lines = (text.as_py() or b"").split(b"\n")
                 kept = lines
                 if drops.is_valid:
-                    gone = {p.to_bytes(8, "little", signed=True) for p in drops.as_py()}
-                    kept = [x for x in lines if (line_key(x, min_chars) or b"")[8:] not in gone]
+                    prints = {p.to_bytes(8, "little", signed=True) for p in drops.as_py()}
+                    kept = [x for x in lines if (line_key(x, min_chars) or b"")[8:] not in prints]
                 texts.append(b"\n".join(kept))
                 before.append(len(lines))
                 dropped.append(len(lines) - len(kept))
@@ -200,7 +203,7 @@ def drop_repeated_lines(docs: DataFrame, *, min_chars: int = MIN_CHARS) -> DataF
             )
 
     schema = T.StructType([*docs.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
-    return docs.join(drops, docs.doc_id == drops._id, "left").drop("_id").mapInArrow(keep, schema)
+    return docs.join(drops, F.col("doc_id") == F.col(doc), "left").drop(doc).mapInArrow(keep, schema)
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,24 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return both[:, 2:].astype(np.float32) * both[:, :2].copy().view(np.float32)
 
 
+def _coarse(scores: np.ndarray) -> np.ndarray:
+    """Scores to 15 binary places, more than half-precision components carry.
+
+    Equal vectors then score alike, whatever order their products were added in.
+    """
+    bits = np.ascontiguousarray(scores, dtype=np.float32).view(np.int32)
+    return ((bits + 128) & ~255).view(np.float32)
+
+
+def _nearest(scores: np.ndarray, n: int) -> np.ndarray:
+    """The columns of the ``n`` highest scores of each row, ties to the first columns."""
+    near = np.argpartition(-scores, n - 1, axis=1)[:, :n]
+    least = np.take_along_axis(scores, near, 1).min(axis=1)
+    for row in np.flatnonzero((scores >= least[:, None]).sum(axis=1) > n):
+        near[row] = np.argsort(-scores[row], kind="stable")[:n]
+    return near
+
+
 def _best(links: DataFrame, n: int) -> DataFrame:
     """The ``n`` nearest distinct neighbours of each id."""
     order = Window.partitionBy("id").orderBy(F.desc("score"), "other")
@@ -117,14 +135,15 @@ def _cells(halves: DataFrame, partitions: int, size: int, seed: int) -> DataFram
 
 def _links_within(table: pa.Table, n: int) -> pa.Table:
     """The ``n`` nearest others of each vector of a cell."""
+    table = table.sort_by("id")
     ids, vectors = table.column("id").to_numpy(), _matrix(table.column("half"))
     n = min(n, len(ids) - 1)
     found = []
     for begin in range(0, len(ids) if n else 0, 512):
-        scores = vectors[begin : begin + 512] @ vectors.T
+        scores = _coarse(vectors[begin : begin + 512] @ vectors.T)
         rows = np.arange(len(scores))
         scores[rows, begin + rows] = -np.inf
-        near = np.argpartition(-scores, n - 1, axis=1)[:, :n]
+        near = _nearest(scores, n)
         found.append((np.repeat(ids[begin + rows], n), ids[near.ravel()], np.take_along_axis(scores, near, 1).ravel()))
     own, other, score = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.float32),)
     return pa.table({"id": own, "other": other, "score": score.astype(np.float32)})
@@ -163,7 +182,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             ids[at] = rows.column("other").to_numpy()
             real, worst = np.zeros(ids.shape, dtype=bool), np.full(ids.shape, np.inf, dtype=np.float32)
             real[at], worst[at] = True, rows.column("worst").to_numpy()
-            scores = padded @ padded.transpose(0, 2, 1)
+            scores = _coarse(padded @ padded.transpose(0, 2, 1))
             scores[np.broadcast_to(~real[:, None, :], scores.shape)] = -np.inf
             scores[:, np.arange(most), np.arange(most)] = -np.inf
             n = min(4, most)
@@ -206,14 +225,15 @@ def _starts(halves: DataFrame, queries: Column, n: int, size: int, seed: int = 1
     asked = cells.filter(queries).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
 
     def best(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
         asks = table.column("asks").to_numpy()
         ids, vectors = table.column("id").to_numpy(), _matrix(table.column("half"))
         own, others = ids[asks], ids[~asks]
         wanted, among = vectors[asks], vectors[~asks].T
         most, found = min(n, len(others)), []
         for begin in range(0, len(own) if most else 0, 128):
-            scores = wanted[begin : begin + 128] @ among
-            near = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+            scores = _coarse(wanted[begin : begin + 128] @ among)
+            near = _nearest(scores, most)
             found.append((np.repeat(own[begin : begin + 128], most), others[near.ravel()], np.take_along_axis(scores, near, 1).ravel()))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0)] * 3
         return pa.table(dict(zip(("id", "other", "score"), map(pa.array, columns), strict=True))).cast(
@@ -230,7 +250,7 @@ def _scored(pairs: DataFrame, halves: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                score = (_matrix(batch.column("half")) * _matrix(batch.column("other_half"))).sum(axis=1)
+                score = _coarse((_matrix(batch.column("half")) * _matrix(batch.column("other_half"))).sum(axis=1))
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("other"), pa.array(score)], names=["id", "other", "score"])
 
     return (

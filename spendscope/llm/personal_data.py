@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,8 +34,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Letters of other scripts that look like the ASCII letter below them.
 _LOOKALIKES = str.maketrans(
-    "АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧο",
-    "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXo",
+    "АВЕКМНОРСТХЅІЈаеорсухіјѕһӏԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧαγινορυհոսօցɑɡɩ",
+    "ABEKMHOPCTXSIJaeopcyxijshldqwABEZHIKMNOPTYXayivopuhnuogagi",
 )
 _SPELLED = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
@@ -42,10 +43,10 @@ _SPELLED = {
 _DIGIT_WORD = "|".join(_SPELLED)
 # Not up to an "@": a name in front of it ends at its own word.
 _DIGIT_WORDS = re.compile(rf"\b(?:{_DIGIT_WORD})\b(?:[ -]+(?:{_DIGIT_WORD})\b(?!@))*", re.IGNORECASE)
-_AT = re.compile(r"\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+(?=[A-Za-z0-9-]+(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+)[A-Za-z0-9])", re.IGNORECASE)
+_AT = re.compile(r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+(?=[A-Za-z0-9-]+(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+)[A-Za-z0-9])", re.IGNORECASE)
 _DOT = re.compile(r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.IGNORECASE)
 # Accented Latin letters and common punctuation disguise nothing.
-_DISGUISE = re.compile(rf"[^\x00-\x7F\u00A1-\u00A9\u00AB\u00AC\u00AE-\u00B1\u00B4-\u00B8\u00BB\u00BF-\u024F\u2010-\u2027]|[\[({{<]\s*(?:at|dot|\.)\s*[\])}}>]|\sdot\s|\b(?:{_DIGIT_WORD})(?:[ -]+(?:{_DIGIT_WORD})\b|[ -]*[0-9.+()\[\]])|[0-9.+()\[\]][ -]*(?:{_DIGIT_WORD})\b", re.IGNORECASE)
+_DISGUISE = re.compile(rf"[^\x00-\x7F\u00A1-\u00A9\u00AB\u00AC\u00AE-\u00B1\u00B4-\u00B8\u00BB\u00BF-\u024F\u2010-\u2027]|[\[({{<]\s*(?:at|dot|\.|@)\s*[\])}}>]|\sdot\s|\b(?:{_DIGIT_WORD})(?:[ -]+(?:{_DIGIT_WORD})\b|[ -]*[0-9.+()\[\]])|[0-9.+()\[\]][ -]*(?:{_DIGIT_WORD})\b", re.IGNORECASE)
 
 Span = tuple[int, int, int]
 
@@ -144,10 +145,15 @@ def disguised_spans(text: str) -> list[Span]:
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """The plain spans, and all spans: a disguised one counts if it meets no plain one."""
+    """The plain spans, and all spans: a disguised one counts unless a plain one of its kind covers it."""
     plain = plain_spans(text)
-    taken = [(a, b) for a, b, _ in plain]
-    more = [s for s in disguised_spans(text) if all(s[1] <= a or b <= s[0] for a, b in taken)]
+    starts, ends = [[[s[side] for s in plain if s[2] == kind] for kind in range(len(KINDS))] for side in (0, 1)]
+    more = []
+    for a, b, kind in disguised_spans(text):
+        # Plain spans of a kind never overlap, so only the last one that begins in time can cover it.
+        last = bisect_right(starts[kind], a) - 1
+        if last < 0 or ends[kind][last] < b:
+            more.append((a, b, kind))
     return plain, sorted(plain + more, key=lambda s: (s[0], s[2]))
 
 

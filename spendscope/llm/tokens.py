@@ -21,6 +21,8 @@ _SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
 # Words that stay apart when they are encoded in one text with tabs between them.
 _JOINS = re.compile(r" ?\S(?:[^\t]*\S)?").fullmatch
 _CACHE_WORDS = 400_000
+# White space in a run too long for the pattern's engine, as the pattern understands it.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,8 +66,18 @@ class TokenIds:
         self.known: dict[str, bytes] = {}
 
     def encode_whole(self, text: str) -> bytes:
-        """The ids of one text, without the kept words."""
-        ids = array("I", self.encoding.encode(text, allowed_special="all"))
+        """The ids of one text, without the kept words.
+
+        A very long run of white space is one piece, up to its last character,
+        which belongs to what follows.
+        """
+        ids, done = array("I"), 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids.extend(self.encoding.encode(text[done : run.start()], allowed_special="all"))
+            ids.extend(self.encoding._encode_single_piece(text[run.start() : end]))
+            done = end
+        ids.extend(self.encoding.encode(text[done:], allowed_special="all"))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()

@@ -20,7 +20,7 @@ from spendscope.llm import (
 from spendscope.llm.components import connected_classes
 from spendscope.llm.tokens import TokenIds, tokenizer_file
 
-SCHEMA = "doc_id long, text string, n_words string, drops int"
+SCHEMA = "doc_id long, text string, n_words string, drops int, _id int, _drops int, `_rejected` int"
 
 
 def lower(text):
@@ -45,7 +45,7 @@ def texts():
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    return spark.createDataFrame([(i, t, "other", 1) for i, t in enumerate(texts)], SCHEMA).repartition(3)
+    return spark.createDataFrame([(i, t, "other", 1, 2, 3, 4) for i, t in enumerate(texts)], SCHEMA).repartition(3)
 
 
 def test_benchmark_windows_match_a_plain_search(spark, docs, texts):
@@ -166,6 +166,14 @@ def test_names_of_special_tokens_give_their_ids():
     assert want[0].count(50256) == 1
 
 
+def test_very_long_white_space_gives_the_ids_of_the_tokenizer():
+    definition = tokenizer_file("byte_bpe_50k.json")
+    plain = Tokenizer.from_str(definition)
+    odd = ["a" + " " * 2_000_000 + "b", " " * 30_000, "x\n" + "\n" * 20_000 + "y z", "\t" * 12_000 + "<|endoftext|> " + " " * 10_001]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in TokenIds(definition)(odd)]
+    assert got == [plain.encode(t, add_special_tokens=False).ids for t in odd]
+
+
 def test_plain_personal_data_matches_the_patterns():
     # Invented addresses and numbers.
     pieces = ["ab.c@x-y.example", "@", "a@b", "a@b.c.d@e.f", "1.2.3.4", "300.1.1.1", "1.2.3.4.5.6.7.8", "4111 1111 1111 1111",
@@ -190,6 +198,7 @@ def test_plain_personal_data_matches_the_patterns():
     [
         ("write to jo [at] mail [dot] example now", "jo [at] mail [dot] example"),
         ("é write jo at mail dot example", "jo at mail dot example"),
+        ("write jo[@]mail[.]example", "jo[@]mail[.]example"),
         ("ask ｊｏ@mail.example", "ｊｏ@mail.example"),
         ("host one nine two dot one six eight dot one dot one is down", "one nine two dot one six eight dot one dot one"),
         ("host 192.168.one.one is down", "192.168.one.one"),
@@ -331,3 +340,24 @@ def test_empty_tables_give_empty_results(spark):
         neighbours.search(neighbours.usable_vectors(spark.createDataFrame([], "i long, v array<float>"), "i", "v"), F.lit(True)),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_a_disguised_address_stands_beside_the_plain_part_of_it():
+    # An invented address with two Cyrillic letters in front.
+    plain, every = personal_data.find_spans("to раypal@mail.example, jo@mail.example")
+    assert plain == [(5, 22, 0), (24, 39, 0)]
+    assert every == [(3, 22, 0), (5, 22, 0), (24, 39, 0)]
+
+
+def test_many_addresses_in_one_text_take_no_longer_each():
+    plain, every = personal_data.find_spans("jo@mail.example " * 100_000 + "jo at mail dot example")
+    assert len(plain) == 100_000 and len(every) == 100_001
+
+
+def test_equal_vectors_are_ranked_by_id(spark):
+    rng = np.random.default_rng(8)
+    same = rng.standard_normal(16).tolist()
+    rows = [(i, same) for i in range(300)] + [(i, (rng.standard_normal(16) / 9).tolist()) for i in range(300, 500)]
+    table = spark.createDataFrame(rows, "id long, vector array<double>").repartition(6)
+    found = neighbours.search(table, F.col("id") == 150).orderBy("rank")
+    assert [r.other for r in found.collect()] == list(range(20))
