@@ -37,8 +37,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that an earlier one holds."""
-    kept = drop_repeated_lines(docs)
+    """The documents without the lines that an earlier one holds; those that lose all their text that way go."""
+    kept = drop_repeated_lines(docs).filter(r"n_dropped = 0 or text rlike '\\S'")
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(docs.columns)
