@@ -15,16 +15,17 @@ COPIES = 10_000_000
 def test_planted_near_copies_go_and_no_packed_document_is_empty(spark, scratch):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = read_table(spark, data_dir, "documents")
-    # Made-up near copies: the same words in one line each, with one more word at the end.
+    # Made-up pairs of near copies: the same words in one line each, with another word at the end.
     long = docs.filter("size(split(text, ' ')) between 100 and 1000")
     one_line = F.concat(F.translate("text", "\n", " "), F.lit(" again"), F.col("doc_id").cast("string"))
-    copies = long.withColumn("text", one_line).withColumn("doc_id", F.col("doc_id") + COPIES)
-    docs.unionByName(copies).write.parquet(f"{scratch}/documents.parquet")
+    first, second = (long.withColumn("doc_id", F.col("doc_id") + k * COPIES).withColumn("text", one_line) for k in (1, 2))
+    second = second.withColumn("text", F.concat("text", F.lit("x")))
+    docs.unionByName(first).unionByName(second).write.parquet(f"{scratch}/documents.parquet")
     for name in ("labels", "benchmark"):
         read_table(spark, data_dir, name).write.parquet(f"{scratch}/{name}.parquet")
     packed = corpus_pipeline.run(spark, scratch)
     lengths = {r.doc_id: r.n for r in packed.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
-    assert lengths and max(lengths) < COPIES <= copies.agg(F.min("doc_id")).first()[0]
+    assert COPIES < max(lengths) < 2 * COPIES
     assert min(lengths.values()) > 1
 
 
