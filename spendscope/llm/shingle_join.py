@@ -16,6 +16,7 @@ are compared with each other, and only across classes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import combinations
 from math import comb
@@ -42,6 +43,8 @@ TASK_SHINGLES = 1 << 22
 JOINING = 0.1
 # Members of a list that are compared with each other in one group.
 BLOCK = 1_000
+# Nodes in a group whose partners are compared together, and pairs that share a task's group at least.
+GROUP_NODES, BUCKET_PAIRS = 256, 500
 
 
 def least_shared(a: int, b: int, percent: int) -> int:
@@ -98,7 +101,7 @@ def digests(hashes: np.ndarray, owner: np.ndarray, n: int, seed: int) -> np.ndar
 def _measured(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, np.ndarray]:
     """``doc_id``, set size ``n`` and a 128-bit digest of every document, and the hits of each counter.
 
-    Both come from one pass over the texts; a task adds its counters at its end.
+    Both come from one pass over the texts; a task adds its counters, compressed, at its end.
     """
     blocks = 16
 
@@ -114,7 +117,7 @@ def _measured(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, np.ndarra
                     [part.column("doc_id"), pa.array(n), high, low, pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
                     names=["doc_id", "n", "high", "low", "block", "hits"],
                 )
-        cut = pa.array([part.tobytes() for part in np.split(hits, blocks)])
+        cut = pa.array([zlib.compress(part.tobytes(), 1) for part in np.split(hits, blocks)])
         none = pa.nulls(blocks, pa.int64())
         yield pa.RecordBatch.from_arrays(
             [none, none, none, none, pa.array(range(blocks), pa.int32()), cut], names=["doc_id", "n", "high", "low", "block", "hits"]
@@ -124,7 +127,7 @@ def _measured(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, np.ndarra
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, hits in zip(batch.column("block").to_pylist(), batch.column("hits").to_pylist(), strict=True):
-                total[block] = total.get(block, 0) + np.frombuffer(hits, dtype=np.int64)
+                total[block] = total.get(block, 0) + np.frombuffer(zlib.decompress(hits), dtype=np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], names=["block", "hits"]
         )
@@ -210,28 +213,28 @@ def _keys(docs: DataFrame, hits: np.ndarray, boundary: int, shingle_words: int,
 
 
 def _alike(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts' sets are alike."""
+    """The pairs ``a``, ``b`` whose texts' sets are alike.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text_a"):
-                (one, of_one, n_one), (other, of_other, n_other) = (
-                    distinct_shingles(part.column(c), shingle_words) for c in ("text_a", "text_b")
-                )
-                # A hash that is the same for equal shingles of one pair only.
-                one, other = (h ^ mix(o.astype(np.uint64) + np.uint64(1)) for h, o in ((one, of_one), (other, of_other)))
-                _, at, _ = np.intersect1d(one, other, assume_unique=True, return_indices=True)
-                both = np.bincount(of_one[at], minlength=part.num_rows)
-                alike = pa.array(100 * both >= percent * (n_one + n_other - both))
-                yield pa.RecordBatch.from_arrays([part.column(c).filter(alike) for c in ("a", "b")], names=["a", "b"])
-
-    wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    texts = docs.join(wanted, "doc_id", "left_semi")
-    return (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(run, "a bigint, b bigint")
-    )
+    The nodes are dealt into groups, and pairs between the same two groups are
+    compared together, so that a text with many partners travels once for each
+    group of them and not for each partner.
+    """
+
+    def compare(own: pa.Table, texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("doc_id")
+        hashes, _, sizes = distinct_shingles(pa.concat_arrays(texts.column("text").chunks), shingle_words)
+        sets = np.split(hashes, np.cumsum(sizes)[:-1])
+        a, b = (np.searchsorted(texts.column("doc_id").to_numpy(), own.column(c).to_numpy()) for c in ("a", "b"))
+        both = np.array([len(np.intersect1d(sets[x], sets[y], assume_unique=True)) for x, y in zip(a, b, strict=True)], dtype=np.int64)
+        return own.select(["a", "b"]).filter(pa.array(100 * both >= percent * (sizes[a] + sizes[b] - both)))
+
+    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    groups, buckets = -(-wanted.count() // GROUP_NODES) or 1, -(-pairs.count() // BUCKET_PAIRS) or 1
+    group = lambda node: F.pmod(F.xxhash64(node), F.lit(groups))
+    dealt = cut_lineage(pairs.withColumn("bucket", F.pmod(F.xxhash64(group("a"), group("b")), F.lit(buckets))))
+    needed = cut_lineage(dealt.select(F.col("bucket").alias("of"), F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = docs.join(broadcast_if_small(wanted), "doc_id", "left_semi").join(needed, "doc_id").select("of", "doc_id", "text")
+    return dealt.groupBy("bucket").cogroup(texts.groupBy("of")).applyInArrow(compare, "a bigint, b bigint")
 
 
 def _may_link(a: str, b: str, boundary: int, percent: int) -> str:
@@ -255,7 +258,7 @@ def _pairs_with_one(lists: DataFrame, turn: int, boundary: int, percent: int) ->
 
 
 def _pairs_across(lists: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """All nodes in different classes that meet in enough lists to be alike.
+    """All nodes in different classes that ``met`` in enough lists to be alike.
 
     A long list is cut into blocks, and two blocks meet in one group.  What two
     sets share is in the lists of both or, in one of them, behind what it
@@ -272,26 +275,41 @@ def _pairs_across(lists: DataFrame, boundary: int, percent: int) -> DataFrame:
         met.groupBy(F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b"))
         .agg(F.count("*").alias("met"), F.first(larger).alias("larger"), F.first(F.expr("x.n + y.n")).alias("total"))
         .filter(f"{100 + percent} * (met + ceil({percent} * larger / 100) - 1) >= {percent} * total")
-        .select("a", "b")
+        .select("a", "b", "met")
     )
 
 
+def _between_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose nodes are still in different classes."""
+    for side in ("a", "b"):
+        named = classes.select(F.col("node").alias(side), F.col("class").alias(f"class_{side}"))
+        pairs = pairs.join(named, side, "left").withColumn(f"class_{side}", F.coalesce(f"class_{side}", side))
+    return pairs.filter("class_a <> class_b").select("a", "b")
+
+
 def _links_in_lists(lists: DataFrame, links: DataFrame, docs: DataFrame, boundary: int, shingle_words: int, percent: int) -> DataFrame:
-    """``links`` and those between alike members of the lists, as far as they join classes."""
-    turn, last = 0, False
-    while True:
+    """``links`` and those between alike members of the lists, as far as they join classes.
+
+    Each node is compared with one other member of its lists, in turns that go on
+    as long as they join classes; then with the one it meets most often among all
+    that can be alike; then with every one that is still in another class.
+    """
+    turn, joins = 0, True
+    while joins:
         classes = connected_classes(links)
         named = lists.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
         several = named.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
         mixed = cut_lineage(named.join(cut_lineage(several.select("key")), "key", "left_semi"))
-        pairs = _pairs_across(mixed, boundary, percent) if last else _pairs_with_one(mixed, turn, boundary, percent)
-        pairs = cut_lineage(pairs)
+        pairs = cut_lineage(_pairs_with_one(mixed, turn, boundary, percent))
         found = cut_lineage(_alike(pairs, docs, shingle_words, percent))
-        links = links.union(found)
-        if last:
-            return links
-        # Turns with one other go on as long as they join classes.
-        turn, last = turn + 1, found.count() <= JOINING * pairs.count()
+        links, joins = links.union(found), found.count() > JOINING * pairs.count()
+        turn += 1
+
+    pairs = cut_lineage(_pairs_across(mixed, boundary, percent))
+    nearest = cut_lineage(pairs.groupBy("b").agg(F.max_by("a", F.struct("met", "a")).alias("a")).select("a", "b"))
+    links = links.union(cut_lineage(_alike(nearest, docs, shingle_words, percent)))
+    rest = cut_lineage(_between_classes(pairs.join(nearest, ["a", "b"], "left_anti"), connected_classes(links)))
+    return links.union(cut_lineage(_alike(rest, docs, shingle_words, percent)))
 
 
 def shingle_components(
