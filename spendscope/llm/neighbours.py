@@ -1,16 +1,17 @@
 """Nearest neighbours by inner product through a neighbour graph.
 
-The graph links every vector to its nearest known ones.  It starts from
-several random partitions: sign patterns of random projections deal the
-vectors into cells, and within a cell of bounded size everything is compared.
-NN-descent then improves it in rounds of Spark joins: the neighbours of a
-vector, in both directions, are likely neighbours of one another, so they are
-compared among themselves and the better links kept.  Queries walk the graph
-greedily: from the best vectors found so far to the neighbours of those.  They
-start from their links and from the best of larger cells, in more partitions the
-more cells there are, so that a large table hides no more neighbours than a
-small one.
-
+The graph links every vector to its nearest known ones.  Its first links come
+from a few random partitions: sign patterns of random projections deal the
+vectors into small cells, within which they are compared.  NN-descent then
+improves them in rounds of Spark joins: the neighbours of a vector, in both
+directions, are likely neighbours of one another, so they are compared among
+themselves and the better links kept, until most links stay.
+
+Queries walk the graph greedily.  Each keeps a beam of the best vectors found so
+far, starts with its own links and looks at the neighbours of those in the beam,
+until nothing in it is left to look at.
+
+Equal vectors are one node of the graph, which stands for all of their ids.
 Graph and search work on half-precision copies, each scaled by its own largest
 component, so that one large vector takes no precision from the others.  What a
 search returns is scored again on the original vectors in double precision.
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,15 +31,13 @@ from spendscope.sources.files import cut_lineage, read_table, spread
 
 LINKS = 32
 PARTITIONS = 6
-CELL_VECTORS = 6_000
-ROUNDS = 2
+CELL_VECTORS = 1_000
+# Neighbours, in both directions, that are compared among themselves and that a search looks at.
 AROUND = 48
-HOPS, FRONTIER = 3, 48
-# Cells that queries start from, and the share of near vectors to be met in one of them.
-START_VECTORS, MET = 50_000, 0.93
-# How often a plane leaves a near vector on the same side: at a cosine of 0.43, as between
-# random vectors of 64 dimensions, which are harder to find than real ones.
-SAME_SIDE = 0.64
+# Improvement ends with the round in which less than this share of the links is new.
+SETTLED = 0.5
+# The best vectors that a query keeps while it searches.
+BEAM = 200
 # Vectors that the projections' medians are taken from.
 SAMPLE = 5_000
 # Sizes against the table's usual one are held in these bounds, where inner products fit single precision.
@@ -104,17 +104,12 @@ def _best(links: DataFrame, n: int) -> DataFrame:
     return single.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= n).drop("place")
 
 
-def _bits(total: int, size: int) -> int:
-    """How many planes cut ``total`` vectors into cells of at most ``size``."""
-    return max(0, int(np.ceil(np.log2(max(total, 1) / size))))
-
-
 def _cells(halves: DataFrame, partitions: int, size: int, seed: int) -> DataFrame:
     """Each vector once per partition, with the ``cell`` that it shares with at most about ``size`` others.
 
-    A cell with many more is cut into ``parts``, of which the vector is in ``part``.
+    A cell with many more is cut into parts, of which the vector is in ``part``.
     """
-    bits = _bits(halves.count(), size)
+    bits = max(0, int(np.ceil(np.log2(max(halves.count(), 1) / size))))
     sample = _matrix(halves.orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow().column("half"))
     planes = np.random.default_rng(seed).standard_normal((partitions, sample.shape[1], bits)).astype(np.float32)
     middle = np.median(sample @ planes, axis=1) if bits else np.zeros((partitions, 0))
@@ -128,9 +123,9 @@ def _cells(halves: DataFrame, partitions: int, size: int, seed: int) -> DataFram
                 yield pa.RecordBatch.from_arrays([cell, *batch.columns], names=["cell", "id", "half"])
 
     dealt = halves.mapInArrow(run, "cell bigint, id bigint, half binary")
-    # Many equal vectors fall into one cell: it is cut into parts of bounded size.
+    # Many similar vectors fall into one cell: it is cut into parts of bounded size.
     parts = dealt.groupBy("cell").agg(F.ceil(F.count("*") / (2 * size)).alias("parts"))
-    return dealt.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    return dealt.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts")
 
 
 def _links_within(table: pa.Table, n: int) -> pa.Table:
@@ -185,7 +180,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             scores = _coarse(padded @ padded.transpose(0, 2, 1))
             scores[np.broadcast_to(~real[:, None, :], scores.shape)] = -np.inf
             scores[:, np.arange(most), np.arange(most)] = -np.inf
-            n = min(4, most)
+            n = min(8, most)
             near = np.argpartition(-scores, n - 1, axis=2)[:, :, :n]
             near_scores = np.take_along_axis(scores, near, 2)
             g, i, k = np.nonzero(near_scores > worst[:, :, None])
@@ -194,75 +189,78 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             )
 
 
+def _around(graph: DataFrame) -> DataFrame:
+    """The nearest neighbours of each vector among those that it links to or that link to it."""
+    return _best(graph.union(graph.select("other", "id", "score")), AROUND).select("id", "other")
+
+
 def neighbour_graph(
-    halves: DataFrame, *, links: int = LINKS, partitions: int = PARTITIONS, cell: int = CELL_VECTORS, rounds: int = ROUNDS, seed: int = 5
+    halves: DataFrame, *, links: int = LINKS, partitions: int = PARTITIONS, cell: int = CELL_VECTORS, settled: float = SETTLED, seed: int = 5
 ) -> DataFrame:
     """``id``, ``other`` and ``score`` of the nearest neighbours that NN-descent finds for every vector."""
     schema = "id bigint, other bigint, score float"
-    if halves.count() <= cell:
-        all_pairs = halves.withColumn("cell", F.lit(0)).groupBy("cell").applyInArrow(lambda table: _links_within(table, links), schema)
-        return cut_lineage(_best(all_pairs, links))
-    cells = _cells(halves, partitions, cell, seed).drop("parts").groupBy("cell", "part")
-    graph = cut_lineage(_best(cells.applyInArrow(lambda table: _links_within(table, links // 2), schema), links))
-    for _ in range(rounds):
-        around = _best(graph.union(graph.select("other", "id", "score")), AROUND).select("id", "other")
+    cells = _cells(halves, partitions, cell, seed).groupBy("cell", "part")
+    graph = cut_lineage(_best(cells.applyInArrow(lambda table: _links_within(table, links), schema), links))
+    while True:
         # A full list admits only what beats its last entry.
         worst = graph.groupBy(F.col("id").alias("other")).agg(
             F.when(F.count("*") >= links, F.min("score")).otherwise(F.lit(float("-inf"))).cast("float").alias("worst")
         )
         known = halves.select(F.col("id").alias("other"), "half").join(worst, "other", "left").fillna({"worst": float("-inf")})
-        better = around.join(known, "other").repartition("id").sortWithinPartitions("id").select("id", "other", "half", "worst")
-        graph = cut_lineage(_best(graph.union(better.mapInArrow(_compare_neighbours, schema)), links))
-    return graph
-
-
-def _starts(halves: DataFrame, queries: Column, n: int, size: int, seed: int = 11) -> DataFrame:
-    """The ``n`` best vectors for each query in every cell that it falls into."""
-    apart = 1 - SAME_SIDE ** _bits(halves.count(), size)
-    partitions = int(np.ceil(np.log(1 - MET) / np.log(apart))) if apart else 1
-    cells = _cells(halves, partitions, size, seed)
-    # A query looks into all parts of its cell.
-    asked = cells.filter(queries).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-
-    def best(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        asks = table.column("asks").to_numpy()
-        ids, vectors = table.column("id").to_numpy(), _matrix(table.column("half"))
-        own, others = ids[asks], ids[~asks]
-        wanted, among = vectors[asks], vectors[~asks].T
-        most, found = min(n, len(others)), []
-        for begin in range(0, len(own) if most else 0, 128):
-            scores = _coarse(wanted[begin : begin + 128] @ among)
-            near = _nearest(scores, most)
-            found.append((np.repeat(own[begin : begin + 128], most), others[near.ravel()], np.take_along_axis(scores, near, 1).ravel()))
-        columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0)] * 3
-        return pa.table(dict(zip(("id", "other", "score"), map(pa.array, columns), strict=True))).cast(
-            pa.schema([("id", pa.int64()), ("other", pa.int64()), ("score", pa.float32())])
-        )
-
-    both = cells.withColumn("asks", F.lit(False)).unionByName(asked.withColumn("asks", F.lit(True))).drop("parts")
-    return both.groupBy("cell", "part").applyInArrow(best, "id bigint, other bigint, score float")
-
+        better = _around(graph).join(known, "other").repartition("id").sortWithinPartitions("id").select("id", "other", "half", "worst")
+        before, graph = graph, cut_lineage(_best(graph.union(better.mapInArrow(_compare_neighbours, schema)), links))
+        if graph.join(before, ["id", "other"], "left_anti").count() <= settled * graph.count():
+            return graph
 
-def _scored(pairs: DataFrame, halves: DataFrame) -> DataFrame:
-    """The inner products of pairs ``id``, ``other``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                score = _coarse((_matrix(batch.column("half")) * _matrix(batch.column("other_half"))).sum(axis=1))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("other"), pa.array(score)], names=["id", "other", "score"])
-
-    return (
-        pairs.join(halves.select(F.col("id").alias("other"), F.col("half").alias("other_half")), "other")
-        .join(halves, "id")
-        .mapInArrow(run, "id bigint, other bigint, score float")
-    )
+def _look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The neighbours of the vectors that queries look at, where they are better than the end of the query's beam."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 1_000):
+            rows = batch.slice(begin, 1_000)
+            near = rows.column("others")
+            n = near.value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(n)), n)
+            id_, others = rows.column("id").to_numpy()[row], near.flatten().to_numpy()
+            scores = _coarse(np.einsum("ij,ij->i", _matrix(rows.column("halves").flatten()), _matrix(rows.column("half"))[row]))
+            better = (scores >= rows.column("least").to_numpy()[row]) & (id_ != others)
+            yield pa.RecordBatch.from_arrays([pa.array(x[better]) for x in (id_, others, scores)], names=["id", "other", "score"])
+
+
+def greedy_search(halves: DataFrame, graph: DataFrame, wanted: DataFrame, *, beam: int = BEAM) -> DataFrame:
+    """``id``, ``other`` and ``score`` of the best vectors that a walk through the graph finds for each ``id`` of ``wanted``.
+
+    Each vector is kept once with all of its neighbours' halves, in the
+    partitions that every step of the walk joins with.
+    """
+    spark = halves.sparkSession
+    vectors = halves.select(F.col("id").alias("other"), "half")
+    around = _around(graph).join(vectors, "other").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
+    near = around.groupBy(F.col("id").alias("at")).agg(F.collect_list(F.struct("other", "half")).alias("near"))
+    near = near.select("at", F.col("near.other").alias("others"), F.col("near.half").alias("halves")).persist(StorageLevel.DISK_ONLY)
+    asking = cut_lineage(halves.join(wanted, "id", "left_semi"))
+    beams = Window.partitionBy("id")
+    new, found = graph.join(wanted, "id", "left_semi"), None
+    while True:
+        fresh = new.withColumn("open", F.lit(True))
+        every = fresh if found is None else fresh.union(found.select("id", "other", "score", F.lit(False)))
+        # What was looked at once stays closed.
+        single = every.groupBy("id", "other").agg(F.max("score").alias("score"), F.min("open").alias("open"))
+        best = single.withColumn("place", F.row_number().over(beams.orderBy(F.desc("score"), "other"))).filter(F.col("place") <= beam)
+        # A full beam admits only what beats its end.
+        least = F.when(F.count("*").over(beams) >= beam, F.min("score").over(beams)).otherwise(F.lit(float("-inf")))
+        found = cut_lineage(best.withColumn("least", least.cast("float")).drop("place"))
+        looks = found.filter("open").select("id", F.col("other").alias("at"), "least")
+        if looks.isEmpty():
+            near.unpersist()
+            return found.select("id", "other", "score")
+        new = looks.join(asking, "id").join(near, "at").select("id", "half", "least", "others", "halves").mapInArrow(
+            _look_around, "id bigint, other bigint, score float"
+        )
 
 
 def search(
-    vectors: DataFrame, queries: Column, *, n: int = 20, hops: int = HOPS, frontier: int = FRONTIER,
-    start_cell: int = START_VECTORS, **graph_options,
+    vectors: DataFrame, queries: Column, *, n: int = 20, beam: int = BEAM, **graph_options
 ) -> DataFrame:
     """The ``n`` nearest other vectors of the vectors for which ``queries`` (over ``id``) holds.
 
@@ -272,33 +270,34 @@ def search(
     fewer vectors.  Of rows that share an id one counts.
     """
     vectors = cut_lineage(spread(vectors).dropDuplicates(["id"]))
-    schema = "id bigint, rank int, other bigint, score double"
     if vectors.isEmpty():
-        return vectors.sparkSession.createDataFrame([], schema)
-    halves = _halves(vectors)
-    graph = neighbour_graph(halves, **graph_options)
-    found = cut_lineage(_best(graph.filter(queries).union(_starts(halves, queries, 2 * n + 1, start_cell)), 4 * n))
-    gone = None
-    for _ in range(hops):
-        open_ = found if gone is None else found.join(gone, ["id", "other"], "left_anti")
-        front = _best(open_, frontier).select("id", "other")
-        gone = front if gone is None else gone.union(front)
-        beyond = front.join(graph.select(F.col("id").alias("other"), F.col("other").alias("next")), "other")
-        beyond = beyond.select("id", F.col("next").alias("other")).filter("id <> other").distinct()
-        new = _scored(beyond.join(found, ["id", "other"], "left_anti"), halves)
-        found = cut_lineage(_best(found.union(new), 4 * n))
-        gone = cut_lineage(gone)
+        return vectors.sparkSession.createDataFrame([], "id bigint, rank int, other bigint, score double")
+    # A node keeps as many ids of equal vectors as an answer can hold, and the query itself.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    nodes = vectors.withColumn("copy", copy).filter(F.col("copy") <= n + 1).groupBy("vector").agg(
+        F.min("id").alias("node"), F.collect_list("id").alias("ids")
+    )
+    nodes = cut_lineage(nodes)
+    asked = cut_lineage(vectors.filter(queries).join(nodes, "vector").select("id", "node"))
+    wanted = asked.select(F.col("node").alias("id")).distinct()
+    halves = _halves(nodes.select(F.col("node").alias("id"), "vector"))
+    found = greedy_search(halves, neighbour_graph(halves, **graph_options), wanted, beam=beam)
 
     exact = F.expr("aggregate(zip_with(vector, other_vector, (a, b) -> a * b), 0D, (s, x) -> s + x)")
-    order = Window.partitionBy("id").orderBy(F.desc("score"), "other")
+    order = Window.partitionBy("node").orderBy(F.desc("score"), "other")
+    pairs = _best(found, 2 * n).select("id", "other").union(wanted.select("id", F.col("id").alias("other")))
+    near = (
+        pairs.join(nodes.select(F.col("node").alias("other"), F.col("vector").alias("other_vector"), "ids"), "other")
+        .join(nodes.select(F.col("node").alias("id"), "vector"), "id")
+        .select(F.col("id").alias("node"), exact.alias("score"), F.explode("ids").alias("other"))
+        .withColumn("place", F.row_number().over(order))
+        .filter(F.col("place") <= n + 1)
+        .groupBy("node").agg(F.array_sort(F.collect_list(F.struct("place", "other", "score"))).alias("near"))
+    )
+    others = F.slice(F.filter("near", lambda x: x["other"] != F.col("id")), 1, n)
     return (
-        _best(found, 2 * n).select("id", "other")
-        .join(vectors.select(F.col("id").alias("other"), F.col("vector").alias("other_vector")), "other")
-        .join(vectors, "id")
-        .select("id", "other", exact.alias("score"))
-        .withColumn("rank", F.row_number().over(order))
-        .filter(F.col("rank") <= n)
-        .select("id", "rank", "other", "score")
+        asked.join(cut_lineage(near), "node").select("id", F.posexplode(others).alias("at", "found"))
+        .select("id", (F.col("at") + 1).alias("rank"), "found.other", "found.score")
     )
 
 

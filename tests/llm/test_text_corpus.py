@@ -305,12 +305,24 @@ def test_neighbour_search_finds_most_of_the_nearest(spark):
         assert len(found) == 45 and hits >= least * 20 * 45
 
 
+def test_the_walk_finds_what_no_link_of_the_query_shows(spark):
+    """On a ring, where each vector knows only the next few, neighbours further on are met by walking."""
+    angles = np.arange(200) * 2 * np.pi / 200
+    vectors = np.stack((np.cos(angles), np.sin(angles)), axis=1)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    links = [(i, (i + k) % 200, float(vectors[i] @ vectors[(i + k) % 200])) for i in range(200) for k in (-1, 1)]
+    graph = spark.createDataFrame(links, "id long, other long, score float")
+    wanted = table.filter("id = 50").select("id")
+    found = neighbours.greedy_search(neighbours._halves(table), graph, wanted, beam=8).collect()
+    assert {r.other for r in found} == {i for i in range(46, 55) if i != 50}
+
+
 def test_queries_meet_their_nearest_however_many_cells_there_are(spark):
     vectors = np.random.default_rng(9).standard_normal((3_000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
     hits = 0
-    for r in neighbours.search(table, F.col("id") % 20 == 0, hops=0, rounds=0, cell=200, start_cell=200).collect():
+    for r in neighbours.search(table, F.col("id") % 20 == 0, cell=200).collect():
         hits += (vectors @ vectors[r.id] > r.score + 1e-9).sum() <= 20
     assert hits >= 0.9 * 20 * 150
 
