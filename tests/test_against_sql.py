@@ -12,7 +12,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, data_root, duckdb_rows
-from spendscope.plans import calls, exports, members, orders, people, quality, roundtrips, spend, text, weather
+from spendscope.plans import calls, exports, households, members, orders, people, quality, roundtrips, spend, text, weather
 from spendscope.streaming import jobs as streaming
 
 CASES = [
@@ -81,6 +81,8 @@ CASES = [
     ("top_customers_by_spend", orders.run_top_customers_by_spend, orders.TOP_CUSTOMERS_BY_SPEND_SQL),
     ("spend_by_product", orders.run_spend_by_product, orders.SPEND_BY_PRODUCT_SQL),
     ("products_bought_together", orders.run_products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("last_call_before_purchase", households.run_last_call_before_purchase, households.LAST_CALL_BEFORE_PURCHASE_SQL),
+    ("station_reading_gaps", weather.run_station_reading_gaps, weather.STATION_READING_GAPS_SQL),
     ("peak_concurrent_calls", calls.run_peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL),
     ("bottom_k", roundtrips.run_bottom_k, roundtrips.BOTTOM_K_SQL),
     ("csv_inferred_scan", roundtrips.run_csv_inferred_scan, roundtrips.CSV_INFERRED_SCAN_SQL),
