@@ -133,6 +133,30 @@ def _spans_by_text(words: Words, index: WindowIndex) -> tuple[list, list]:
     return spans, [sorted(set(x)) for x in items]
 
 
+def _with_merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose ``spans``, in any order and overlapping, become sorted ones with words between them."""
+    for batch in batches:
+        column = batch.column("spans")
+        every, sizes = column.flatten(), column.value_lengths().to_numpy()
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        start, end = (every.field(name).to_numpy().astype(np.int64) for name in ("start", "end"))
+        order = np.lexsort((start, row))
+        # Rows lie so far apart that no span reaches the next one.
+        apart = row * (int(end.max(initial=0)) + 2)
+        start, end = (start + apart)[order], np.maximum.accumulate((end + apart)[order])
+        new = np.ones(len(row), dtype=bool)
+        new[1:] = start[1:] > end[:-1]
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(row))[: len(first)] - 1
+        back = apart[first]
+        merged = pa.StructArray.from_arrays(
+            [pa.array(x - back, pa.int32()) for x in (start[first], end[last])], names=["start", "end"]
+        )
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(row[first], minlength=len(sizes)))))
+        spans = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), merged)
+        yield batch.set_column(batch.schema.get_field_index("spans"), "spans", spans)
+
+
 def _word_frequency(docs: DataFrame, vocabulary: np.ndarray) -> dict[int, int]:
     """How often each of the given word hashes occurs in all documents."""
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -166,18 +190,20 @@ def benchmark_overlap(
     strings, sorted), one row per input row.
 
     A null text has no words.  Items without words or without an id are never
-    found.  Items that share an id count as one.  Only when the benchmark
-    exceeds ``block_chars`` are documents that share an id taken together.
+    found.  Items that share an id count as one.  A benchmark of more than
+    ``block_chars`` is searched for in blocks, with the same result.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = OVERLAP_SCHEMA.format(id=id_type)
-    docs = spread(docs.select("doc_id", "text"))
     benchmark = benchmark.filter("item_id is not null and text is not null").select(
         F.col("item_id").cast("string").alias("item_id"), "text"
     )
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = -(-chars // block_chars) or 1
     context = docs.sparkSession.sparkContext
+    # Tells rows that share an id apart when the blocks' results are put together.
+    digest = F.sha2("text", 256) if n_blocks > 1 else F.lit("")
+    docs = spread(docs.select("doc_id", "text", digest.alias("digest")))
 
     def search(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,8 +218,9 @@ def benchmark_overlap(
                             pa.array(np.diff(words.bounds)),
                             pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                             pa.array(items, pa.list_(pa.string())),
+                            part.column("digest"),
                         ],
-                        names=["doc_id", "n_words", "spans", "items"],
+                        names=["doc_id", "n_words", "spans", "items", "digest"],
                     )
 
         return run
@@ -205,24 +232,17 @@ def benchmark_overlap(
         vocabulary = np.unique(item_words([text for _, text in items])[0])
         frequency = _word_frequency(docs, vocabulary) if len(vocabulary) else {}
         index = context.broadcast(vars(build_index(items, window, frequency)))
-        found.append(docs.mapInArrow(search(index), schema))
+        found.append(docs.mapInArrow(search(index), f"{schema}, digest string"))
     if len(found) == 1:
-        return found[0]
-    # A document's spans from several blocks may overlap: merge them word by word.
-    hit = union_all(found).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.expr(
-            "flatten(transform(spans, s -> sequence(s.start, s.end - 1)))"
-        ))))).alias("words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
-    begins = "filter(words, w -> not array_contains(words, w - 1))"
-    ends = "filter(words, w -> not array_contains(words, w + 1))"
-    return hit.select(
-        "doc_id", "n_words",
-        F.expr(f"zip_with({begins}, {ends}, (a, b) -> named_struct('start', a, 'end', b + 1))").alias("spans"),
-        "items",
+        return found[0].drop("digest")
+    # Equal rows have equal results, so one is put together for all of them and then repeated.
+    whole = union_all(found).groupBy("doc_id", "digest").agg(
+        F.first("n_words").alias("n_words"), F.flatten(F.collect_set("spans")).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        (F.count("*") / n_blocks).cast("int").alias("copies"),
     )
+    rows = whole.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.select("doc_id", "n_words", "spans", "items").mapInArrow(_with_merged_spans, schema)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 13, min_share: float = 0.05) -> DataFrame:

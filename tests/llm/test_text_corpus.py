@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from spendscope.llm import (
     decontamination, line_dedup, near_duplicates, neighbours, packing, personal_data,
     quality_rules, repeated_passages, subword_likelihood, warc,
 )
-from spendscope.llm.components import connected_classes
+from spendscope.operators.components import connected_classes
 from spendscope.llm.tokens import TokenIds, tokenizer_file
 
 SCHEMA = "doc_id long, text string, n_words string, drops int, _id int, _drops int, `_rejected` int"
@@ -75,6 +76,29 @@ def test_benchmark_windows_match_a_plain_search(spark, docs, texts):
     assert verdicts == {i: w[3] for i, w in want.items()}
 
 
+def test_rows_that_share_an_id_keep_their_own_overlap_in_every_block(spark):
+    words = [f"w{i}" for i in range(400)]
+    items = [(i, " ".join(words[i : i + 13])) for i in range(0, 380, 7)]
+    rows = [(1, " ".join(words)), (1, " ".join(words)), (1, " ".join(words[:30])), (None, "w1 w2"), (None, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    one, many = (
+        sorted(map(str, decontamination.benchmark_overlap(docs, benchmark, block_chars=size).collect())) for size in (10**6, 400)
+    )
+    assert one == many and len(one) == len(rows)
+
+
+def test_many_overlapping_spans_merge_in_one_sweep():
+    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    many = [{"start": i, "end": i + 13} for i in range(300_000, 0, -1)]
+    lists = [[], many, [{"start": 5, "end": 7}, {"start": 1, "end": 3}, {"start": 3, "end": 4}], []]
+    batch = pa.RecordBatch.from_arrays([pa.array(lists, span)], names=["spans"])
+    (merged,) = decontamination._with_merged_spans([batch])
+    assert merged.column("spans").to_pylist() == [
+        [], [{"start": 1, "end": 300_013}], [{"start": 1, "end": 4}, {"start": 5, "end": 7}], []
+    ]
+
+
 def test_repeated_lines_go_from_all_but_the_first_document(docs, texts):
     white = " \t\n\x0b\x0c\r"
     key = lambda line: lower(line.strip(white))
