@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from spendscope.llm.textbatch import BETWEEN_SPACES, Words, shingle_hashes, slices
 from spendscope.sources.files import cut_lineage, read_table, spread
 
-MIN_UNIT_WORDS = 4
+# Short sentences count too: one that stands nowhere else ends a passage and stays.
+MIN_UNIT_WORDS = 1
 MIN_PASSAGE_WORDS = 25
 # Characters of text whose runs are compared in one bucket.
 BUCKET_CHARS = 8_000_000
@@ -201,5 +202,11 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every repeated passage of the documents, with the place of the occurrence that stays."""
-    return repeated_passages(read_table(spark, data_dir, "documents"))
+    """Every passage removed from the documents, with the place of the occurrence that stays.
+
+    ``kept_sha256`` is the digest of the document's text without its passages.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    passages = cut_lineage(repeated_passages(docs))
+    kept = without_passages(docs, passages).filter("removed is not null")
+    return passages.join(kept.select("doc_id", F.sha2("text", 256).alias("kept_sha256")), "doc_id")

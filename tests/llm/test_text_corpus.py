@@ -270,6 +270,14 @@ def test_passages_are_cut_where_they_repeat(spark):
     assert left[2] == rows[1][1][: row.start] + rows[1][1][row.end :] and left[1] == rows[0][1] and left[4] is None
 
 
+def test_a_short_sentence_that_stands_once_stays(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(30)) + "." for c in "ab")
+    rows = [(1, f"{first} {second}"), (2, f"{first} Not true! {second}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = repeated_passages.without_passages(docs, repeated_passages.repeated_passages(docs))
+    assert {r.doc_id: (r.text or "").strip() for r in left.collect()} == {1: rows[0][1], 2: "Not true!"}
+
+
 def test_passages_within_sentences_are_found_to_their_edges(spark):
     # Invented words.
     words = [f"Wé{i}" for i in range(90)]
