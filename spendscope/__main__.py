@@ -19,10 +19,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscope.plans import calls, exports, households, members, orders, people, quality, roundtrips, segments, spend, synth, text, weather
+from spendscope.plans import callers, calls, exports, history, households, members, orders, people, quality, roundtrips, segments, spend, synth, text, weather
 from spendscope.streaming import jobs as streaming
 
-MODULES = [spend, segments, households, quality, exports, synth, members, calls, people, text, weather, orders, roundtrips, streaming]
+MODULES = [spend, segments, history, households, quality, exports, synth, members, calls, callers, people, text, weather, orders, roundtrips, streaming]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendscope.functions.parsing import read_day_key
+from spendscope.functions.timekeys import utc_date, utc_day_number
 from spendscope.operators.components import connected_classes
 from spendscope.sources.files import cut_lineage, read_table
 
 HOUR_MICROS = 3_600_000_000
+# Days after its start within which a call must be loaded to count.
+LOAD_DAYS = 3
 
 
 def customer_households(customers: DataFrame) -> DataFrame:
@@ -66,7 +70,49 @@ def run_last_call_before_purchase(spark: SparkSession, data_dir: str) -> DataFra
     return last_call_before_purchase(*(read_table(spark, data_dir, name) for name in names))
 
 
-# Reference SQL (DuckDB) stating what the job returns.
+def purchases_after_calls(purchases: DataFrame, customers: DataFrame, calls: DataFrame) -> DataFrame:
+    """Purchases received within 24 hours after the start of a call of the same customer, one row per such call.
+
+    ``purchases`` and ``calls`` are both tables or both streams.  As streams, each
+    may arrive up to a day out of order: purchases by ``received_at``, calls by
+    their load day.  A call is kept until no purchase can follow it, a purchase
+    until no call can be loaded that it follows.  Cards are cut into days, so that
+    the state of a busy card is spread over many tasks.  Repeated rows give
+    repeated results.
+    """
+    owners = cut_lineage(customers.select("msisdn", "card_id").dropna().distinct())
+    bought = purchases.where("card_id is not null and received_at is not null").select(
+        "card_id", "product_id", "received_at", utc_day_number("received_at").alias("day")
+    )
+    loaded = read_day_key("par_day")
+    in_time = calls.where(F.datediff(loaded, utc_date("start_datetime")) <= LOAD_DAYS)
+    day = utc_day_number("start_datetime")
+    called = (
+        # A call is known once it has started and its load day has begun.
+        in_time.withColumn("known_at", F.greatest("start_datetime", F.timestamp_seconds(F.unix_date(loaded).cast("long") * 86_400)))
+        .withWatermark("known_at", "1 day")
+        .join(owners, "msisdn")
+        .select(F.col("card_id").alias("caller"), "call_id", F.col("start_datetime").alias("call_start"), "known_at",
+                F.explode(F.array(day, day + 1)).alias("call_day"))
+    )
+    follows = (
+        "card_id = caller and day = call_day and call_start < received_at and received_at <= call_start + interval 24 hours "
+        # Both follow from the above; they tell a stream how long to keep its rows.
+        f"and received_at <= known_at + interval 24 hours and known_at <= received_at + interval {24 * LOAD_DAYS} hours"
+    )
+    met = bought.withWatermark("received_at", "1 day").join(called, F.expr(follows))
+    return met.select("card_id", "product_id", "received_at", "call_id", "call_start")
+
+
+# Reference SQL (DuckDB) stating what the jobs return.
+PURCHASES_AFTER_CALLS_SQL = """
+SELECT DISTINCT p.card_id, p.product_id, p.received_at, c.call_id, c.start_datetime AS call_start
+FROM purchase_transaction p JOIN customer_base b ON b.card_id = p.card_id
+JOIN (SELECT *, CAST(CASE WHEN regexp_full_match(par_day, '[0-9]{8}') THEN try_strptime(par_day, '%Y%m%d') END AS DATE) AS loaded
+      FROM call_records) c
+  ON c.msisdn = b.msisdn AND c.start_datetime < p.received_at AND p.received_at <= c.start_datetime + INTERVAL 24 HOUR
+WHERE date_diff('day', CAST(c.start_datetime AS DATE), c.loaded) <= 3
+"""
 LAST_CALL_BEFORE_PURCHASE_SQL = """
 WITH card_calls AS (
     SELECT DISTINCT card_id, start_datetime, call_id FROM call_records JOIN customer_base USING (msisdn)

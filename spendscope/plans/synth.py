@@ -22,7 +22,7 @@ from spendscope.operators.generate import (
     random_decimal,
     random_below,
 )
-from spendscope.plans.spend import KEEP_SPACES
+from spendscope.plans.spend import AS_OF_YEAR, KEEP_SPACES, spend_reports
 from spendscope.sources.files import csv_overwrite_sink, job_folder, read_landed, read_table, table_path
 
 DEFAULT_CUSTOMERS = 1_000_000
@@ -109,3 +109,28 @@ def run_generate_purchase_transactions(
     """``n`` synthetic purchases for the landed customer cards."""
     out = job_folder(spark, "generated_purchases", [data_dir, str(n), str(seed)])
     return write_generated_purchases(spark, n, table_path(data_dir, "customer_base"), out, seed)
+
+
+def synthetic_spend_report(
+    spark: SparkSession, provinces: DataFrame, forenames: DataFrame, out_dir: str,
+    n_customers: int = DEFAULT_CUSTOMERS, n_purchases: int = DEFAULT_PURCHASES, seed: int = DEFAULT_SEED, as_of_year: int = AS_OF_YEAR,
+) -> DataFrame:
+    """Generate customers and purchases for their cards as CSV, and report the mean spend per age band on them.
+
+    Returns the report with ``n_pairs``, the band's customer rows whose card has a purchase.
+    """
+    customers, purchases = f"{out_dir}/customers", f"{out_dir}/purchases"
+    write_generated_customers(spark, n_customers, provinces, forenames, customers, seed)
+    write_generated_purchases(spark, n_purchases, customers, purchases, seed)
+    reports = spend_reports(spark, customers, purchases, f"{out_dir}/reports", as_of_year)
+    pairs = reports["cube"].groupBy(F.col("age_group").alias("band")).agg(F.sum("n_pairs").alias("n_pairs"))
+    return reports["avg_per_age_group"].join(pairs, F.expr("age_group <=> band")).drop("band")
+
+
+def run_synthetic_spend_report(
+    spark: SparkSession, data_dir: str, n: int = DEFAULT_PURCHASES, seed: int = DEFAULT_SEED, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """The spend report by age band on ``n`` generated purchases of a fifth as many generated customers."""
+    out = job_folder(spark, "synthetic_spend_report", [data_dir, str(n), str(seed), str(as_of_year)])
+    provinces, forenames = (read_table(spark, data_dir, name) for name in ("province_ref", "forename_ref"))
+    return synthetic_spend_report(spark, provinces, forenames, out, n // 5, n, seed, as_of_year)

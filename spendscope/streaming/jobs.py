@@ -19,7 +19,9 @@ from spendscope.functions.measures import exact_sum, fahrenheit_from_tenths
 from spendscope.functions.parsing import read_decimal
 from spendscope.functions.text import words
 from spendscope.functions.timekeys import truncate_to_hour
+from spendscope.plans.callers import CALL_SESSIONS_SQL, GAP_MINUTES, call_slots, sessions_of_slots
 from spendscope.plans.calls import CALLS_PER_HOUR_SQL
+from spendscope.plans.households import PURCHASES_AFTER_CALLS_SQL, purchases_after_calls
 from spendscope.plans.spend import (
     AVG_SPEND_BY_AGE_GROUP_SQL,
     CARD_SPEND_TOTALS_SQL,
@@ -29,7 +31,7 @@ from spendscope.plans.spend import (
 )
 from spendscope.plans.text import WORD_COUNT_SQL
 from spendscope.plans.weather import MIN_TEMPERATURE_BY_STATION_SQL
-from spendscope.sources.files import job_folder, read_landed, table_path
+from spendscope.sources.files import job_folder, read_landed, read_table, table_path
 from spendscope.sources.schemas import CALL_RECORD, LINE, PURCHASE, READING
 from spendscope.streaming.sinks import EpochUpsertSink
 
@@ -50,6 +52,17 @@ HOURLY_CALLS = T.StructType(
     ]
 )
 
+CALL_SLOTS = T.StructType(
+    [
+        T.StructField("msisdn", T.StringType()),
+        T.StructField("slot", T.LongType()),
+        T.StructField("first", T.TimestampType()),
+        T.StructField("last", T.TimestampType()),
+        T.StructField("n_calls", T.LongType()),
+        T.StructField("total_duration_sec", T.LongType()),
+    ]
+)
+
 
 def file_stream(
     spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None
@@ -165,6 +178,30 @@ def stream_calls_per_hour_with_watermark(
     return spark.read.schema(HOURLY_CALLS).parquet(f"{work_dir}/hourly")
 
 
+def stream_call_sessions(spark: SparkSession, source: str, work_dir: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Bursts of calls per phone number, kept current as calls arrive in any order.
+
+    The stream adds calls up per time slot, which no later call can move to
+    another one; slots become sessions when they are read.  So a late call can
+    still join two sessions, and none is dropped.
+    """
+    slots = call_slots(file_stream(spark, source, CALL_RECORD), gap_minutes)
+    sink = EpochUpsertSink(f"{work_dir}/slots", ["msisdn", "slot"], CALL_SLOTS)
+    _run(slots.writeStream.outputMode("update").foreachBatch(sink), f"{work_dir}/checkpoint")
+    return sessions_of_slots(sink.read(spark), gap_minutes)
+
+
+def stream_purchases_after_calls(spark: SparkSession, purchases: str, calls: str, customers: DataFrame, work_dir: str) -> DataFrame:
+    """Purchases within a day after a call of the same customer, found while both stream in.
+
+    The file sink commits each micro-batch once; repeated deliveries are dropped
+    when the table is read.
+    """
+    met = purchases_after_calls(file_stream(spark, purchases, PURCHASE), customers, file_stream(spark, calls, CALL_RECORD))
+    _run(met.writeStream.format("parquet").outputMode("append"), f"{work_dir}/checkpoint", f"{work_dir}/table")
+    return spark.read.schema(met.schema).parquet(f"{work_dir}/table").distinct()
+
+
 def stream_word_count(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
     """Running word counts over streamed lines."""
     lines = file_stream(spark, source, LINE)
@@ -232,6 +269,18 @@ def run_streaming_late_call_drop(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def run_streaming_call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of calls per phone number over the call-record stream."""
+    return stream_call_sessions(spark, table_path(data_dir, "call_records"), _work(spark, "stream_call_sessions", data_dir))
+
+
+def run_streaming_purchases_after_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases within a day after a call of the same customer, over both streams."""
+    purchases, calls = (table_path(data_dir, name) for name in ("purchase_transaction", "call_records"))
+    customers = read_table(spark, data_dir, "customer_base")
+    return stream_purchases_after_calls(spark, purchases, calls, customers, _work(spark, "stream_purchases_after_calls", data_dir))
+
+
 def run_streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts over the line stream."""
     return stream_word_count(spark, table_path(data_dir, "book_lines"), _work(spark, "stream_words", data_dir))
@@ -252,5 +301,7 @@ STREAMING_PURCHASE_INGEST_SQL = (
 STREAMING_SPEND_BY_CARD_SQL = CARD_SPEND_TOTALS_SQL
 STREAMING_AVG_SPEND_BY_AGE_GROUP_SQL = AVG_SPEND_BY_AGE_GROUP_SQL
 STREAMING_CALLS_PER_HOUR_SQL = CALLS_PER_HOUR_SQL
+STREAMING_CALL_SESSIONS_SQL = CALL_SESSIONS_SQL
+STREAMING_PURCHASES_AFTER_CALLS_SQL = PURCHASES_AFTER_CALLS_SQL
 STREAMING_WORD_COUNT_SQL = WORD_COUNT_SQL
 STREAMING_MIN_TEMPERATURE_BY_STATION_SQL = MIN_TEMPERATURE_BY_STATION_SQL

@@ -12,7 +12,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, data_root, duckdb_rows
-from spendscope.plans import calls, exports, households, members, orders, people, quality, roundtrips, spend, text, weather
+from spendscope.plans import callers, calls, exports, history, households, members, orders, people, quality, roundtrips, spend, text, weather
 from spendscope.streaming import jobs as streaming
 
 CASES = [
@@ -82,6 +82,12 @@ CASES = [
     ("spend_by_product", orders.run_spend_by_product, orders.SPEND_BY_PRODUCT_SQL),
     ("products_bought_together", orders.run_products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("last_call_before_purchase", households.run_last_call_before_purchase, households.LAST_CALL_BEFORE_PURCHASE_SQL),
+    ("call_sessions", callers.run_call_sessions, callers.CALL_SESSIONS_SQL),
+    ("spend_report_revisions", history.run_spend_report_revisions, history.SPEND_REPORT_REVISIONS_SQL),
+    ("unusual_purchases", history.run_unusual_purchases, history.UNUSUAL_PURCHASES_SQL),
+    ("streaming_call_sessions", streaming.run_streaming_call_sessions, streaming.STREAMING_CALL_SESSIONS_SQL),
+    ("streaming_purchases_after_calls", streaming.run_streaming_purchases_after_calls,
+     streaming.STREAMING_PURCHASES_AFTER_CALLS_SQL),
     ("station_reading_gaps", weather.run_station_reading_gaps, weather.STATION_READING_GAPS_SQL),
     ("peak_concurrent_calls", calls.run_peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL),
     ("bottom_k", roundtrips.run_bottom_k, roundtrips.BOTTOM_K_SQL),
