@@ -11,7 +11,9 @@ the least cost for the sizes that occur.
 Equal sets are one node from the start.  In a list, the members are first
 compared with one of them, in turns, which joins a group of near copies in a few
 comparisons per member.  Only members of lists that still hold several classes
-are compared with each other, and only across classes.
+are compared with each other: likely partners are put into blocks, and two blocks
+that meet in enough lists are compared at once, by scanning the inverted lists of
+all the shingles that both hold.
 """
 
 from __future__ import annotations
@@ -41,10 +43,12 @@ COUNTERS = 1 << 16
 TASK_SHINGLES = 1 << 22
 # The least share of links among the pairs of a turn for which another one is worth while.
 JOINING = 0.1
-# Members of a list that are compared with each other in one group.
-BLOCK = 1_000
+# Shingles of the nodes that are compared as one block, and shingles whose lists are scanned at once.
+BLOCK_SHINGLES, SCANNED = 50_000, 4_096
 # Nodes in a group whose partners are compared together, and pairs that share a task's group at least.
 GROUP_NODES, BUCKET_PAIRS = 256, 500
+# Shingles that the pairs of blocks in a task's group hold.
+BUCKET_SHINGLES = 4_000_000
 
 
 def least_shared(a: int, b: int, percent: int) -> int:
@@ -257,42 +261,111 @@ def _pairs_with_one(lists: DataFrame, turn: int, boundary: int, percent: int) ->
     return times.groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a")).select("a", "b")
 
 
-def _pairs_across(lists: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """All nodes in different classes that ``met`` in enough lists to be alike.
+def _blocks(lists: DataFrame) -> DataFrame:
+    """The lists' nodes in ``block``s of those that are likely to be alike.
 
-    A long list is cut into blocks, and two blocks meet in one group.  What two
-    sets share is in the lists of both or, in one of them, behind what it
-    posted, which bounds how much it can be.
+    Every list names one of its members, and a node goes with the one that most
+    of its lists name.  So nearly all members of a group of near copies come
+    together, and are then cut into blocks of a bounded number of shingles.
     """
-    blocks = lists.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    cut = cut_lineage(lists.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))))
-    member = F.struct("node", "class", "n", "own")
-    left = cut.select("key", F.col("own").alias("i"), F.explode(F.expr("sequence(own, blocks - 1)")).alias("j"), member.alias("x"))
-    right = cut.select("key", F.explode(F.expr("sequence(0L, own)")).alias("i"), F.col("own").alias("j"), member.alias("y"))
-    met = left.join(right, ["key", "i", "j"]).filter("x.own < y.own or x.node < y.node").filter(_may_link("x", "y", boundary, percent))
-    larger = F.expr("greatest(x.n, y.n)")
-    return (
-        met.groupBy(F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b"))
-        .agg(F.count("*").alias("met"), F.first(larger).alias("larger"), F.first(F.expr("x.n + y.n")).alias("total"))
-        .filter(f"{100 + percent} * (met + ceil({percent} * larger / 100) - 1) >= {percent} * total")
-        .select("a", "b", "met")
+    ones = cut_lineage(lists.groupBy("key").agg(F.min_by("node", F.xxhash64("node")).alias("one")))
+    times = lists.join(ones, "key").groupBy("node", "class", "n", "one").agg(F.count("*").alias("times"))
+    most = F.max_by("one", F.struct("times", F.bitwise_not(F.xxhash64("one"))))
+    named = cut_lineage(times.groupBy("node", "class", "n").agg(most.alias("one")))
+    parts = cut_lineage(named.groupBy("one").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts")))
+    return cut_lineage(named.join(parts, "one").select(
+        "node", "class", "n", F.xxhash64("one", F.pmod(F.xxhash64("node"), "parts")).alias("block")
+    ))
+
+
+def _nodes_near_blocks(lists: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """The nodes that meet a block in enough lists to be alike with one of its nodes.
+
+    One row per ``node`` and pair of blocks ``i`` <= ``j``, one of which is the
+    node's own.  What two sets share is in the lists of both or, in one of them,
+    behind what it posted, which bounds how much it can be.
+    """
+    inside = F.struct(F.min("n").alias("low"), F.max("n").alias("high"), (F.min("class") < F.max("class")).alias("mixed"))
+    sizes = cut_lineage(blocks.groupBy("block").agg(inside.alias("y")).withColumnRenamed("block", "other"))
+    own = cut_lineage(lists.select("key", "node").join(blocks.select("node", "n", "block"), "node"))
+    held = cut_lineage(own.groupBy("key", F.col("block").alias("other")).agg((F.count("*") > 1).alias("several")))
+    met = own.join(held, "key").filter("block <> other or several").groupBy("node", "n", "block", "other").agg(F.count("*").alias("met"))
+    enough = met.join(sizes, "other").filter(
+        f"(block <> other or y.mixed) and 100 * y.high >= {percent} * n and 100 * n >= {percent} * y.low and "
+        f"{100 + percent} * (met + ceil({percent} * greatest(n, y.high) / 100) - 1) >= {percent} * (n + y.low)"
     )
+    return enough.select("node", "n", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+
+def shared_counts(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set of ``x`` shares with each of ``y``, by scanning the lists of the elements that both hold."""
+    flat = [np.concatenate(sets) for sets in (x, y)]
+    owner = [np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (x, y)]
+    common = np.intersect1d(*flat)
+    out = np.zeros((len(x), len(y)), dtype=np.int64)
+    for start in range(0, len(common), SCANNED):
+        part = common[start : start + SCANNED]
+        held = []
+        for sets, elements, of in zip((x, y), flat, owner, strict=True):
+            at = np.minimum(np.searchsorted(part, elements), len(part) - 1)
+            on = part[at] == elements
+            held.append(np.zeros((len(sets), len(part)), dtype=np.float32))
+            held[-1][of[on], at[on]] = 1
+        out += (held[0] @ held[1].T).astype(np.int64)
+    return out
+
 
+def _links_between_blocks(met: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all classes with alike nodes in a pair of blocks; those that join nothing new in a task are left out."""
 
-def _between_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs whose nodes are still in different classes."""
-    for side in ("a", "b"):
-        named = classes.select(F.col("node").alias(side), F.col("class").alias(f"class_{side}"))
-        pairs = pairs.join(named, side, "left").withColumn(f"class_{side}", F.coalesce(f"class_{side}", side))
-    return pairs.filter("class_a <> class_b").select("a", "b")
+    def compare(own: pa.Table, texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("block")
+        hashes, _, sizes = distinct_shingles(pa.concat_arrays(texts.column("text").chunks), shingle_words)
+        sets = np.split(hashes, np.cumsum(sizes)[:-1])
+        doc, block, own_class = (texts.column(c).to_numpy() for c in ("doc_id", "block", "class"))
+        root: dict[int, int] = {}
+
+        def find(node: int) -> int:
+            while (above := root.get(node, node)) != node:
+                root[node] = node = root.get(above, above)
+            return node
+
+        links = []
+        for i, j in zip(own.column("i").to_pylist(), own.column("j").to_pylist(), strict=True):
+            x, y = (slice(np.searchsorted(block, b), np.searchsorted(block, b, side="right")) for b in (i, j))
+            both = shared_counts(sets[x], sets[y])
+            alike = 100 * both >= percent * (sizes[x][:, None] + sizes[y] - both)
+            a, b = np.nonzero(alike & (own_class[x][:, None] != own_class[y]))
+            if len(a):
+                _, first = np.unique(np.stack([own_class[x][a], own_class[y][b]]), axis=1, return_index=True)
+                for k in first:
+                    one, other = find(int(own_class[x][a[k]])), find(int(own_class[y][b[k]]))
+                    if one != other:
+                        root[one] = other
+                        links.append((doc[x][a[k]], doc[y][b[k]]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    # Alike nodes of two blocks each meet the other's block.
+    size = F.struct(F.sum("n").alias("shingles"), (F.min("block") < F.max("block")).alias("both"))
+    pairs = cut_lineage(met.groupBy("i", "j").agg(size.alias("of")).filter("i = j or of.both").select("i", "j", "of.shingles"))
+    n_pairs, shingles = pairs.agg(F.count("*"), F.sum("shingles")).first()
+    buckets = max(-(-n_pairs // BUCKET_PAIRS), -(-(shingles or 0) // BUCKET_SHINGLES), 1)
+    groups = -(-classes.count() // GROUP_NODES) or 1
+    group = lambda block: F.pmod(F.xxhash64(block), F.lit(groups))
+    dealt = cut_lineage(pairs.select("i", "j", F.pmod(F.xxhash64(group("i"), group("j")), F.lit(buckets)).alias("bucket")))
+    wanted = cut_lineage(met.join(dealt, ["i", "j"]).select(F.col("bucket").alias("of"), "block", "node").distinct())
+    needed = cut_lineage(wanted.join(classes, "node").select("of", "block", "class", F.col("node").alias("doc_id")))
+    nodes = broadcast_if_small(cut_lineage(needed.select("doc_id").distinct()))
+    texts = docs.join(nodes, "doc_id", "left_semi").join(needed, "doc_id").select("of", "block", "class", "doc_id", "text")
+    return dealt.groupBy("bucket").cogroup(texts.groupBy("of")).applyInArrow(compare, "a bigint, b bigint")
 
 
 def _links_in_lists(lists: DataFrame, links: DataFrame, docs: DataFrame, boundary: int, shingle_words: int, percent: int) -> DataFrame:
     """``links`` and those between alike members of the lists, as far as they join classes.
 
     Each node is compared with one other member of its lists, in turns that go on
-    as long as they join classes; then with the one it meets most often among all
-    that can be alike; then with every one that is still in another class.
+    as long as they join classes.  Then the nodes of lists that still hold several
+    classes are compared in blocks with all that they can be alike with.
     """
     turn, joins = 0, True
     while joins:
@@ -305,11 +378,9 @@ def _links_in_lists(lists: DataFrame, links: DataFrame, docs: DataFrame, boundar
         links, joins = links.union(found), found.count() > JOINING * pairs.count()
         turn += 1
 
-    pairs = cut_lineage(_pairs_across(mixed, boundary, percent))
-    nearest = cut_lineage(pairs.groupBy("b").agg(F.max_by("a", F.struct("met", "a")).alias("a")).select("a", "b"))
-    links = links.union(cut_lineage(_alike(nearest, docs, shingle_words, percent)))
-    rest = cut_lineage(_between_classes(pairs.join(nearest, ["a", "b"], "left_anti"), connected_classes(links)))
-    return links.union(cut_lineage(_alike(rest, docs, shingle_words, percent)))
+    blocks = _blocks(mixed)
+    met = cut_lineage(_nodes_near_blocks(mixed, blocks, percent))
+    return links.union(cut_lineage(_links_between_blocks(met, blocks.select("node", "class"), docs, shingle_words, percent)))
 
 
 def shingle_components(

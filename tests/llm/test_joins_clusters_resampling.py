@@ -72,9 +72,10 @@ def texts():
     return [*enumerate([*texts, None, "", " \n", "z " * 3000, "q" * 50_000, "one\0two  THREE", "one\0two three"])]
 
 
-@pytest.mark.parametrize("block", [shingle_join.BLOCK, 7])
-def test_components_match_a_comparison_of_all_pairs(spark, texts, block, monkeypatch):
-    monkeypatch.setattr(shingle_join, "BLOCK", block)
+@pytest.mark.parametrize("block, scanned", [(shingle_join.BLOCK_SHINGLES, shingle_join.SCANNED), (300, 10)])
+def test_components_match_a_comparison_of_all_pairs(spark, texts, block, scanned, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(shingle_join, "SCANNED", scanned)
     got = shingle_join.shingle_components(documents(spark, texts))
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == components(texts)
 
@@ -87,6 +88,23 @@ def test_components_without_small_sets_and_with_small_sets_alone(spark, texts, m
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("block", [shingle_join.BLOCK_SHINGLES, 2_000])
+def test_a_large_group_of_copies_around_the_threshold(spark, block, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", block)
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(120)]
+    copies = []
+    for i in range(250):
+        copy = list(base)
+        for at in rng.sample(range(120), rng.choice([1, 2, 3, 4, 5])):
+            copy[at] = f"x{i}-{at}"
+        copies.append((i, " ".join(copy)))
+    want = components(copies)
+    assert 20 < len({top for _, top in want.values()}) < 230
+    got = shingle_join.shingle_components(documents(spark, copies))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
+
+
 def test_components_of_odd_tables(spark):
     empty = shingle_join.shingle_components(spark.createDataFrame([], SCHEMA))
     assert empty.columns == ["doc_id", "n_shingles", "component_id"] and empty.count() == 0
