@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.parsing import read_day_key
@@ -70,6 +70,16 @@ def run_last_call_before_purchase(spark: SparkSession, data_dir: str) -> DataFra
     return last_call_before_purchase(*(read_table(spark, data_dir, name) for name in names))
 
 
+def _in_time() -> Column:
+    """Whether a call was loaded soon enough after its start to count."""
+    return F.datediff(read_day_key("par_day"), utc_date("start_datetime")) <= LOAD_DAYS
+
+
+def _known_at() -> Column:
+    """When a call is known: once it has started and its load day has begun."""
+    return F.greatest("start_datetime", F.timestamp_seconds(F.unix_date(read_day_key("par_day")).cast("long") * 86_400))
+
+
 def purchases_after_calls(purchases: DataFrame, customers: DataFrame, calls: DataFrame) -> DataFrame:
     """Purchases received within 24 hours after the start of a call of the same customer, one row per such call.
 
@@ -84,12 +94,10 @@ def purchases_after_calls(purchases: DataFrame, customers: DataFrame, calls: Dat
     bought = purchases.where("card_id is not null and received_at is not null").select(
         "card_id", "product_id", "received_at", utc_day_number("received_at").alias("day")
     )
-    loaded = read_day_key("par_day")
-    in_time = calls.where(F.datediff(loaded, utc_date("start_datetime")) <= LOAD_DAYS)
     day = utc_day_number("start_datetime")
     called = (
-        # A call is known once it has started and its load day has begun.
-        in_time.withColumn("known_at", F.greatest("start_datetime", F.timestamp_seconds(F.unix_date(loaded).cast("long") * 86_400)))
+        calls.where(_in_time())
+        .withColumn("known_at", _known_at())
         .withWatermark("known_at", "1 day")
         .join(owners, "msisdn")
         .select(F.col("card_id").alias("caller"), "call_id", F.col("start_datetime").alias("call_start"), "known_at",
@@ -104,6 +112,20 @@ def purchases_after_calls(purchases: DataFrame, customers: DataFrame, calls: Dat
     return met.select("card_id", "product_id", "received_at", "call_id", "call_start")
 
 
+def awaiting_matches(arrived: DataFrame) -> DataFrame:
+    """The purchases and calls that one arriving later can still match.
+
+    ``arrived`` holds both, each with nulls in the other's columns.  Purchases
+    arrive up to a day out of order by ``received_at``, calls by their load day.
+    """
+    latest = cut_lineage(arrived.agg(F.max("received_at").alias("bought"), F.max(F.when(_in_time(), _known_at())).alias("known")))
+    # While nothing of the other kind has arrived, all rows wait for it.
+    purchase_waits = F.expr(f"card_id is not null and coalesce(received_at + interval {24 * LOAD_DAYS} hours >= known - interval 1 day, true)")
+    call_waits = _in_time() & F.expr("coalesce(start_datetime + interval 24 hours >= bought - interval 1 day, true)")
+    waits = F.when(F.col("received_at").isNotNull(), purchase_waits).otherwise(call_waits)
+    return arrived.join(F.broadcast(latest), how="cross").where(waits).select(*arrived.columns)
+
+
 # Reference SQL (DuckDB) stating what the jobs return.
 PURCHASES_AFTER_CALLS_SQL = """
 SELECT DISTINCT p.card_id, p.product_id, p.received_at, c.call_id, c.start_datetime AS call_start

@@ -21,7 +21,7 @@ from spendscope.functions.text import words
 from spendscope.functions.timekeys import truncate_to_hour
 from spendscope.plans.callers import CALL_SESSIONS_SQL, GAP_MINUTES, call_slots, sessions_of_slots
 from spendscope.plans.calls import CALLS_PER_HOUR_SQL
-from spendscope.plans.households import PURCHASES_AFTER_CALLS_SQL, purchases_after_calls
+from spendscope.plans.households import PURCHASES_AFTER_CALLS_SQL, awaiting_matches, purchases_after_calls
 from spendscope.plans.spend import (
     AVG_SPEND_BY_AGE_GROUP_SQL,
     CARD_SPEND_TOTALS_SQL,
@@ -62,6 +62,15 @@ CALL_SLOTS = T.StructType(
         T.StructField("total_duration_sec", T.LongType()),
     ]
 )
+PURCHASES_AFTER_CALLS = T.StructType(
+    [
+        T.StructField("card_id", T.StringType()),
+        T.StructField("product_id", T.IntegerType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("call_id", T.LongType()),
+        T.StructField("call_start", T.TimestampType()),
+    ]
+)
 
 
 def file_stream(
@@ -194,12 +203,38 @@ def stream_call_sessions(spark: SparkSession, source: str, work_dir: str, gap_mi
 def stream_purchases_after_calls(spark: SparkSession, purchases: str, calls: str, customers: DataFrame, work_dir: str) -> DataFrame:
     """Purchases within a day after a call of the same customer, found while both stream in.
 
-    The file sink commits each micro-batch once; repeated deliveries are dropped
-    when the table is read.
+    Each micro-batch is joined as a table, with itself and with the rows that
+    wait from earlier ones.  Those that a later arrival can still match wait in
+    files, so memory does not bound how much arrives at once.  A replayed
+    micro-batch finds what its first run found and replaces what that wrote;
+    repeated deliveries are dropped when the table is read.
     """
-    met = purchases_after_calls(file_stream(spark, purchases, PURCHASE), customers, file_stream(spark, calls, CALL_RECORD))
-    _run(met.writeStream.format("parquet").outputMode("append"), f"{work_dir}/checkpoint", f"{work_dir}/table")
-    return spark.read.schema(met.schema).parquet(f"{work_dir}/table").distinct()
+    bought = file_stream(spark, purchases, PURCHASE).select("card_id", "product_id", "received_at")
+    called = file_stream(spark, calls, CALL_RECORD).select("call_id", "msisdn", "start_datetime", "par_day")
+    arrivals = bought.unionByName(called, allowMissingColumns=True)
+    # Two folders take turns: one is read while the other is replaced.
+    waiting = lambda epoch: f"{work_dir}/waiting/{epoch % 2}"
+
+    def match(batch: DataFrame, epoch: int) -> None:
+        sides = lambda rows: (
+            rows.where("received_at is not null").select(*bought.columns), rows.where("start_datetime is not null").select(*called.columns)
+        )
+        new_purchases, new_calls = sides(batch)
+        met, arrived = purchases_after_calls(new_purchases, customers, new_calls), batch
+        if epoch:
+            earlier = batch.sparkSession.read.schema(batch.schema).parquet(waiting(epoch - 1))
+            old_purchases, old_calls = sides(earlier)
+            arrived = batch.union(earlier)
+            met = purchases_after_calls(new_purchases, customers, new_calls.union(old_calls)).union(
+                purchases_after_calls(old_purchases, customers, new_calls)
+            )
+        met.write.mode("overwrite").parquet(f"{work_dir}/table/epoch={epoch}")
+        awaiting_matches(arrived).write.mode("overwrite").parquet(waiting(epoch))
+
+    _run(arrivals.writeStream.foreachBatch(match), f"{work_dir}/checkpoint")
+    if not _is_directory(spark, f"{work_dir}/table"):  # nothing has arrived yet
+        return spark.createDataFrame([], PURCHASES_AFTER_CALLS)
+    return spark.read.schema(PURCHASES_AFTER_CALLS).parquet(f"{work_dir}/table").select(*PURCHASES_AFTER_CALLS.names).distinct()
 
 
 def stream_word_count(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
@@ -230,7 +265,7 @@ def stream_min_temperature(spark: SparkSession, source: str, work_dir: str) -> D
 
 # Version of the layout of checkpoints and sinks; a new layout gets new folders
 # instead of resuming from state it cannot read.
-STATE_LAYOUT = "5"
+STATE_LAYOUT = "6"
 
 
 def _work(spark: SparkSession, job: str, data_dir: str) -> str:

@@ -124,6 +124,25 @@ def test_purchases_after_calls_while_both_stream_in(spark, scratch):
     assert kept < 35, "purchases and calls that nothing can match any more are dropped"
 
 
+def test_only_rows_that_can_still_match_wait_in_files(spark, scratch):
+    customers = spark.createDataFrame([("0a", "A")], "msisdn string, card_id string")
+    bought, called = f"{scratch}/bought", f"{scratch}/called"
+    for folder in (bought, called):
+        os.makedirs(f"{folder}/incoming")
+    run = lambda: jobs.stream_purchases_after_calls(spark, f"{bought}/incoming", f"{called}/incoming", customers, f"{scratch}/work")
+    assert run().count() == 0
+    waiting = []
+    # Purchases are ahead of the calls at first, then both are far beyond the first days.
+    for number, (purchases, calls) in enumerate([([1, 2, 9], []), ([], [1, 2]), ([20], [20])]):
+        land(spark, [purchase("A", at(day, 12)) for day in purchases] + [purchase(None, at(20))], PURCHASE, bought, f"f{number}")
+        land(spark, [call(day, at(day, 11), "0a") for day in calls], CALL_RECORD, called, f"f{number}")
+        got = run()
+        rows = spark.read.parquet(f"{scratch}/work/waiting/{number % 2}").collect()
+        waiting.append(sorted((r.received_at or r.start_datetime).day for r in rows))
+    assert sorted((r.received_at.day, r.call_id) for r in got.collect()) == [(1, 1), (2, 2), (20, 20)]
+    assert waiting == [[1, 2, 9], [1, 2, 9], [20, 20]]
+
+
 def test_unusual_purchases_compare_with_strictly_earlier_ones(spark):
     rng = random.Random(4)
     rows = [purchase(rng.choice("AAAB"), at(1, rng.randint(0, 5), rng.choice([0, 30])), str(rng.choice([0.1, 0.3, 1, 3, 20])), i) for i in range(200)]
