@@ -11,6 +11,8 @@ another trigger, the same plan keeps the table current.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,6 +108,17 @@ def _run(writer, checkpoint: str, path: str | None = None) -> None:
         raise query.exception()
 
 
+def _run_during(deliveries: Iterable[object], writer, checkpoint: str, path: str) -> None:
+    """Run one stream over what is there and all deliveries, each processed before the next is taken."""
+    query = writer.option("checkpointLocation", checkpoint).start(path)
+    try:
+        query.processAllAvailable()
+        for _ in deliveries:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def ingest(spark: SparkSession, source: str, schema: T.StructType, work_dir: str) -> DataFrame:
     """Append every row of the stream to a Parquet table exactly once.
 
@@ -165,13 +178,21 @@ def stream_calls_per_hour(spark: SparkSession, source: str, work_dir: str) -> Da
 
 
 def stream_calls_per_hour_with_watermark(
-    spark: SparkSession, source: str, work_dir: str, delay: str = "2 hours", files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    delay: str = "2 hours",
+    files_per_batch: int | None = None,
+    deliveries: Iterable[object] | None = None,
 ) -> DataFrame:
     """Hourly distinct calls with an event-time watermark.
 
     Calls that start more than ``delay`` before the latest start time seen
     are discarded as too late; an hour is emitted once the watermark passes
     its end, and its state is then dropped, so state stays bounded.
+
+    Each step of ``deliveries`` lands more calls in ``source`` while the stream
+    runs; the next one is taken when they are processed and the watermark has moved.
     """
     calls = (
         file_stream(spark, source, CALL_RECORD, files_per_batch)
@@ -183,7 +204,11 @@ def stream_calls_per_hour_with_watermark(
         F.count(F.lit(1)).alias("n_calls"), F.sum("duration_sec").cast("long").alias("total_duration_sec")
     )
     out = hourly.select(F.col("window.start").alias("hour_start"), "n_calls", "total_duration_sec")
-    _run(out.writeStream.format("parquet").outputMode("append"), f"{work_dir}/checkpoint", f"{work_dir}/hourly")
+    writer = out.writeStream.format("parquet").outputMode("append")
+    if deliveries is None:
+        _run(writer, f"{work_dir}/checkpoint", f"{work_dir}/hourly")
+    else:
+        _run_during(deliveries, writer, f"{work_dir}/checkpoint", f"{work_dir}/hourly")
     return spark.read.schema(HOURLY_CALLS).parquet(f"{work_dir}/hourly")
 
 

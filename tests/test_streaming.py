@@ -83,6 +83,18 @@ def test_watermark_drops_calls_that_arrive_too_late(spark, scratch):
     assert counts.get(dt.datetime(2020, 6, 7, 4, 0)) == 1
 
 
+def test_the_watermark_moves_between_deliveries_to_a_running_stream(spark, scratch):
+    os.makedirs(f"{scratch}/incoming")
+
+    def deliver():
+        # made-up calls; the third delivery is a day older than the one before
+        for number, late in enumerate([call(10, 3, day=7), call(11, 9, day=8), call(12, 4, day=7)]):
+            yield land(spark, [late], CALL_RECORD, scratch, f"f{number}")
+
+    got = jobs.stream_calls_per_hour_with_watermark(spark, f"{scratch}/incoming", f"{scratch}/work", deliveries=deliver())
+    assert [(r["hour_start"], r["n_calls"]) for r in got.collect()] == [(dt.datetime(2020, 6, 7, 3, 0), 1)]
+
+
 def test_snapshots_bound_what_readers_scan(spark, scratch):
     from pyspark.sql import types as T
 
