@@ -8,7 +8,9 @@ as many as guarantee that two alike sets meet in a list, and those that meet are
 compared on their texts.  The boundary between small and large is the one with
 the least cost for the sizes that occur.
 
-Equal sets are one node from the start.  In a list, the members are first
+Equal sets are one node from the start.  A node whose shingles stand mostly in no
+other set can't be linked.  These are nearly all nodes of a usual table, so they are
+left out before anything is posted.  In a list, the members are first
 compared with one of them, in turns, which joins a group of near copies in a few
 comparisons per member.  Only members of lists that still hold several classes
 are compared with each other: likely partners are put into blocks, and two blocks
@@ -41,8 +43,13 @@ MOST_SMALL, COMPARISON = 24, 50
 COUNTERS = 1 << 16
 # Shingles of documents whose keys a task looks through at once for those that several post.
 TASK_SHINGLES = 1 << 22
-# The least share of links among the pairs of a turn for which another one is worth while.
-JOINING = 0.1
+# The part of all shingles that is looked at first for those that stand in one set alone, how many of
+# them are compared in one bucket, and bytes of text whose shingles are dealt into buckets at once.
+FIRST_PART, LONE_BUCKET, DEALT_BYTES = 0.3, 4_000_000, 1 << 22
+# Ids of the texts that may be linked, up to which they are sent to where the texts are read.
+MOST_SENT = 1_000_000
+# The least share of links among the pairs of a turn for which another one is worth its many small jobs.
+JOINING = 0.3
 # Shingles of the nodes that are compared as one block, and shingles whose lists are scanned at once.
 BLOCK_SHINGLES, SCANNED = 50_000, 4_096
 # Nodes in a group whose partners are compared together, and pairs that share a task's group at least.
@@ -142,6 +149,55 @@ def _measured(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, np.ndarra
     return both.filter("block is null").select("doc_id", "n", "high", "low"), hits
 
 
+def _not_alone(docs: DataFrame, nodes: DataFrame, part: float, shingle_words: int, percent: int) -> DataFrame:
+    """The ``nodes`` that may be linked with another, as enough of their shingles stand in other sets too.
+
+    Of a linked set, a share of at most 100 - ``percent`` stands in no other.  Any ``part`` of
+    all shingles can show that it is more.  Shingles are compared by 32 bits of their hashes and
+    the bucket, which can only keep more nodes.
+    """
+    shingles = (nodes.agg(F.sum("n")).first()[0] or 0) * part
+    buckets = max(int(shingles // LONE_BUCKET) + 1, docs.sparkSession.sparkContext.defaultParallelism)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch, "text", DEALT_BYTES):
+                hashes, owner, n = distinct_shingles(texts.column("text"), shingle_words)
+                digest = digests(hashes, owner, len(n), 1)
+                posts = np.zeros(len(n), dtype=bool)
+                posts[np.unique(digest, return_index=True)[1]] = True
+                high = hashes >> np.uint64(32)
+                on = posts[owner] & (high < np.uint64(part * (1 << 32)))
+                hashes, owner, bucket = hashes[on], owner[on], (high[on] % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                found = []
+                for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
+                    held = np.bincount(owner[own], minlength=len(n))
+                    arrays = digest[held > 0], held[held > 0].astype(np.int32), hashes[own].astype(np.uint32)
+                    found.append((bucket[own[0]], *(x.tobytes() for x in arrays)))
+                if found:
+                    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x, kind) for x, kind in zip(zip(*found, strict=True), kinds, strict=True)],
+                        names=["bucket", "sets", "held", "hashes"],
+                    )
+
+    def count(table: pa.Table) -> pa.Table:
+        kinds = {"sets": np.int64, "held": np.int32, "hashes": np.uint32}
+        sets, held, hashes = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in kinds.items())
+        order = np.argsort(hashes)
+        hashes, sets = hashes[order], np.repeat(sets, held)[order]
+        starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+        alone = np.minimum.reduceat(sets, starts) == np.maximum.reduceat(sets, starts)
+        high, lone = np.unique(sets[starts[alone]], return_counts=True)
+        return pa.table({"high": high, "lone": lone})
+
+    dealt = spread(docs).mapInArrow(deal, "bucket bigint, sets binary, held binary, hashes binary")
+    lone = dealt.groupBy("bucket").applyInArrow(count, "high bigint, lone bigint").groupBy("high").agg(F.sum("lone").alias("lone"))
+    left = nodes.join(lone, "high", "left").filter(f"coalesce(lone, 0) <= n - ceil({percent} * n / 100)")
+    return cut_lineage(left.drop("lone"))
+
+
 def subset_keys(sets: np.ndarray, percent: int, most: int) -> Iterator[tuple[np.ndarray, bool]]:
     """For each partner size: a key for every subset that each set (a row of hashes) must share with such a partner.
 
@@ -407,6 +463,10 @@ def shingle_components(
     some = sets.filter("n > 0")
     nodes = cut_lineage(some.groupBy("high", "low").agg(F.min("doc_id").alias("node"), F.min("n").alias("n")))
     members = cut_lineage(some.select("doc_id", "high", "low").join(nodes, ["high", "low"]).select("doc_id", "node"))
+    for part in (FIRST_PART, 1):
+        nodes = _not_alone(docs, nodes, part, shingle_words, percent)
+        ids = broadcast_if_small(nodes.select(F.col("node").alias("doc_id")), MOST_SENT)
+        docs = cut_lineage(docs.join(ids, "doc_id", "left_semi"))
     small = nodes.filter(F.col("n") <= MOST_SMALL).groupBy("n").count()
     boundary = cheapest_boundary({row.n: row["count"] for row in small.collect()}, percent)
 

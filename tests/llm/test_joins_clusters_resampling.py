@@ -105,6 +105,21 @@ def test_a_large_group_of_copies_around_the_threshold(spark, block, monkeypatch)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
 
 
+def test_only_texts_that_can_be_linked_are_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    # Texts of their own that share a passage of a third of their words, one of them with copies and a near copy.
+    passage = words(50)
+    texts = [passage + words(100) for _ in range(60)]
+    texts += [texts[0], texts[0], [*texts[0][:-1], "end"]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    posting, keys = [], shingle_join._keys
+    monkeypatch.setattr(shingle_join, "_keys", lambda docs, *rest: posting.extend(r.doc_id for r in docs.collect()) or keys(docs, *rest))
+    got = shingle_join.shingle_components(documents(spark, rows))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == components(rows)
+    assert sorted(posting) == [0, 62]
+
+
 def test_components_of_odd_tables(spark):
     empty = shingle_join.shingle_components(spark.createDataFrame([], SCHEMA))
     assert empty.columns == ["doc_id", "n_shingles", "component_id"] and empty.count() == 0
