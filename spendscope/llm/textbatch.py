@@ -27,8 +27,8 @@ LETTERS_AND_DIGITS = (
     (_BYTES >= 128) | ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 97) & (_BYTES <= 122)) | ((_BYTES >= 65) & (_BYTES <= 90))
 )
 
-_MULTIPLIER = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+MULTIPLIER = 0x9E3779B97F4A7C15 | 1
+INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 _POWERS: dict[tuple[int, int], np.ndarray] = {}
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n - 1, modulo 2 to the 64; kept for the next call."""
     if (base, n) not in _POWERS:
         out = np.full(n, base, dtype=np.uint64)
@@ -115,9 +115,9 @@ class Words:
             block = self.data[origin : self.ends[j - 1]]
             sums = np.zeros(len(block) + 1, dtype=np.uint64)
             size = max(HASH_BLOCK, 1 << len(block).bit_length())
-            np.cumsum(_BYTE_CODES[block] * _powers(_MULTIPLIER, size)[: len(block)], out=sums[1:])
+            np.cumsum(_BYTE_CODES[block] * powers(MULTIPLIER, size)[: len(block)], out=sums[1:])
             at = self.starts[i:j] - origin
-            out[i:j] = (sums[self.ends[i:j] - origin] - sums[at]) * _powers(_INVERSE, size)[at]
+            out[i:j] = (sums[self.ends[i:j] - origin] - sums[at]) * powers(INVERSE, size)[at]
             i = j
         return mix(out)
 
@@ -150,5 +150,5 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         here = left > k
         term = np.zeros(len(at), dtype=np.uint64)
         term[here] = hashes[at[here] + k]
-        out = out * np.uint64(_MULTIPLIER) + term
+        out = out * np.uint64(MULTIPLIER) + term
     return mix(out), bounds

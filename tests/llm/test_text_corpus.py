@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -287,6 +288,46 @@ def test_passages_within_sentences_are_found_to_their_edges(spark):
     assert (row.doc_id, row.n_words, row.kept_doc_id, row.kept_start) == (2, 40, 1, rows[0][1].index("Wé20"))
 
 
+def test_every_repeated_run_is_found_in_texts_of_few_words(spark, monkeypatch):
+    # Invented texts, some of them periodic, without marks that end a sentence.
+    monkeypatch.setattr(repeated_passages, "BUCKET_CHARS", 500)
+    rng, size = random.Random(8), 7
+    texts = [" ".join([f"x{i}", *rng.choices(["a", "bé", "ccc"], k=rng.randint(0, 60)), f"y{i}"]) for i in range(60)]
+    texts += [f"p{i} " + "a bb " * i + "c " * i + f"q{i}" for i in range(12)]
+    seen, expected = set(), set()
+    for doc, text in enumerate(texts):
+        words = [m.span() for m in re.finditer(r"\S+", text)]
+        spans = []
+        for i in range(len(words) - size + 1):
+            start, end = words[i][0], words[i + size - 1][1]
+            if text[start:end] in seen:
+                if spans and start <= spans[-1][1] + 1:
+                    spans[-1][1] = end
+                else:
+                    spans.append([start, end])
+            seen.add(text[start:end])
+        expected |= {(doc, *span) for span in spans}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeated_passages.repeated_passages(docs, min_words=size).collect()
+    assert {(r.doc_id, r.start, r.end) for r in found} == expected and len(found) == len(expected) > 50
+    for r in found:
+        first = " ".join(texts[r.doc_id][r.start : r.end].split()[:size])
+        assert texts[r.kept_doc_id].startswith(first, r.kept_start) and (r.kept_doc_id, r.kept_start) < (r.doc_id, r.start)
+
+
+def test_texts_without_repeats_take_little_disk(spark):
+    # Invented words.
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"{rng.getrandbits(24):06x}" for _ in range(300))) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    folders = list(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    shuffled = lambda: {path: path.stat().st_size for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+    before = shuffled()
+    assert repeated_passages.repeated_passages(docs).count() == 0
+    written = sum(size for path, size in shuffled().items() if path not in before)
+    assert 0 < written < 1.5 * sum(len(text) for _, text in rows)
+
+
 def test_base_scores_follow_the_word_counts_and_all_cuts_add_up(docs, texts):
     weights = subword_likelihood.vocabulary_scores(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     training = [i % 3 != 0 for i in range(len(texts))]
