@@ -1,5 +1,6 @@
 """Table operators: derivations, unions, top-k, joins, medians and draws."""
 
+from spendscope.operators.busy_keys import is_busy
 from spendscope.operators.generate import (
     EmptySource,
     draw_from,
@@ -32,6 +33,7 @@ __all__ = [
     "draw_from",
     "exact_median",
     "frequent_values",
+    "is_busy",
     "load_tables",
     "min_max_width",
     "random_below",

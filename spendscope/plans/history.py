Unusual purchases: keep a card's purchases together unless it is busy

Symptom: unusual_purchases wrote and read 585 MB of shuffle on 60 MB of purchases, with 557 CPU seconds a GB and 0.84 GB of disk.
Evidence: every card was cut into hours, so nearly each purchase had an hour of its own; rows and hourly sums of almost the same number went through five exchanges and two checkpoints, though only cards with very many purchases need the cut.
Fix: purchases go through one exchange by card, where one sort serves to drop repeated rows and to add up what came earlier. Cards that may have over a thousandth of the purchases are found by counting hash buckets, and only they are still cut into hours with sums carried over.
Effect: at 1 GB of input CPU 855 -> 466 s, shuffle 6.22 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.68 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 3711 -> 1753 s, shuffle 37.45 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 10.06 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 899 -> 480 s, shuffle 5.52 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.51 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.measures import exact_sum, money
 from spendscope.functions.parsing import read_decimal
 from spendscope.functions.timekeys import utc_date
+from spendscope.operators.busy_keys import is_busy
 from spendscope.plans.spend import AS_OF_YEAR, ENRICH_CUSTOMER_BASE_SQL, READABLE_AMOUNT_SQL, enrich_customers
 from spendscope.sources.files import cut_lineage, read_table
 
@@ -51,34 +52,47 @@ def run_spend_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend_report_revisions(*(read_table(spark, data_dir, name) for name in ("customer_base", "purchase_transaction")))
 
 
+def _bought(purchases: DataFrame, hour: Column) -> DataFrame:
+    """Purchases of amounts above zero, repeated rows once, dealt out by card and ``hour``.
+
+    Repeated rows have the same card and hour, and are neighbours when an hour's
+    purchases are in order.  So one exchange and one sort serve to drop them and to
+    look at what came earlier.
+    """
+    readable = purchases.where(F.col("card_id").isNotNull() & F.col("received_at").isNotNull() & (read_decimal("amount") > 0))
+    dealt = readable.select("card_id", "product_id", "date", "amount", "received_at", hour.alias("hour")).repartition("card_id", "hour")
+    repeats = Window.partitionBy("card_id", "hour", "at", "product_id", "date", "amount").orderBy("at")
+    ordered = dealt.withColumn("at", F.unix_micros("received_at")).withColumn("repeat", F.row_number().over(repeats))
+    return ordered.where("repeat = 1").withColumn("amount", read_decimal("amount")).select(
+        "card_id", "product_id", "received_at", "amount", "at", "hour",
+        # Amounts that fit a decimal are added exactly.
+        F.lit(1).alias("n"), money("amount").alias("exact"), F.when(money("amount").isNull(), F.col("amount")).alias("rest"),
+    )
+
+
 def unusual_purchases(purchases: DataFrame, min_earlier: int = MIN_EARLIER, factor: float = FACTOR) -> DataFrame:
     """Purchases of more than ``factor`` times the mean of what the same card bought before.
 
-    A card's purchases are put in order within hours, so that a busy card is
-    spread over many tasks; each hour begins with the count and sums of the hours
-    before.  Purchases received at the same moment are not earlier than each other.
-    Repeated rows count once, and only amounts above zero count.
+    A card's purchases are put in order in one task.  Only those of a busy card are
+    cut into hours, to be spread over many tasks; each hour begins with the count
+    and sums of the hours before.  Purchases received at the same moment are not
+    earlier than each other.  Repeated rows count once, and only amounts above zero
+    count.
     """
-    distinct = purchases.select("card_id", "product_id", "date", "amount", "received_at").distinct()
-    bought = distinct.withColumn("amount", read_decimal("amount")).where("card_id is not null and received_at is not null and amount > 0")
     at = F.unix_micros("received_at")
-    bought = cut_lineage(
-        bought.select(
-            "card_id", "product_id", "received_at", "amount", at.alias("at"), (at - F.pmod(at, F.lit(HOUR_MICROS))).alias("hour"),
-            # Amounts that fit a decimal are added exactly.
-            F.lit(1).alias("n"), money("amount").alias("exact"), F.when(money("amount").isNull(), F.col("amount")).alias("rest"),
-        )
-    )
+    busy = is_busy(purchases.where("card_id is not null"), "card_id")
+    hour = F.when(busy, at - F.pmod(at, F.lit(HOUR_MICROS)))
     sums = ("n", "exact", "rest")
     earlier_hours = Window.partitionBy("card_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = bought.groupBy("card_id", "hour").agg(*[F.sum(c).alias(c) for c in sums])
+    hours = _bought(purchases.where(busy), hour).groupBy("card_id", "hour").agg(*[F.sum(c).alias(c) for c in sums])
     carried = cut_lineage(hours.select("card_id", "hour", *[F.sum(c).over(earlier_hours).alias(f"{c}_carried") for c in sums]))
+    bought = _bought(purchases, hour)
     earlier = Window.partitionBy("card_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     within = bought.select("card_id", "product_id", "received_at", "amount", "hour", *[F.sum(c).over(earlier).alias(c) for c in sums])
 
     known = lambda c: F.coalesce(c, F.lit(0)) + F.coalesce(f"{c}_carried", F.lit(0))
     total = known("exact").cast("double") + known("rest")
-    judged = within.join(carried, ["card_id", "hour"]).withColumns({"n_earlier": known("n"), "mean_earlier": F.try_divide(total, known("n"))})
+    judged = within.join(carried, ["card_id", "hour"], "left").withColumns({"n_earlier": known("n"), "mean_earlier": F.try_divide(total, known("n"))})
     return judged.where((F.col("n_earlier") >= min_earlier) & (F.col("amount") > F.col("mean_earlier") * factor * (1 + ROUNDING))).select(
         "card_id", "product_id", "received_at", "amount", "n_earlier", "mean_earlier"
     )

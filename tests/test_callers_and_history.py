@@ -10,9 +10,10 @@ import pytest
 
 from compare import data_root
 from spendscope.operators.generate import EmptySource
-from spendscope.plans import callers, synth
+from spendscope.plans import callers, history, synth
 from spendscope.plans.history import spend_report_revisions, unusual_purchases
 from spendscope.plans.households import purchases_after_calls
+from spendscope.sources import files
 from spendscope.sources.files import read_table
 from spendscope.sources.schemas import CALL_RECORD, PURCHASE
 from spendscope.streaming import jobs
@@ -160,6 +161,37 @@ def test_unusual_purchases_compare_with_strictly_earlier_ones(spark):
     assert unusual_purchases(spark.createDataFrame([], PURCHASE)).count() == 0
 
 
+def test_only_purchases_of_busy_cards_are_cut_into_hours(spark, monkeypatch):
+    rng = random.Random(6)
+    moment = lambda: at(rng.randint(1, 3), rng.randint(0, 23), rng.choice([0, 30]))
+    cards = ["busy"] * 2000 + [f"card{i}" for i in range(900) for _ in range(6)]
+    rows = [purchase(card, moment(), rng.choice(["0.1", "1", "1.0", "30", "1e31"]), rng.choice([1, None])) for card in cards]
+    rows += rows[::50] + [purchase(card, moment(), amount) for card in ("busy", "card1", None) for amount in (None, "", "0", "-1", "n/a")]
+    rows += [(*rows[0][:2], None, *rows[0][3:])] * 2 + [(*rows[-20][:2], "02/06/2020", *rows[-20][3:])]
+    bought = {}
+    for card, product, _, amount, received in {row for row in rows if row[0] and row[3] not in (None, "", "0", "-1", "n/a")}:
+        bought.setdefault(card, {}).setdefault(received, []).append((product, float(amount)))
+    want = []
+    for card, moments in bought.items():
+        count = total = 0
+        for received in sorted(moments):
+            want += [(card, p, received, a, count, pytest.approx(total / count)) for p, a in moments[received] if count >= 3 and a > 4 * total / count * (1 + 1e-12)]
+            count, total = count + len(moments[received]), total + sum(a for _, a in moments[received])
+
+    stored = []
+
+    def cut_lineage(df):
+        kept = files.cut_lineage(df)
+        stored.extend(row.card_id for row in kept.select("card_id").collect())
+        return kept
+
+    monkeypatch.setattr(history, "cut_lineage", cut_lineage)
+    got = unusual_purchases(spark.createDataFrame(rows, PURCHASE).repartition(5), min_earlier=3, factor=4).collect()
+    key = lambda row: (*row[:1], row[1] or 0, *row[2:5])
+    assert sorted(map(tuple, got), key=key) == sorted(want, key=key) and len({row[0] for row in want}) > 100
+    assert "busy" in stored and len(set(stored)) < 100, "other cards need no sums carried from hour to hour"
+
+
 def test_revised_reports_keep_days_on_which_nothing_changed(spark):
     customers = spark.createDataFrame(
         [("01", "A", "p", "n", "01-01-1990"), ("02", "A", "p", "n", "01-01-1990"), ("03", "B", "p", "n", None)],

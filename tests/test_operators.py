@@ -17,6 +17,7 @@ from spendscope.operators import (
     derive_columns,
     draw_from,
     exact_median,
+    is_busy,
     load_tables,
     min_max_width,
     range_violations,
@@ -181,6 +182,13 @@ def test_frequent_values_error_bound(spark):
             assert w in got
 
 
+def test_every_busy_key_is_found(spark):
+    rows = spark.range(50_000).select(F.when(F.col("id") % 5 == 0, "busy").when(F.col("id") % 7 > 0, F.concat(F.lit("k"), F.col("id") % 9001)).alias("key"))
+    found = {row.key for row in rows.where(is_busy(rows, "key")).distinct().collect()}
+    assert {"busy", None} <= found and len(found) < 20
+    assert rows.limit(0).where(is_busy(rows.limit(0), "key")).count() == 0
+
+
 def test_spread_only_widens_narrow_inputs(spark):
     from spendscope.sources import spread
 
