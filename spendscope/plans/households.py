Last call before a purchase: keep a card's rows together unless it is busy

Symptom: last_call_before_purchase wrote and read 480 MB of shuffle on 0.10 GB of purchases, customers and calls, with 306 CPU seconds a GB and 0.70 GB of disk.
Evidence: all cards were cut into hours, so hourly rows almost as many as the purchases and calls went to each card and back; calls were also exchanged twice to drop repeats, which can't change which call is the latest.
Fix: purchases and calls go through one exchange by card, before the columns that order them are added. Only cards that may have over a thousandth of the rows are still cut into hours, each beginning with the latest call before it. Repeated calls are no longer looked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 444 s, shuffle 4.99 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.79 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 3248 -> 1624 s, shuffle 30.86 -> 10.77 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 10.72 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 269 MB; with hot keys, at 1 GB of input CPU 715 -> 437 s, shuffle 4.67 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.62 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.parsing import read_day_key
 from spendscope.functions.timekeys import utc_date, utc_day_number
+from spendscope.operators.busy_keys import is_busy
 from spendscope.operators.components import connected_classes
 from spendscope.sources.files import cut_lineage, read_table
 
@@ -42,26 +43,33 @@ def run_customer_households(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_call_before_purchase(purchases: DataFrame, customers: DataFrame, calls: DataFrame) -> DataFrame:
     """Each purchase with the latest call that started before it from a phone of the card's customers.
 
-    Purchases and calls of a card are put in order within hours, so that a busy
-    card is spread over many tasks; each hour begins with the latest call of the
-    hours before.  Of calls that start together the one with the larger id counts.
+    A card's purchases and calls are put in order in one task.  Only those of a
+    busy card are cut into hours, to be spread over many tasks; each hour begins
+    with the latest call of the hours before.  Of calls that start together the one
+    with the larger id counts, so repeated calls change nothing.
     """
-    owners = cut_lineage(customers.select("msisdn", "card_id").dropna().distinct())
-    started = cut_lineage(calls.where("start_datetime is not null").select("call_id", "msisdn", "start_datetime").distinct())
-    call = F.struct(F.col("start_datetime").alias("call_start"), "call_id")
-    called = started.join(owners, "msisdn").select("card_id", F.unix_micros("start_datetime").alias("at"), call.alias("call")).distinct()
-    bought = purchases.select("card_id", "product_id", "received_at", F.unix_micros("received_at").alias("at"), F.lit(True).alias("bought"))
+    owners = customers.select("msisdn", "card_id").dropna().distinct()
+    started = calls.where("start_datetime is not null").select("call_id", "msisdn", F.col("start_datetime").alias("moment"))
+    called = cut_lineage(started.join(owners, "msisdn").select("card_id", "moment", "call_id"))
+    bought = purchases.select("card_id", "product_id", F.col("received_at").alias("moment"), F.lit(True).alias("bought"))
     events = called.unionByName(bought, allowMissingColumns=True)
-    events = cut_lineage(events.withColumn("hour", F.col("at") - F.pmod("at", F.lit(HOUR_MICROS))))
 
-    hours = events.where("card_id is not null").groupBy("card_id", "hour").agg(F.max("call").alias("call"))
+    at, call = F.unix_micros("moment"), F.when(F.col("bought").isNull(), F.struct("moment", "call_id"))
+    busy = is_busy(events, "card_id")
+    hour = F.when(busy, at - F.pmod(at, F.lit(HOUR_MICROS))).alias("hour")
+    hours = events.where(busy & F.col("card_id").isNotNull()).groupBy("card_id", hour).agg(F.max(call).alias("call"))
     earlier_hours = Window.partitionBy("card_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = cut_lineage(hours.select("card_id", "hour", F.max("call").over(earlier_hours).alias("carried")).where("carried is not null"))
+
+    # Dealt out before the wider columns that put them in order are added.
+    dealt = events.select("*", hour).repartition("card_id", "hour").select("*", at.alias("at"), call.alias("call"))
     # A call that starts at the moment of the purchase isn't earlier.
     earlier = Window.partitionBy("card_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    latest = events.withColumn("latest", F.max("call").over(earlier)).where("bought").join(carried, ["card_id", "hour"], "left")
+    latest = dealt.withColumn("latest", F.max("call").over(earlier)).where("bought").join(carried, ["card_id", "hour"], "left")
     found = F.coalesce("latest", "carried")
-    return latest.select("card_id", "product_id", "received_at", found["call_id"].alias("call_id"), found["call_start"].alias("call_start"))
+    return latest.select(
+        "card_id", "product_id", F.col("moment").alias("received_at"), found["call_id"].alias("call_id"), found["moment"].alias("call_start")
+    )
 
 
 def run_last_call_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import random
 from collections import defaultdict
 
+from spendscope.plans import households
 from spendscope.plans.households import customer_households, last_call_before_purchase
 from spendscope.plans.weather import reading_gaps
+from spendscope.sources import files
 
 
 def test_households_follow_chains_of_shared_cards_and_phones(spark):
@@ -59,6 +62,44 @@ def test_the_latest_earlier_call_is_found_across_hours(spark):
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
 
 
+def test_only_events_of_busy_cards_are_cut_into_hours(spark, monkeypatch):
+    rng = random.Random(7)
+    moment = lambda: dt.datetime(2020, 6, 1) + dt.timedelta(minutes=rng.randint(0, 3000))
+    owners = [("busy1", "busy"), ("busy2", "busy"), ("busy2", "card1"), (None, "card2"), ("p3", None), *[(f"p{i}", f"card{i}") for i in range(900)]]
+    phones = ["busy1", "busy2"] * 750 + [f"p{i}" for i in range(0, 900, 2) for _ in range(3)] + ["unknown"] * 20
+    calls = [(i, phone, moment() if i % 40 else None) for i, phone in enumerate(phones)]
+    cards = ["busy"] * 1500 + [f"card{i}" for i in range(900) for _ in range(4)] + ["unknown"] * 5 + [None] * 50
+    purchases = [(card, rng.choice([1, 2, None]), moment()) for card in cards]
+    purchases += purchases[::70]
+    phones_of, called = defaultdict(set), defaultdict(list)
+    for phone, card in owners:
+        phones_of[card].add(phone)
+    for card in set(cards) - {None}:
+        called[card] = sorted((start, i) for i, phone, start in calls if start and phone in phones_of[card])
+    want = []
+    for card, product, when in purchases:
+        earlier = bisect.bisect_left(called[card], (when, -1))
+        start, call = called[card][earlier - 1] if earlier else (None, None)
+        want.append((card, product, when, call, start))
+
+    carried = []
+
+    def cut_lineage(df):
+        kept = files.cut_lineage(df)
+        if "carried" in df.columns:
+            carried.extend(row.card_id for row in kept.select("card_id").collect())
+        return kept
+
+    monkeypatch.setattr(households, "cut_lineage", cut_lineage)
+    got = last_call_before_purchase(
+        spark.createDataFrame(purchases, "card_id string, product_id int, received_at timestamp").repartition(5),
+        spark.createDataFrame(owners + owners[:50], "msisdn string, card_id string"),
+        spark.createDataFrame(calls + calls[::9], "call_id long, msisdn string, start_datetime timestamp"),
+    )
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+    assert "busy" in carried and len(set(carried)) < 100, "other cards need no call carried from hour to hour"
+
+
 def test_gaps_lie_between_readings_of_the_same_measure(spark):
     rows = [
         ("S", 20200105, "TMIN", 1.0), ("S", 20200101, "tmin", 1.0), ("S", 20200101, "TMIN ", 2.0),
